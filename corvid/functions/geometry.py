@@ -14,16 +14,18 @@ def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return dx * dx + dy * dy
 
 
-def centroid_array(centroids: Sequence[tuple[int, int]]) -> Column:
-    """A literal array of (x, y) structs; position i is cluster i. Centroids are few (k), so they
-    travel inside the expression instead of through a join."""
-    return F.array(*[F.struct(F.lit(int(x)).cast("bigint").alias("x"),
-                              F.lit(int(y)).cast("bigint").alias("y")) for x, y in centroids])
-
-
-def nearest_centroid(x: Column, y: Column, centroids: Sequence[tuple[int, int]]) -> Column:
-    """struct(dist2, cluster) of the nearest centroid; ties go to the lowest cluster because the
-    smallest struct wins field by field."""
-    cands = F.transform(centroid_array(centroids), lambda c, i: F.struct(
-        squared_distance(x, y, c["x"], c["y"]).alias("dist2"), i.alias("cluster")))
-    return F.array_min(cands)
+def centroid_array_sql(centroids: Sequence[tuple[int, int]]) -> str:
+    """SQL text of a literal array of (x, y) structs; position i is cluster i. Centroids are few (k),
+    so they travel inside the expression instead of through a join. Written as one SQL expression:
+    building it call by call from Python costs far more than running it."""
+    return "array(" + ", ".join(f"named_struct('x', {int(x)}L, 'y', {int(y)}L)"
+                                for x, y in centroids) + ")"
+
+
+def nearest_centroid(x: str, y: str, centroids: Sequence[tuple[int, int]]) -> Column:
+    """struct(dist2, cluster) of the nearest centroid to the point in columns ``x``, ``y``; ties go
+    to the lowest cluster because the smallest struct wins field by field."""
+    dist = (f"(CAST(`{x}` AS BIGINT) - c.x) * (CAST(`{x}` AS BIGINT) - c.x)"
+            f" + (CAST(`{y}` AS BIGINT) - c.y) * (CAST(`{y}` AS BIGINT) - c.y)")
+    return F.expr(f"array_min(transform({centroid_array_sql(centroids)}, "
+                  f"(c, i) -> named_struct('dist2', {dist}, 'cluster', i)))")

@@ -21,14 +21,8 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from corvid.functions.geometry import nearest_centroid, squared_distance
-
-TRACE_SCHEMA = StructType([StructField(n, t) for n, t in [
-    ("cluster", IntegerType()), ("old_x", LongType()), ("old_y", LongType()),
-    ("new_x", LongType()), ("new_y", LongType()), ("shift", LongType())]])
 
+from corvid.functions.geometry import centroid_array_sql, nearest_centroid, squared_distance
 
 def weighted_points(points: DataFrame) -> DataFrame:
     """(x, y, w): distinct positions with their number of points."""
@@ -37,30 +31,49 @@ def weighted_points(points: DataFrame) -> DataFrame:
 
 def assign(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     """Adds ``cluster`` (INT) and ``dist2`` (BIGINT) of the nearest centroid. Narrow: no shuffle."""
-    near = nearest_centroid(F.col("x"), F.col("y"), centroids)
+    near = nearest_centroid("x", "y", centroids)
     return points.withColumn("_near", near).select(
         "*", F.col("_near.cluster").cast("int").alias("cluster"),
         F.col("_near.dist2").alias("dist2")).drop("_near")
 
 
+def cluster_means(weighted: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
+    """(cluster, x, y): integer mean of the points nearest to each centroid, truncated toward zero;
+    clusters without points have no row."""
+    return (assign(weighted, centroids).groupBy("cluster")
+            .agg(F.sum(F.col("x") * F.col("w")).alias("sx"), F.sum(F.col("y") * F.col("w")).alias("sy"),
+                 F.sum("w").alias("sw"))
+            .select("cluster", F.expr("sx div sw").alias("x"), F.expr("sy div sw").alias("y")))
+
+
+def _old_centroids(spark: SparkSession, centroids: Sequence[tuple[int, int]]) -> DataFrame:
+    """(cluster, ox, oy) from a literal array: a k-row table with no data shipped from Python."""
+    return spark.range(1).select(F.expr(f"posexplode({centroid_array_sql(centroids)})").alias("cluster", "o")) \
+        .select(F.col("cluster").cast("int").alias("cluster"), F.col("o.x").alias("ox"), F.col("o.y").alias("oy"))
+
+
+def update_trace(weighted: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
+    """(cluster, old_x, old_y, new_x, new_y, shift) of one update for all k clusters, lazily; a
+    cluster without points keeps its centroid."""
+    old = _old_centroids(weighted.sparkSession, centroids)
+    moved = old.join(cluster_means(weighted, centroids), "cluster", "left").select(
+        "cluster", F.col("ox").alias("old_x"), F.col("oy").alias("old_y"),
+        F.coalesce("x", "ox").alias("new_x"), F.coalesce("y", "oy").alias("new_y"))
+    return moved.withColumn("shift", squared_distance(F.col("old_x"), F.col("old_y"),
+                                                      F.col("new_x"), F.col("new_y")))
+
+
 def update_frame(weighted: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
-    """(cluster, x, y) after one update, for all k clusters, as a lazy DataFrame."""
-    spark = weighted.sparkSession
-    means = (assign(weighted, centroids).groupBy("cluster")
-             .agg(F.sum(F.col("x") * F.col("w")).alias("sx"), F.sum(F.col("y") * F.col("w")).alias("sy"),
-                  F.sum("w").alias("sw"))
-             .select("cluster", F.expr("sx div sw").alias("mx"), F.expr("sy div sw").alias("my")))
-    old = spark.createDataFrame([(i, int(x), int(y)) for i, (x, y) in enumerate(centroids)],
-                                "cluster INT, ox BIGINT, oy BIGINT")
-    return (old.join(means, "cluster", "left")
-            .select("cluster", F.coalesce("mx", "ox").alias("x"), F.coalesce("my", "oy").alias("y")))
+    """(cluster, x, y) after one update, for all k clusters."""
+    return update_trace(weighted, centroids).select("cluster", F.col("new_x").alias("x"),
+                                                    F.col("new_y").alias("y"))
 
 
 def update(weighted: DataFrame, centroids: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    """New centroids after one update (collects k rows)."""
-    rows = update_frame(weighted, centroids).collect()
+    """New centroids after one update. Only the means of non-empty clusters (at most k rows) come
+    back to the driver; empty clusters keep their centroid."""
     new = list(centroids)
-    for r in rows:
+    for r in cluster_means(weighted, centroids).collect():
         new[r["cluster"]] = (r["x"], r["y"])
     return new
 
@@ -72,10 +85,6 @@ class Fit(NamedTuple):
     finished: bool       # reached a stopping rule (False only when stopped on request)
 
 
-def _shift(a: tuple[int, int], b: tuple[int, int]) -> int:
-    return (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
-
-
 def read_trace(spark: SparkSession, state_dir: str) -> list:
     """Finished updates recorded in ``state_dir``, ordered by (iteration, cluster)."""
     try:
@@ -94,6 +103,15 @@ def fit(weighted: DataFrame, seeds: Sequence[tuple[int, int]], state_dir: str, e
     finishing, which is how an interrupted run looks to the next call."""
     spark = weighted.sparkSession
     k = len(seeds)
+    weighted = weighted.persist()  # small, reused by every update; rebuilt from its source if lost
+    try:
+        return _run_updates(spark, weighted, seeds, state_dir, k, eta, max_iter, stop_after)
+    finally:
+        weighted.unpersist()
+
+
+def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple[int, int]],
+                 state_dir: str, k: int, eta: float, max_iter: int, stop_after: int | None) -> Fit:
     done = read_trace(spark, state_dir)
     centroids, iteration, last_shift = list(seeds), 0, None
     if done:
@@ -108,13 +126,12 @@ def fit(weighted: DataFrame, seeds: Sequence[tuple[int, int]], state_dir: str, e
             return Fit(centroids, iteration, last_shift < eta, True)
         if stop_after is not None and iteration >= stop_after:
             return Fit(centroids, iteration, False, False)
-        new = update(weighted, centroids)
         iteration += 1
-        rows = [(c, old[0], old[1], nw[0], nw[1], _shift(old, nw))
-                for c, (old, nw) in enumerate(zip(centroids, new))]
-        (spark.createDataFrame(rows, TRACE_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(f"{state_dir}/trace/iteration={iteration}"))
-        centroids, last_shift = new, sum(r[-1] for r in rows)
+        path = f"{state_dir}/trace/iteration={iteration}"
+        update_trace(weighted, centroids).coalesce(1).write.mode("overwrite").parquet(path)
+        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["cluster"])
+        centroids = [(r["new_x"], r["new_y"]) for r in rows]
+        last_shift = sum(r["shift"] for r in rows)
 
 
 def trace_frame(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -124,8 +141,8 @@ def trace_frame(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def centroid_frame(spark: SparkSession, centroids: Sequence[tuple[int, int]]) -> DataFrame:
-    return spark.createDataFrame([(i, int(x), int(y)) for i, (x, y) in enumerate(centroids)],
-                                 "cluster INT, x BIGINT, y BIGINT")
+    """(cluster, x, y) of k centroids."""
+    return _old_centroids(spark, centroids).select("cluster", F.col("ox").alias("x"), F.col("oy").alias("y"))
 
 
 def cluster_report(weighted: DataFrame, centroids: Sequence[tuple[int, int]], spread: int,

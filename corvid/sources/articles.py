@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
 
 TITLE_END_MARKER = "</title><text>"
@@ -26,8 +27,9 @@ def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16
         F.col(id_col).alias("article_id"), line.alias("line"), ok.alias("accepted"),
         line.substr(F.lit(prefix_len + 1), m - prefix_len).alias("title"),
         line.substr(body_start + 1, n - suffix_len - body_start).alias("text"))
-    rows = parsed.where("accepted").select("article_id", "title", "text")
-    rejected = parsed.where(~F.col("accepted")).select(F.col("article_id").alias("line_id"), "line")
+    rows = rows_where(parsed, "accepted", ["article_id", "title", "text"])
+    rejected = rows_where(parsed.withColumnRenamed("article_id", "line_id"), ~F.col("accepted"),
+                          ["line_id", "line"])
     return Parsed(rows, rejected)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from corvid.functions.numbers import parse_integer
+from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
 
 POSTING_SCHEMA = StructType([
@@ -27,32 +28,38 @@ POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 
 
 def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the six typed posting columns and an ``accepted`` flag to every line."""
+    """Adds the six typed posting columns and an ``accepted`` flag to every line.
+
+    The line is split once into its own column and the typed fields are derived from it in a
+    later projection, so the split is not repeated for every field."""
     fields = F.split(F.regexp_replace(F.col(line_col), ",+$", ""), ",", -1)
-    field = lambda i: F.get(fields, i)  # field(0) is the first field; null past the end
-    accepted_answer = parse_integer(field(2))
-    parent_id = parse_integer(field(3))
-    typed = [
-        parse_integer(field(0), "int").alias("posting_type"),
-        parse_integer(field(1)).alias("id"),
-        F.when(field(2) != "", accepted_answer).alias("accepted_answer"),
-        F.when(field(3) != "", parent_id).alias("parent_id"),
-        parse_integer(field(4)).alias("score"),
-        field(5).alias("tag"),
-    ]
-    parsed = lines.select("*", *typed)
-    ok = ((F.size(fields) >= 5)
+    split = lines.select("*", fields.alias("_f"))
+    raw = split.select("*", F.size("_f").alias("_n"),
+                       *[F.get(F.col("_f"), i).alias(f"_f{i}") for i in range(6)])
+    typed = raw.select(
+        "*",
+        parse_integer(F.col("_f0"), "int").alias("posting_type"),
+        parse_integer(F.col("_f1")).alias("id"),
+        parse_integer(F.col("_f2")).alias("_acc"),
+        parse_integer(F.col("_f3")).alias("_par"),
+        parse_integer(F.col("_f4")).alias("score"),
+        F.col("_f5").alias("tag"))
+    ok = ((F.col("_n") >= 5)
           & F.col("posting_type").isNotNull() & F.col("id").isNotNull() & F.col("score").isNotNull()
-          & ((field(2) == "") | accepted_answer.isNotNull())
-          & ((field(3) == "") | parent_id.isNotNull()))
-    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+          & ((F.col("_f2") == "") | F.col("_acc").isNotNull())
+          & ((F.col("_f3") == "") | F.col("_par").isNotNull()))
+    return typed.select(
+        *lines.columns, "posting_type", "id",
+        F.when(F.col("_f2") != "", F.col("_acc")).alias("accepted_answer"),
+        F.when(F.col("_f3") != "", F.col("_par")).alias("parent_id"),
+        "score", "tag", F.coalesce(ok, F.lit(False)).alias("accepted"))
 
 
 def ingest_postings(lines: DataFrame) -> Parsed:
     """Typed postings (one row per distinct record) and the rejected lines."""
     parsed = parse_posting_lines(lines)
-    rows = parsed.where("accepted").select(*POSTING_COLUMNS).distinct()
-    rejected = parsed.where(~F.col("accepted")).select("line_id", "line")
+    rows = rows_where(parsed, "accepted", POSTING_COLUMNS).distinct()
+    rejected = rows_where(parsed, ~F.col("accepted"), ["line_id", "line"])
     return Parsed(rows, rejected)
 
 

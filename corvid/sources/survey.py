@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, functions as F
 
 from corvid.functions.numbers import parse_decimal
+from corvid.functions.rows import rows_where
 
 
 class Survey(NamedTuple):
@@ -38,8 +39,8 @@ def survey_header(lines: DataFrame) -> list[str]:
 def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
     columns = columns or survey_header(lines)
     n = len(columns)
-    data = lines.where(F.col("line_no") > 1)
-    fields = F.split(F.col("line"), ",", -1)
+    data = lines.where(F.col("line_no") > 1).select("line_id", "line", F.split("line", ",", -1).alias("_f"))
+    fields = F.col("_f")
     respondent = F.regexp_replace(F.get(fields, 0), r'^"(.*)"$', "$1")
     typed = data.select(
         "line_id", "line", F.size(fields).alias("_n_fields"),
@@ -48,6 +49,6 @@ def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
     complete = F.forall(F.array(*[F.col(c) for c in columns[1:]]), lambda v: v.isNotNull())
     ok = (F.col("_n_fields") == n) & (F.col(columns[0]) != "") & complete
     checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = checked.where("_ok").select(*columns).distinct()
-    rejected = checked.where(~F.col("_ok")).select("line_id", "line")
+    rows = rows_where(checked, "_ok", columns).distinct()
+    rejected = rows_where(checked, ~F.col("_ok"), ["line_id", "line"])
     return Survey(rows, rejected, columns)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
 
 TWEET_JSON_SCHEMA = StructType([
@@ -60,6 +61,7 @@ def first_copy_per_id(parsed: DataFrame) -> DataFrame:
 
 def ingest_tweets(lines: DataFrame) -> Parsed:
     parsed = parse_tweet_lines(lines)
-    rows = first_copy_per_id(parsed.where("accepted"))
-    rejected = parsed.where(~F.col("accepted")).select("line_id", "line")
+    fields = ["tweet_id", "created_at", "received_at", "user_name", "location", "text", "line_id"]
+    rows = first_copy_per_id(rows_where(parsed, "accepted", fields))
+    rejected = rows_where(parsed, ~F.col("accepted"), ["line_id", "line"])
     return Parsed(rows, rejected)
