@@ -41,3 +41,9 @@ def split_pattern(text: Column | str, pattern: str) -> Column:
 def first_word(text: Column | str) -> Column:
     """Text before the first space, or the whole text when it has none."""
     return F.substring_index(_col(text), " ", 1)
+
+
+def tokens_sql(expr: str) -> str:
+    """Reference SQL (DuckDB dialect) for ``tokens`` applied to the SQL expression ``expr``."""
+    return (f"(CASE WHEN ({expr}) = '' THEN [''] WHEN rtrim({expr}, ' ') = '' THEN []::VARCHAR[] "
+            f"ELSE string_split(rtrim({expr}, ' '), ' ') END)")

@@ -17,10 +17,11 @@ def seed_hash(seed: int, id_col: str = "id") -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def _number_and_check(chosen: DataFrame, ok, message: str) -> DataFrame:
-    """One array row of the chosen points sorted by their struct order, failing unless ``ok``;
+def _number_and_check(chosen: DataFrame, order: list[str], ok, message: str) -> DataFrame:
+    """One array row of the chosen points sorted by the ``order`` columns, failing unless ``ok``;
     then one row per point with its 0-based position as ``cluster``."""
-    gathered = chosen.agg(F.array_sort(F.collect_list(F.struct("x", "h", "id", "y"))).alias("rows"))
+    fields = order + [c for c in ("x", "h", "id", "y") if c not in order]
+    gathered = chosen.agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rows"))
     checked = gathered.where(F.when(ok(F.col("rows")), F.lit(True))
                              .otherwise(F.raise_error(F.lit(message))))
     return (checked.select(F.posexplode("rows").alias("cluster", "p"))
@@ -43,7 +44,7 @@ def sample_stratified(points: DataFrame, strata: Sequence[int], k: int = 45,
     wanted = F.array(*[F.lit(s).cast("bigint") for s in strata])
     ok = lambda rows: (F.size(rows) == k) & F.forall(
         wanted, lambda s: F.size(F.filter(rows, lambda r: r["x"] == s)) == per)
-    return _number_and_check(chosen, ok, f"every stratum needs at least {per} points")
+    return _number_and_check(chosen, ["x", "h", "id"], ok, f"every stratum needs at least {per} points")
 
 
 def sample_uniform(points: DataFrame, k: int = 45, seed: int = 42) -> DataFrame:
@@ -53,7 +54,8 @@ def sample_uniform(points: DataFrame, k: int = 45, seed: int = 42) -> DataFrame:
         raise ValueError("k must be positive")
     chosen = (points.select("id", "x", "y", seed_hash(seed).alias("h"))
               .orderBy("h", "id").limit(k))
-    return _number_and_check(chosen, lambda rows: F.size(rows) == k, f"need at least {k} points")
+    return _number_and_check(chosen, ["h", "id"], lambda rows: F.size(rows) == k,
+                             f"need at least {k} points")
 
 
 def sample_with_replacement(points: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

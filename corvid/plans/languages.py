@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from corvid.functions.text import tokens_sql
 from corvid.operators import terms as TM
 from corvid.session import read_table, run_folder
-from corvid.sources.articles import articles, ingest_articles as parse_articles
+from corvid.sources.articles import (ARTICLES_CTE_SQL, ARTICLES_SQL, articles,
+                                     ingest_articles as parse_articles)
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,38 @@ def language_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_occurrences(spark: SparkSession, data_dir: str, term: str = "Scala") -> DataFrame:
     return TM.term_occurrences(_articles(spark, data_dir), term)
+
+
+# --- reference SQL (DuckDB dialect) over the raw wiki_lines table ------------------------------
+
+_MENTIONS_CTE = ARTICLES_CTE_SQL + ", _langs(lang, i) AS (VALUES " + ", ".join(
+    f"('{name}', {i})" for i, name in enumerate(TM.LANGUAGES)) + f"""),
+_mentions AS (
+  SELECT l.lang, l.i, a.article_id, a.title
+  FROM articles a JOIN _langs l ON list_contains({tokens_sql('a.text')}, l.lang)
+)
+"""
+
+INGEST_ARTICLES_SQL = ARTICLES_SQL
+
+RANK_LANGUAGES_SQL = "WITH " + _MENTIONS_CTE + """
+SELECT lang, n_articles, CAST(row_number() OVER (ORDER BY n_articles DESC, i) AS INTEGER) AS rank
+FROM (SELECT l.lang, l.i, count(m.article_id) AS n_articles
+      FROM _langs l LEFT JOIN _mentions m ON m.lang = l.lang GROUP BY l.lang, l.i)"""
+
+MENTIONS_JAVA_SQL = "WITH " + _MENTIONS_CTE + \
+    "SELECT article_id, title FROM _mentions WHERE lang = 'Java'"
+
+LANGUAGE_ARTICLE_PAIRS_SQL = "WITH " + _MENTIONS_CTE + "SELECT lang, article_id FROM _mentions"
+
+RANK_MENTIONED_LANGUAGES_SQL = "WITH " + _MENTIONS_CTE + """
+SELECT lang, n_articles, CAST(row_number() OVER (ORDER BY n_articles DESC, lang) AS INTEGER) AS rank
+FROM (SELECT lang, count(*) AS n_articles FROM _mentions GROUP BY lang)"""
+
+LANGUAGE_COOCCURRENCE_SQL = "WITH " + _MENTIONS_CTE + """
+SELECT a.lang AS lang_a, b.lang AS lang_b, count(*) AS n_articles
+FROM _mentions a JOIN _mentions b ON a.article_id = b.article_id AND a.i < b.i
+GROUP BY a.lang, b.lang"""
+
+SCALA_OCCURRENCES_SQL = "WITH " + _MENTIONS_CTE + """
+SELECT 'Scala' AS term, count(*) AS n_articles FROM _mentions WHERE lang = 'Scala'"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
 from corvid.session import read_table, run_folder
-from corvid.sources.tweets import TWEET_COLUMNS, ingest_tweets as parse_tweets
+from corvid.sources.tweets import ISO_UTC, TWEET_COLUMNS, ingest_tweets as parse_tweets
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +33,33 @@ def names_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     (location, name) first, so a busy location reaches the final step as distinct names only."""
     pairs = _messages(spark, data_dir).select("location", "user_name").distinct()
     return pairs.groupBy("location").agg(F.sort_array(F.collect_list("user_name")).alias("names"))
+
+
+# --- reference SQL (DuckDB dialect) over the raw tweet_lines table -----------------------------
+
+_MESSAGES_CTE = f"""
+_parsed AS (
+  SELECT line_id, received_at, line,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+  FROM tweet_lines
+),
+_typed AS (
+  SELECT line_id, received_at,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.id' AS BIGINT) END AS tweet_id,
+    CASE WHEN regexp_full_match(j->>'$.created_at', '{ISO_UTC.strip('^$')}')
+         THEN TRY_CAST(replace(replace(j->>'$.created_at', 'T', ' '), 'Z', '') AS TIMESTAMP) END AS created_at,
+    j->>'$.user.name' AS user_name, j->>'$.user.location' AS location, j->>'$.text' AS text
+  FROM _parsed
+),
+messages AS (
+  SELECT tweet_id, created_at, received_at, user_name, location, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, line_id) AS r
+    FROM _typed WHERE tweet_id IS NOT NULL AND created_at IS NOT NULL) WHERE r = 1
+)
+"""
+
+MESSAGES_SQL = "WITH " + _MESSAGES_CTE + "SELECT * FROM messages"
+
+MESSAGE_WORD_COUNT_SQL = "WITH " + _MESSAGES_CTE + f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql('text')}) AS word FROM messages)
+GROUP BY word"""

@@ -9,7 +9,8 @@ from corvid.operators import clustering, postings as P, sampling
 from corvid.operators.terms import LANGUAGES
 from corvid.plans import stored
 from corvid.session import read_table, run_folder
-from corvid.sources.postings import POSTING_COLUMNS, ingest_postings as parse_postings, postings
+from corvid.sources.postings import (POSTING_COLUMNS, POSTINGS_CTE_SQL as _CTE,
+                                     ingest_postings as parse_postings, postings)
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +256,134 @@ def cluster_report_compat(spark: SparkSession, data_dir: str, out_dir: str | Non
     (all-or-nothing) percentage."""
     out = out_dir or run_folder(spark, "cluster_report_compat")
     return _report(spark, data_dir, out, spread, k, seed, eta, max_iter, True, None)
+
+
+# --- reference SQL (DuckDB dialect) over the raw post_lines table ------------------------------
+
+
+# The 15 languages with their 0-based index, as SQL rows.
+_LANGS_SQL = "_langs(lang, i) AS (VALUES " + ", ".join(
+    f"('{name}', {i})" for i, name in enumerate(LANGUAGES)) + ")"
+
+PREVIEW_POSTINGS_SQL = "SELECT line_id, line FROM post_lines ORDER BY line_id LIMIT 20"
+
+DROP_NULL_POSTINGS_SQL = "WITH " + _CTE + "SELECT * FROM postings WHERE tag IS NOT NULL"
+
+FILL_NULL_POSTINGS_SQL = "WITH " + _CTE + """
+SELECT posting_type, id, coalesce(accepted_answer, -1) AS accepted_answer,
+       coalesce(parent_id, -1) AS parent_id, score, tag FROM postings"""
+
+QUESTION_ANSWER_PAIRS_SQL = "WITH " + _CTE + """
+SELECT q.id AS qid, q.tag, q.score AS question_score, a.id AS answer_id, a.score AS answer_score
+FROM questions q JOIN answers a ON a.parent_id = q.id"""
+
+HIGH_SCORE_SQL = "WITH " + _CTE + """
+SELECT q.id, q.tag, max(a.score) AS high_score
+FROM questions q JOIN answers a ON a.parent_id = q.id GROUP BY q.id, q.tag"""
+
+BEST_ANSWER_SQL = "WITH " + _CTE + """
+SELECT qid, answer_id, score FROM (
+  SELECT q.id AS qid, a.id AS answer_id, a.score,
+         row_number() OVER (PARTITION BY q.id ORDER BY a.score DESC, a.id) AS r
+  FROM questions q JOIN answers a ON a.parent_id = q.id) WHERE r = 1"""
+
+RANKED_ANSWERS_SQL = "WITH " + _CTE + """
+SELECT q.id AS qid, a.id AS answer_id, a.score,
+       CAST(row_number() OVER (PARTITION BY q.id ORDER BY a.score DESC, a.id) AS INTEGER) AS rank
+FROM questions q JOIN answers a ON a.parent_id = q.id"""
+
+ANSWERED_QUESTIONS_SQL = "WITH " + _CTE + """
+SELECT id, tag, score FROM questions q
+WHERE EXISTS (SELECT 1 FROM answers a WHERE a.parent_id = q.id)"""
+
+UNANSWERED_QUESTIONS_SQL = "WITH " + _CTE + """
+SELECT id, tag, score FROM questions q
+WHERE NOT EXISTS (SELECT 1 FROM answers a WHERE a.parent_id = q.id)"""
+
+ORPHAN_ANSWERS_SQL = "WITH " + _CTE + """
+SELECT id, parent_id, score FROM answers a
+WHERE NOT EXISTS (SELECT 1 FROM questions q WHERE q.id = a.parent_id)"""
+
+QUESTIONS_WITH_ANSWER_STATS_SQL = "WITH " + _CTE + """
+SELECT q.id, q.tag, count(a.id) AS n_answers, max(a.score) AS high_score
+FROM questions q LEFT JOIN answers a ON a.parent_id = q.id GROUP BY q.id, q.tag"""
+
+ANSWERS_WITH_QUESTION_SQL = "WITH " + _CTE + """
+SELECT a.id AS answer_id, a.parent_id, a.score, q.id IS NOT NULL AS has_question, q.tag AS question_tag
+FROM answers a LEFT JOIN questions q ON q.id = a.parent_id"""
+
+TAG_COUNTS_SQL = "WITH " + _CTE + "SELECT tag, count(*) AS n FROM questions GROUP BY tag"
+
+SCORE_STATS_BY_TAG_SQL = "WITH " + _CTE + """
+SELECT tag, count(*) AS n, CAST(sum(score) AS BIGINT) AS sum_score, min(score) AS min_score,
+       max(score) AS max_score, avg(score) AS mean_score
+FROM questions GROUP BY tag"""
+
+TAG_MEAN_ANSWER_SCORE_SQL = "WITH " + _CTE + """
+SELECT q.tag, count(*) AS n_answers, avg(a.score) AS mean_answer_score
+FROM questions q JOIN answers a ON a.parent_id = q.id GROUP BY q.tag"""
+
+ANSWER_SCORE_MOMENTS_SQL = "WITH " + _CTE + """
+SELECT count(*) AS n, avg(score) AS mean, var_pop(score) AS var_pop FROM answers"""
+
+ANSWER_SCORE_SUM_SQL = "WITH " + _CTE + """
+SELECT CAST(coalesce(sum(score), 0) AS BIGINT) AS total FROM answers"""
+
+ANSWER_SCORE_MAX_SQL = "WITH " + _CTE + """
+SELECT coalesce(max(score), 0) AS max_score FROM answers"""
+
+ANSWER_SCORE_SUM_COUNT_SQL = "WITH " + _CTE + """
+SELECT CAST(coalesce(sum(score), 0) AS BIGINT) AS total, count(*) AS n FROM answers"""
+
+TOP_ANSWERS_SQL = "WITH " + _CTE + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS INTEGER) AS rank, id, parent_id, score
+FROM answers ORDER BY score DESC, id LIMIT 10"""
+
+_POINTS_CTE = _CTE + ", " + _LANGS_SQL + """,
+points AS (
+  SELECT q.id, CAST(l.i AS BIGINT) * 50000 AS x, max(a.score) AS y
+  FROM questions q JOIN answers a ON a.parent_id = q.id JOIN _langs l ON l.lang = q.tag
+  GROUP BY q.id, l.i
+)
+"""
+
+QUESTION_VECTORS_SQL = "WITH " + _POINTS_CTE + "SELECT id, x, y FROM points"
+
+QUESTIONS_PER_LANGUAGE_SQL = "WITH " + _POINTS_CTE + """
+SELECT l.lang, count(*) AS n_points, CAST(trunc(median(p.y)) AS BIGINT) AS median_score,
+       max(p.y) AS max_score
+FROM points p JOIN _langs l ON CAST(l.i AS BIGINT) * 50000 = p.x GROUP BY l.lang"""
+
+_STRATIFIED_SEEDS_CTE = _POINTS_CTE + """,
+seeds AS (
+  SELECT CAST(row_number() OVER (ORDER BY x, h, id) - 1 AS INTEGER) AS cluster, id, x, y FROM (
+    SELECT id, x, y, h, row_number() OVER (PARTITION BY x ORDER BY h, id) AS r
+    FROM (SELECT id, x, y, md5('42:' || CAST(id AS VARCHAR)) AS h FROM points))
+  WHERE r <= 3
+)
+"""
+
+STRATIFIED_SEEDS_SQL = "WITH " + _STRATIFIED_SEEDS_CTE + "SELECT * FROM seeds"
+
+UNIFORM_SEEDS_SQL = "WITH " + _POINTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY h, id) - 1 AS INTEGER) AS cluster, id, x, y
+FROM (SELECT id, x, y, md5('42:' || CAST(id AS VARCHAR)) AS h FROM points)
+ORDER BY h, id LIMIT 45"""
+
+NEAREST_SEED_SQL = "WITH " + _STRATIFIED_SEEDS_CTE + """
+SELECT p.id, CAST(min([(p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y), s.cluster])[2] AS INTEGER) AS cluster,
+       min((p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y)) AS dist2
+FROM points p, seeds s GROUP BY p.id"""
+
+KMEANS_STEP_SQL = "WITH " + _STRATIFIED_SEEDS_CTE + """,
+assigned AS (
+  SELECT p.id, p.x, p.y,
+         min([(p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y), s.cluster])[2] AS cluster
+  FROM points p, seeds s GROUP BY p.id, p.x, p.y
+),
+means AS (
+  SELECT cluster, CAST(sum(x) AS BIGINT) // count(*) AS x, CAST(sum(y) AS BIGINT) // count(*) AS y
+  FROM assigned GROUP BY cluster
+)
+SELECT s.cluster, coalesce(m.x, s.x) AS x, coalesce(m.y, s.y) AS y
+FROM seeds s LEFT JOIN means m ON m.cluster = s.cluster"""

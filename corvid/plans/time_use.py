@@ -67,3 +67,85 @@ def activity_minutes_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_survey_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.recode_missing(_survey(spark, data_dir).rows)
+
+
+# --- reference SQL (DuckDB dialect) over the raw survey_lines table ----------------------------
+
+def _starts_any(col: str, prefixes: list[str]) -> str:
+    return "(" + " OR ".join(f"starts_with({col}, '{p}')" for p in prefixes) + ")"
+
+
+_DECIMAL = r"[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*"
+
+_SURVEY_CTE = f"""
+_hdr AS (SELECT string_split(min(line), ',') AS h FROM survey_lines WHERE line_no = 1),
+_cols AS (
+  SELECT i, h[i] AS name,
+    CASE WHEN {_starts_any('h[i]', S.PRIMARY_NEEDS_PREFIXES)} THEN 'primary'
+         WHEN {_starts_any('h[i]', S.WORK_PREFIXES)} THEN 'work'
+         WHEN {_starts_any('h[i]', S.OTHER_PREFIXES)} THEN 'other' END AS family
+  FROM _hdr, range(2, len(h) + 1) r(i)
+),
+_pos AS (
+  SELECT coalesce(list(i ORDER BY i) FILTER (WHERE family = 'primary'), []) AS p_primary,
+         coalesce(list(i ORDER BY i) FILTER (WHERE family = 'work'), []) AS p_work,
+         coalesce(list(i ORDER BY i) FILTER (WHERE family = 'other'), []) AS p_other,
+         max(i) FILTER (WHERE name = 'telfs') AS p_telfs,
+         max(i) FILTER (WHERE name = 'tesex') AS p_tesex,
+         max(i) FILTER (WHERE name = 'teage') AS p_teage
+  FROM _cols
+),
+_fields AS (
+  SELECT line_id, string_split(line, ',') AS f FROM survey_lines WHERE line_no > 1
+),
+respondents AS (
+  SELECT DISTINCT regexp_replace(f[1], '^"(.*)"$', '\\1') AS tucaseid,
+         list_transform(f, lambda x: TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE)) AS v
+  FROM _fields, _hdr
+  WHERE len(f) = len(h) AND regexp_replace(f[1], '^"(.*)"$', '\\1') <> ''
+    AND len(list_filter(f[2:], lambda x: NOT regexp_full_match(x, '{_DECIMAL}'))) = 0
+),
+summary AS (
+  SELECT tucaseid,
+    CASE WHEN v[p_telfs] >= 1 AND v[p_telfs] < 3 THEN 'working' ELSE 'not working' END AS working,
+    CASE WHEN v[p_tesex] = 1 THEN 'male' ELSE 'female' END AS sex,
+    CASE WHEN v[p_teage] BETWEEN 15 AND 22 THEN 'young'
+         WHEN v[p_teage] BETWEEN 23 AND 55 THEN 'active' ELSE 'elder' END AS age,
+    coalesce(list_sum(list_transform(p_primary, lambda i: v[i])), 0.0) / 60 AS primary_needs,
+    coalesce(list_sum(list_transform(p_work, lambda i: v[i])), 0.0) / 60 AS work,
+    coalesce(list_sum(list_transform(p_other, lambda i: v[i])), 0.0) / 60 AS other
+  FROM respondents, _pos WHERE v[p_telfs] <= 4
+)
+"""
+
+ACTIVITY_FAMILIES_SQL = "WITH " + _SURVEY_CTE + \
+    "SELECT name AS column, CAST(i - 1 AS INTEGER) AS position, family FROM _cols"
+
+TIME_USE_SUMMARY_SQL = "WITH " + _SURVEY_CTE + "SELECT * FROM summary"
+
+TIME_USE_REPORT_SQL = "WITH " + _SURVEY_CTE + """
+SELECT working, sex, age, round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work,
+       round(avg(other), 1) AS other
+FROM summary GROUP BY working, sex, age ORDER BY working, sex, age"""
+
+TIME_USE_WHOLE_HOURS_SQL = "WITH " + _SURVEY_CTE + """
+SELECT working, sex, age, round(avg(primary_needs), 0) AS primary_needs, round(avg(work), 0) AS work,
+       round(avg(other), 0) AS other
+FROM summary GROUP BY working, sex, age ORDER BY working, sex, age"""
+
+TIME_USE_BY_VALUES_SQL = "WITH " + _SURVEY_CTE + """
+SELECT DISTINCT working, sex, age, primary_needs AS primary_needs_key, work AS work_key,
+       other AS other_key, round(primary_needs, 1) AS primary_needs, round(work, 1) AS work,
+       round(other, 1) AS other
+FROM summary ORDER BY working, sex, age"""
+
+ACTIVITY_MINUTES_LONG_SQL = "WITH " + _SURVEY_CTE + """
+SELECT r.tucaseid, c.family, c.name AS activity, r.v[c.i] AS minutes
+FROM respondents r, _cols c WHERE c.family IS NOT NULL"""
+
+RECODE_MISSING_SQL = "WITH " + _SURVEY_CTE + """
+SELECT tucaseid,
+  CASE WHEN v[p_telfs] IN (-1, -2, -3) THEN NULL ELSE v[p_telfs] END AS telfs,
+  CASE WHEN v[p_tesex] IN (-1, -2, -3) THEN NULL ELSE v[p_tesex] END AS tesex,
+  CASE WHEN v[p_teage] IN (-1, -2, -3) THEN NULL ELSE v[p_teage] END AS teage
+FROM respondents, _pos"""

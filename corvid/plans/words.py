@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
 from corvid.session import read_table, run_folder
 from corvid.sources import files
-from corvid.sources.articles import articles
+from corvid.sources.articles import ARTICLES_CTE_SQL, articles
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,46 @@ def word_counts_hadoop_format(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or run_folder(spark, "word_counts_fmt")
     return files.hadoop_format_roundtrip(spark, T.word_count(_books(spark, data_dir)), f"{out}/kv",
                                          output_format, input_format)
+
+
+# --- reference SQL (DuckDB dialect) over the raw book_lines and wiki_lines tables --------------
+
+_BOOK_TOKENS_CTE = f"""
+_book_tokens AS (
+  SELECT line_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+  FROM (SELECT line_id, {tokens_sql('line')} AS t FROM book_lines)
+)
+"""
+_ARTICLE_VOCABULARY_CTE = ARTICLES_CTE_SQL + f""",
+_article_tokens AS (SELECT DISTINCT unnest({tokens_sql('text')}) AS token FROM articles)
+"""
+
+BOOK_TOKENS_SQL = "WITH " + _BOOK_TOKENS_CTE + "SELECT line_id, pos, token FROM _book_tokens"
+
+BOOK_WORD_COUNT_SQL = "WITH " + _BOOK_TOKENS_CTE + \
+    "SELECT token AS word, count(*) AS n FROM _book_tokens GROUP BY token"
+
+BOOK_TOP_WORDS_SQL = "WITH " + _BOOK_TOKENS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT token AS word, count(*) AS n FROM _book_tokens GROUP BY token)
+ORDER BY n DESC, word LIMIT 20"""
+
+GREP_JAVA_SQL = "SELECT line_id, line FROM book_lines WHERE strpos(line, 'Java') > 0"
+
+FIRST_WORD_SQL = "SELECT line_id, split_part(line, ' ', 1) AS first_word, line FROM book_lines"
+
+DISTINCT_BOOK_LINES_SQL = "SELECT DISTINCT line FROM book_lines"
+
+SHARED_VOCABULARY_SQL = "WITH " + _BOOK_TOKENS_CTE + ", " + _ARTICLE_VOCABULARY_CTE + """
+SELECT DISTINCT token FROM _book_tokens
+INTERSECT SELECT token FROM _article_tokens"""
+
+BOOK_ONLY_TOKENS_SQL = "WITH " + _BOOK_TOKENS_CTE + ", " + _ARTICLE_VOCABULARY_CTE + """
+SELECT b.line_id, b.pos, b.token FROM _book_tokens b
+WHERE NOT EXISTS (SELECT 1 FROM _article_tokens a WHERE a.token = b.token)"""
+
+UNION_TEXT_SQL = "WITH " + ARTICLES_CTE_SQL + """
+SELECT 'book' AS source, line_id AS source_id, line AS body FROM book_lines
+UNION ALL SELECT 'article', article_id, text FROM articles"""
+
+BOOK_LINES_SQL = "SELECT line FROM book_lines"

@@ -35,3 +35,19 @@ def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16
 
 def articles(lines: DataFrame) -> DataFrame:
     return ingest_articles(lines).rows
+
+
+# Reference SQL (DuckDB dialect): a common table expression defining ``articles`` over the raw
+# ``wiki_lines`` table with the default prefix and suffix lengths.
+ARTICLES_CTE_SQL = """
+_art_lines AS (
+  SELECT line_id, line, instr(line, '</title><text>') - 1 AS m, length(line) AS n FROM wiki_lines
+),
+articles AS (
+  SELECT line_id AS article_id, substring(line, 15, m - 14) AS title,
+         substring(line, m + 15, n - 16 - (m + 14)) AS text
+  FROM _art_lines WHERE m >= 14 AND n >= m + 30
+)
+"""
+
+ARTICLES_SQL = "WITH " + ARTICLES_CTE_SQL + "SELECT * FROM articles"

@@ -66,3 +66,32 @@ def ingest_postings(lines: DataFrame) -> Parsed:
 def postings(lines: DataFrame) -> DataFrame:
     """Just the typed postings of ``ingest_postings``."""
     return ingest_postings(lines).rows
+
+
+# Reference SQL (DuckDB dialect) for the typed postings, as common table expressions defining
+# ``postings``, ``questions`` and ``answers`` over the raw ``post_lines`` table.
+POSTINGS_CTE_SQL = r"""
+_post_fields AS (
+  SELECT line_id, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM post_lines
+),
+_post_typed AS (
+  SELECT line_id, line, len(f) AS n_fields, f[3] AS f3, f[4] AS f4,
+    CASE WHEN regexp_full_match(f[1], '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(f[1], ' ' || chr(9)) AS INTEGER) END AS posting_type,
+    CASE WHEN regexp_full_match(f[2], '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(f[2], ' ' || chr(9)) AS BIGINT) END AS id,
+    CASE WHEN regexp_full_match(f[3], '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(f[3], ' ' || chr(9)) AS BIGINT) END AS accepted_answer,
+    CASE WHEN regexp_full_match(f[4], '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(f[4], ' ' || chr(9)) AS BIGINT) END AS parent_id,
+    CASE WHEN regexp_full_match(f[5], '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(f[5], ' ' || chr(9)) AS BIGINT) END AS score,
+    f[6] AS tag
+  FROM _post_fields
+),
+postings AS (
+  SELECT DISTINCT posting_type, id, accepted_answer, parent_id, score, tag
+  FROM _post_typed
+  WHERE n_fields >= 5 AND posting_type IS NOT NULL AND id IS NOT NULL AND score IS NOT NULL
+    AND (f3 = '' OR accepted_answer IS NOT NULL) AND (f4 = '' OR parent_id IS NOT NULL)
+),
+questions AS (SELECT * FROM postings WHERE posting_type = 1),
+answers AS (SELECT * FROM postings WHERE posting_type = 2)
+"""
+
+TYPED_POSTINGS_SQL = "WITH " + POSTINGS_CTE_SQL + "SELECT * FROM postings"
