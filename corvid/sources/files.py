@@ -34,14 +34,21 @@ def text_roundtrip(df: DataFrame, col: str, path: str, compression: str | None =
 
 
 _CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read-side stand-in for a quoted empty field: the reader would otherwise turn it into null, like
+# an unquoted empty field (which is how nulls are written).
+_EMPTY_MARK = "\u0001"
 
 
 def csv_roundtrip(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     """Write as CSV with a header into a new folder and read it back with a fixed schema. Spaces
     around values are kept, empty strings come back empty and nulls null."""
     df.write.options(header="true", **_CSV_EXACT).csv(path)
-    return (df.sparkSession.read.schema(schema)
-            .options(header="true", mode="FAILFAST", enforceSchema="false", **_CSV_EXACT).csv(path))
+    back = (df.sparkSession.read.schema(schema)
+            .options(header="true", mode="FAILFAST", enforceSchema="false", emptyValue=_EMPTY_MARK,
+                     **_CSV_EXACT).csv(path))
+    return back.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def hash_layout(df: DataFrame, key: str, n_files: int, path: str) -> DataFrame:
