@@ -12,7 +12,8 @@ from pyspark.sql import Column, functions as F
 # Decimal integer with an optional sign, optionally padded with blanks (space or tab).
 INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 # Decimal number with an optional fraction and exponent, optionally padded with blanks.
-DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+DECIMAL_FIELD = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*"
+DECIMAL_TEXT = f"^{DECIMAL_FIELD}$"
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
@@ -23,3 +24,9 @@ def parse_integer(text: Column, type_name: str = "bigint") -> Column:
 def parse_decimal(text: Column) -> Column:
     """``text`` as a double; null unless it is a plain decimal number."""
     return F.when(text.rlike(DECIMAL_TEXT), F.trim(text, F.lit(" \t")).try_cast("double"))
+
+
+def first_then_decimals(n_decimals: int, sep: str = ",") -> str:
+    """Pattern of a whole line: any first field, then exactly ``n_decimals`` decimal fields. One
+    match per line checks every field at once."""
+    return f"^[^{sep}]*(?:{sep}{DECIMAL_FIELD}){{{n_decimals}}}$"

@@ -17,6 +17,7 @@ update and reaches the same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -110,8 +111,24 @@ def fit(weighted: DataFrame, seeds: Sequence[tuple[int, int]], state_dir: str, e
         weighted.unpersist()
 
 
+def _trace_frame_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """The k trace rows of one update as a DataFrame, from one SQL VALUES list."""
+    values = ", ".join(f"({c}, {ox}L, {oy}L, {nx}L, {ny}L, {sh}L)" for c, ox, oy, nx, ny, sh in rows)
+    return spark.sql(f"SELECT CAST(cluster AS INT) AS cluster, old_x, old_y, new_x, new_y, shift "
+                     f"FROM VALUES {values} AS t(cluster, old_x, old_y, new_x, new_y, shift)")
+
+
+def _write_update(spark: SparkSession, state_dir: str, iteration: int, rows: list[tuple]) -> None:
+    path = f"{state_dir}/trace/iteration={iteration}"
+    _trace_frame_of(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple[int, int]],
                  state_dir: str, k: int, eta: float, max_iter: int, stop_after: int | None) -> Fit:
+    """The update loop. Each update is one small aggregation collected to the driver (k rows); its
+    trace rows are written by a single background writer, in order, while the next update runs.
+    An update counts as finished once its trace folder is committed, so a stop at any point
+    resumes from the last committed update and recomputes the rest identically."""
     done = read_trace(spark, state_dir)
     centroids, iteration, last_shift = list(seeds), 0, None
     if done:
@@ -121,17 +138,23 @@ def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple
             raise ValueError(f"update {iteration} in {state_dir} has {len(last)} of {k} clusters")
         centroids = [(r["new_x"], r["new_y"]) for r in sorted(last, key=lambda r: r["cluster"])]
         last_shift = sum(r["shift"] for r in last)
-    while True:
-        if last_shift is not None and (last_shift < eta or iteration >= max_iter):
-            return Fit(centroids, iteration, last_shift < eta, True)
-        if stop_after is not None and iteration >= stop_after:
-            return Fit(centroids, iteration, False, False)
-        iteration += 1
-        path = f"{state_dir}/trace/iteration={iteration}"
-        update_trace(weighted, centroids).coalesce(1).write.mode("overwrite").parquet(path)
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["cluster"])
-        centroids = [(r["new_x"], r["new_y"]) for r in rows]
-        last_shift = sum(r["shift"] for r in rows)
+    pending = []
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        try:
+            while True:
+                if last_shift is not None and (last_shift < eta or iteration >= max_iter):
+                    return Fit(centroids, iteration, last_shift < eta, True)
+                if stop_after is not None and iteration >= stop_after:
+                    return Fit(centroids, iteration, False, False)
+                new = update(weighted, centroids)
+                iteration += 1
+                rows = [(c, o[0], o[1], m[0], m[1], (o[0] - m[0]) ** 2 + (o[1] - m[1]) ** 2)
+                        for c, (o, m) in enumerate(zip(centroids, new))]
+                pending.append(writer.submit(_write_update, spark, state_dir, iteration, rows))
+                centroids, last_shift = new, sum(r[-1] for r in rows)
+        finally:
+            for f in pending:
+                f.result()
 
 
 def trace_frame(spark: SparkSession, state_dir: str) -> DataFrame:

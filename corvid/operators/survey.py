@@ -7,10 +7,14 @@ work, then other), so the first family that matches wins: ``t1801`` is primary n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+# How an operator finds a named column: plain columns by default; a survey's narrow records
+# resolve names to elements of their value array (see ``corvid.sources.survey.Survey.col``).
+Resolver = Callable[[str], Column]
+
 # Prefixes of the three activity families, in the order they are tested.
 PRIMARY_NEEDS_PREFIXES = ["t01", "t03", "t11", "t1801", "t1803"]
 WORK_PREFIXES = ["t05", "t1805"]
@@ -62,13 +66,13 @@ def classify_header(lines: DataFrame) -> DataFrame:
             .select("column", F.col("position").cast("int"), family_expr(F.col("column")).alias("family")))
 
 
-def minutes_to_hours(columns: Sequence[str]) -> Column:
+def minutes_to_hours(columns: Sequence[str], col: Resolver = F.col) -> Column:
     """Sum of the columns' minutes divided by 60; 0.0 for no columns. The sum is folded over an
     array so hundreds of columns do not build a deep expression tree, and it is taken before the
     division so whole minutes add up exactly."""
     if not columns:
         return F.lit(0.0)
-    return F.aggregate(F.array(*[F.col(c).cast("double") for c in columns]), F.lit(0.0),
+    return F.aggregate(F.array(*[col(c).cast("double") for c in columns]), F.lit(0.0),
                        lambda acc, v: acc + v) / F.lit(60.0)
 
 
@@ -85,14 +89,15 @@ def age_label(teage: Column) -> Column:
             .otherwise("elder"))
 
 
-def time_use_summary(rows: DataFrame, columns: Sequence[str], id_col: str = "tucaseid") -> DataFrame:
-    """(tucaseid, working, sex, age, primary_needs, work, other) for respondents with telfs <= 4."""
-    fam = classify_columns(columns)
-    return rows.where(F.col("telfs") <= 4).select(
-        F.col(id_col).alias("tucaseid"),
-        working_label(F.col("telfs")).alias("working"), sex_label(F.col("tesex")).alias("sex"),
-        age_label(F.col("teage")).alias("age"),
-        *[minutes_to_hours(fam[f]).alias(FAMILY_MEASURE[f]) for f, _ in FAMILIES])
+def time_use_summary(rows: DataFrame, columns: Sequence[str], col: Resolver = F.col) -> DataFrame:
+    """(tucaseid, working, sex, age, primary_needs, work, other) for respondents with telfs <= 4.
+    The first of ``columns`` is the respondent id."""
+    fam = classify_columns(columns[1:])
+    return rows.where(col("telfs") <= 4).select(
+        col(columns[0]).alias("tucaseid"),
+        working_label(col("telfs")).alias("working"), sex_label(col("tesex")).alias("sex"),
+        age_label(col("teage")).alias("age"),
+        *[minutes_to_hours(fam[f], col).alias(FAMILY_MEASURE[f]) for f, _ in FAMILIES])
 
 
 def time_use_grouped(summary: DataFrame, decimals: int = 1) -> DataFrame:
@@ -127,21 +132,21 @@ def time_use_grouped_by_values(summary: DataFrame) -> DataFrame:
                           *[F.round(F.col(m), 1).alias(m) for m in MEASURES]).orderBy(*REPORT_KEYS)
 
 
-def activity_minutes_long(rows: DataFrame, columns: Sequence[str], id_col: str = "tucaseid") -> DataFrame:
-    """(tucaseid, family, activity, minutes): one row per respondent and family column."""
-    fam_of = {c: column_family(c) for c in columns[1:] if column_family(c)}
+def activity_minutes_long(rows: DataFrame, columns: Sequence[str], col: Resolver = F.col) -> DataFrame:
+    """(tucaseid, family, activity, minutes): one row per respondent and family column. Each row
+    is turned into an array of (family, activity, minutes) for its family columns and exploded, so
+    no wide unpivot or join is needed."""
+    fam_of = [(c, column_family(c)) for c in columns[1:] if column_family(c)]
     if not fam_of:
         raise ValueError("no activity column belongs to a family")
-    families = F.create_map(*[x for c, f in fam_of.items() for x in (F.lit(c), F.lit(f))])
-    long = rows.select(F.col(id_col).alias("tucaseid"), *[F.col(c).cast("double") for c in fam_of]) \
-        .unpivot(["tucaseid"], list(fam_of), "activity", "minutes")
-    return long.select("tucaseid", F.element_at(families, F.col("activity")).alias("family"),
-                       "activity", "minutes")
+    cells = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(c).alias("activity"),
+                               col(c).cast("double").alias("minutes")) for c, f in fam_of])
+    return rows.select(col(columns[0]).alias("tucaseid"), F.inline(cells))
 
 
 def recode_missing(rows: DataFrame, columns: Sequence[str] = ("telfs", "tesex", "teage"),
-                   id_col: str = "tucaseid") -> DataFrame:
+                   id_col: str = "tucaseid", col: Resolver = F.col) -> DataFrame:
     """Negative special codes (-1 blank, -2, -3 refused) become null in the given columns."""
-    return rows.select(F.col(id_col).alias("tucaseid"), *[
-        F.when(F.col(c).isin(MISSING_CODES), F.lit(None).cast("double"))
-        .otherwise(F.col(c)).alias(c) for c in columns])
+    return rows.select(col(id_col).alias("tucaseid"), *[
+        F.when(col(c).isin(MISSING_CODES), F.lit(None).cast("double"))
+        .otherwise(col(c)).alias(c) for c in columns])

@@ -10,11 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+           partition_by: str | None = None) -> DataFrame:
     """The table at ``path``, building and writing it first when it is not there (or an earlier
     write did not finish). Reading it back cuts the lineage, so later stages restart from here."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        build().write.mode("overwrite").parquet(path)
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return spark.read.parquet(path)

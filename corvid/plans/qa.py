@@ -10,7 +10,7 @@ from corvid.operators.terms import LANGUAGES
 from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources.postings import (POSTING_COLUMNS, POSTINGS_CTE_SQL as _CTE,
-                                     ingest_postings as parse_postings, postings)
+                                     parse_posting_lines, postings)
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +19,30 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingest -------------------------------------------------------------------------------------
 
+def land_postings(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Parses the dump once into ``<out>/lines``, partitioned by ``accepted``: rejected lines keep
+    their line id and text (``accepted=false``), accepted ones their typed fields. The distinct
+    typed postings are stored in ``<out>/postings`` and returned. Both tables are reused when a
+    rerun finds them."""
+    def landing() -> DataFrame:
+        parsed = parse_posting_lines(lines)
+        return parsed.select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"),
+                             *POSTING_COLUMNS, "accepted")
+    landed = stored(spark, f"{out}/lines", landing, partition_by="accepted")
+    return stored(spark, f"{out}/postings",
+                  lambda: landed.where(F.col("accepted").cast("boolean")).select(*POSTING_COLUMNS).distinct())
+
+
+def rejected_postings(spark: SparkSession, out: str) -> DataFrame:
+    """(line_id, line) of the lines ``land_postings`` could not parse."""
+    return spark.read.parquet(f"{out}/lines").where(~F.col("accepted").cast("boolean")).select("line_id", "line")
+
+
 def ingest_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the dump into typed postings. Rejected lines go to ``<out>/rejected`` with their
-    line id; the distinct typed postings to ``<out>/postings``, which is returned."""
+    """Parse the dump into typed postings, stored in ``<out>/postings``; rejected lines are kept
+    with their line id in ``<out>/lines/accepted=false``."""
     out = out_dir or run_folder(spark, "ingest_postings")
-    parsed = parse_postings(read_table(spark, data_dir, "post_lines"))
-    parsed.rejected.write.parquet(f"{out}/rejected")
-    parsed.rows.write.parquet(f"{out}/postings")
-    return spark.read.parquet(f"{out}/postings")
+    return land_postings(spark, read_table(spark, data_dir, "post_lines"), out)
 
 
 def preview_postings(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -177,18 +193,16 @@ def kmeans_step(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42)
 
 
 def _fit(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, seed: int, eta: float,
-         max_iter: int, stop_after: int | None, keep_rejected: bool = False):
+         max_iter: int, stop_after: int | None):
     """Stages of the clustering job, each stored under ``out`` so a rerun with the same folder
-    resumes: typed postings (and rejected lines), weighted points, seeds, then the updates."""
-    lines = read_table(spark, data_dir, "post_lines")
-    if keep_rejected:
-        stored(spark, f"{out}/rejected", lambda: parse_postings(lines).rejected)
-    typed = stored(spark, f"{out}/postings", lambda: parse_postings(lines).rows)
-    weighted = stored(spark, f"{out}/weighted_points",
-                      lambda: clustering.weighted_points(P.question_vectors(typed, spread)))
+    resumes: landed lines (rejected ones kept apart) and typed postings, points, weighted
+    positions, seeds, then the updates."""
+    typed = land_postings(spark, read_table(spark, data_dir, "post_lines"), out)
+    points = stored(spark, f"{out}/points", lambda: P.question_vectors(typed, spread))
+    weighted = stored(spark, f"{out}/weighted_points", lambda: clustering.weighted_points(points))
 
     def seeds_frame() -> DataFrame:
-        pts = P.question_vectors(typed, spread)
+        pts = points
         if spread < 500:
             return sampling.sample_uniform(pts, k, seed)
         return sampling.sample_stratified(pts, _strata(spread), k, seed)
@@ -228,8 +242,7 @@ def centroid_distance_matrix(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _report(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, seed: int,
             eta: float, max_iter: int, compat: bool, stop_after: int | None) -> DataFrame:
-    weighted, result = _fit(spark, data_dir, out, spread, k, seed, eta, max_iter, stop_after,
-                            keep_rejected=True)
+    weighted, result = _fit(spark, data_dir, out, spread, k, seed, eta, max_iter, stop_after)
     if not result.finished:
         raise RuntimeError(f"stopped after update {result.iterations}; rerun with out_dir={out}")
     order = ["median_score", "cluster"]
@@ -243,7 +256,7 @@ def cluster_questions(spark: SparkSession, data_dir: str, out_dir: str | None =
                       max_iter: int = 120, stop_after: int | None = None) -> DataFrame:
     """From the raw dump to the cluster report: (cluster, lang, lang_percent, size, median_score)
     where lang is the cluster's most common language and lang_percent its share. Malformed lines
-    are kept in ``<out>/rejected``, final centroids in ``<out>/centroids`` and the report, ordered
+    are kept in ``<out>/lines/accepted=false``, final centroids in ``<out>/centroids`` and the report, ordered
     by median score then cluster, in ``<out>/report``."""
     out = out_dir or run_folder(spark, "cluster_questions")
     return _report(spark, data_dir, out, spread, k, seed, eta, max_iter, False, stop_after)

@@ -17,7 +17,7 @@ def _survey(spark: SparkSession, data_dir: str) -> Survey:
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sv = _survey(spark, data_dir)
-    return S.time_use_summary(sv.rows, sv.columns)
+    return S.time_use_summary(sv.records, sv.columns, sv.col)
 
 
 def classify_activity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def time_use_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or run_folder(spark, "time_use_report")
     sv = _survey(spark, data_dir)
     sv.rejected.write.parquet(f"{out}/rejected")
-    report = S.time_use_grouped(S.time_use_summary(sv.rows, sv.columns))
+    report = S.time_use_grouped(S.time_use_summary(sv.records, sv.columns, sv.col))
     report.coalesce(1).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").orderBy(*S.REPORT_KEYS)
 
@@ -62,11 +62,12 @@ def catalog_time_use_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def activity_minutes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     sv = _survey(spark, data_dir)
-    return S.activity_minutes_long(sv.rows, sv.columns)
+    return S.activity_minutes_long(sv.records, sv.columns, sv.col)
 
 
 def recode_survey_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.recode_missing(_survey(spark, data_dir).rows)
+    sv = _survey(spark, data_dir)
+    return S.recode_missing(sv.records, id_col=sv.columns[0], col=sv.col)
 
 
 # --- reference SQL (DuckDB dialect) over the raw survey_lines table ----------------------------

@@ -1,27 +1,42 @@
-"""Wide survey CSV lines -> one typed row per respondent.
+"""Wide survey CSV lines -> one typed record per respondent.
 
 Every file starts with the same header line (``line_no`` 1). The first column is the respondent id
 (a string; surrounding double quotes are removed) and every other column is a number, typed as
 double. A data line is accepted when it has exactly as many fields as the header and every number
 parses; other lines are rejected and kept apart with their ``line_id``. Exact repeats of a record
 (the same respondent landing twice) count once.
+
+Records stay narrow while they are parsed and deduplicated: the id plus one array of the numeric
+values in header order. Wide surveys have hundreds of columns, and one array column is far cheaper
+to move, hash and compare than hundreds of columns. ``Survey.col`` resolves a column name to its
+array element, and ``Survey.rows`` gives the wide table when one is wanted.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from corvid.functions.numbers import parse_decimal
+from corvid.functions.numbers import first_then_decimals
 from corvid.functions.rows import rows_where
 
 
 class Survey(NamedTuple):
-    rows: DataFrame        # first column string, the rest double
+    records: DataFrame     # (<id column>, values ARRAY<DOUBLE>) with values in header order
     rejected: DataFrame    # line_id, line
     columns: list[str]     # header names in order
 
+    def col(self, name: str) -> Column:
+        """The column ``name`` of a record: the id, or the matching element of ``values``."""
+        i = self.columns.index(name)
+        return F.col(self.columns[0]) if i == 0 else F.col("values")[i - 1]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The wide table: the id as string and every other column as double."""
+        return self.records.select(*[self.col(c).alias(c) for c in self.columns])
+
 
 def survey_header(lines: DataFrame) -> list[str]:
     """Column names from the header line that starts every file. Fails when files disagree on the
@@ -40,15 +55,16 @@ def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
     columns = columns or survey_header(lines)
     n = len(columns)
     data = lines.where(F.col("line_no") > 1).select("line_id", "line", F.split("line", ",", -1).alias("_f"))
-    fields = F.col("_f")
-    respondent = F.regexp_replace(F.get(fields, 0), r'^"(.*)"$', "$1")
+    # Each line is checked with one pattern covering all fields; only well-formed lines are cast.
+    well_formed = F.col("line").rlike(first_then_decimals(n - 1))
     typed = data.select(
-        "line_id", "line", F.size(fields).alias("_n_fields"),
-        respondent.alias(columns[0]),
-        *[parse_decimal(F.get(fields, i)).alias(c) for i, c in enumerate(columns) if i > 0])
-    complete = F.forall(F.array(*[F.col(c) for c in columns[1:]]), lambda v: v.isNotNull())
-    ok = (F.col("_n_fields") == n) & (F.col(columns[0]) != "") & complete
+        "line_id", "line", well_formed.alias("_wf"),
+        F.regexp_replace(F.get(F.col("_f"), 0), r'^"(.*)"$', "$1").alias(columns[0]),
+        F.when(well_formed, F.transform(F.slice("_f", 2, n - 1),
+                                        lambda x: F.trim(x, F.lit(" \t")).try_cast("double"))).alias("values"))
+    ok = (F.col("_wf") & (F.col(columns[0]) != "")
+          & F.forall("values", lambda v: v.isNotNull()))
     checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = rows_where(checked, "_ok", columns).distinct()
+    records = rows_where(checked, "_ok", [columns[0], "values"]).distinct()
     rejected = rows_where(checked, ~F.col("_ok"), ["line_id", "line"])
-    return Survey(rows, rejected, columns)
+    return Survey(records, rejected, columns)
