@@ -400,3 +400,70 @@ means AS (
 )
 SELECT s.cluster, coalesce(m.x, s.x) AS x, coalesce(m.y, s.y) AS y
 FROM seeds s LEFT JOIN means m ON m.cluster = s.cluster"""
+
+# Integer k-means as a recursive query: the state is one row per update holding the list of
+# centroids ([x, y], list position = cluster + 1) and the update's total shift.
+_KMEANS_CTE = _STRATIFIED_SEEDS_CTE + """,
+km(iteration, cents, shift) AS (
+  SELECT 0, (SELECT list([x, y] ORDER BY cluster) FROM seeds), CAST(NULL AS BIGINT)
+  UNION ALL
+  SELECT km.iteration + 1, nxt.cents, nxt.shift
+  FROM km, LATERAL (
+    SELECT list([nx, ny] ORDER BY i) AS cents,
+           CAST(sum((nx - km.cents[i][1]) * (nx - km.cents[i][1])
+                    + (ny - km.cents[i][2]) * (ny - km.cents[i][2])) AS BIGINT) AS shift
+    FROM (
+      SELECT r.i, coalesce(m.mx, km.cents[r.i][1]) AS nx, coalesce(m.my, km.cents[r.i][2]) AS ny
+      FROM range(1, len(km.cents) + 1) r(i) LEFT JOIN (
+        SELECT c, CAST(sum(x) // count(*) AS BIGINT) AS mx, CAST(sum(y) // count(*) AS BIGINT) AS my
+        FROM (SELECT list_min(list_transform(range(1, len(km.cents) + 1), lambda j:
+                       [(p.x - km.cents[j][1]) * (p.x - km.cents[j][1])
+                        + (p.y - km.cents[j][2]) * (p.y - km.cents[j][2]), j]))[2] AS c, p.x, p.y
+              FROM points p)
+        GROUP BY c) m ON m.c = r.i)
+  ) nxt
+  WHERE (km.shift IS NULL OR km.shift >= 20) AND km.iteration < 120
+),
+final AS (
+  SELECT CAST(i - 1 AS INTEGER) AS cluster, cents[i][1] AS x, cents[i][2] AS y
+  FROM (SELECT cents FROM km ORDER BY iteration DESC LIMIT 1), range(1, 46) r(i)
+),
+assigned AS (
+  SELECT p.x, p.y, min([(p.x - f.x) * (p.x - f.x) + (p.y - f.y) * (p.y - f.y), f.cluster])[2] AS cluster
+  FROM points p, final f GROUP BY p.id, p.x, p.y
+),
+per_lang AS (SELECT cluster, x, count(*) AS n_lang FROM assigned GROUP BY cluster, x),
+overall AS (
+  SELECT cluster, count(*) AS size, CAST(trunc(median(y)) AS BIGINT) AS median_score,
+         max([y, x])[2] AS top_x
+  FROM assigned GROUP BY cluster
+)
+"""
+
+KMEANS_FIT_SQL = "WITH RECURSIVE " + _KMEANS_CTE + "SELECT cluster, x, y FROM final"
+
+KMEANS_TRACE_SQL = "WITH RECURSIVE " + _KMEANS_CTE + """
+SELECT CAST(b.iteration AS INTEGER) AS iteration, CAST(i - 1 AS INTEGER) AS cluster,
+       a.cents[i][1] AS old_x, a.cents[i][2] AS old_y, b.cents[i][1] AS new_x, b.cents[i][2] AS new_y,
+       (a.cents[i][1] - b.cents[i][1]) * (a.cents[i][1] - b.cents[i][1])
+       + (a.cents[i][2] - b.cents[i][2]) * (a.cents[i][2] - b.cents[i][2]) AS shift
+FROM km a JOIN km b ON b.iteration = a.iteration + 1, range(1, 46) r(i)"""
+
+CENTROID_DISTANCES_SQL = "WITH RECURSIVE " + _KMEANS_CTE + """
+SELECT a.cluster AS cluster_a, b.cluster AS cluster_b,
+       (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS dist2
+FROM final a, final b"""
+
+CLUSTER_REPORT_SQL = "WITH RECURSIVE " + _KMEANS_CTE + """,
+dominant AS (SELECT cluster, min([-n_lang, x])[2] AS x FROM per_lang GROUP BY cluster)
+SELECT CAST(o.cluster AS INTEGER) AS cluster, l.lang, 100.0 * p.n_lang / o.size AS lang_percent,
+       o.size, o.median_score
+FROM overall o JOIN dominant d ON d.cluster = o.cluster
+JOIN per_lang p ON p.cluster = o.cluster AND p.x = d.x
+JOIN _langs l ON CAST(l.i AS BIGINT) * 50000 = d.x"""
+
+CLUSTER_REPORT_AS_CODED_SQL = "WITH RECURSIVE " + _KMEANS_CTE + """
+SELECT CAST(o.cluster AS INTEGER) AS cluster, l.lang,
+       CAST(100 * (p.n_lang // o.size) AS DOUBLE) AS lang_percent, o.size, o.median_score
+FROM overall o JOIN per_lang p ON p.cluster = o.cluster AND p.x = o.top_x
+JOIN _langs l ON CAST(l.i AS BIGINT) * 50000 = o.top_x"""

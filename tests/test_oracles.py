@@ -26,6 +26,10 @@ JOBS = [
     (qa.top_answers, qa.TOP_ANSWERS_SQL), (qa.question_vectors, qa.QUESTION_VECTORS_SQL),
     (qa.questions_per_language, qa.QUESTIONS_PER_LANGUAGE_SQL),
     (qa.nearest_centroid, qa.NEAREST_SEED_SQL), (qa.kmeans_step, qa.KMEANS_STEP_SQL),
+    (qa.kmeans_fit, qa.KMEANS_FIT_SQL), (qa.kmeans_trace, qa.KMEANS_TRACE_SQL),
+    (qa.centroid_distance_matrix, qa.CENTROID_DISTANCES_SQL),
+    (qa.cluster_questions, qa.CLUSTER_REPORT_SQL),
+    (qa.cluster_report_compat, qa.CLUSTER_REPORT_AS_CODED_SQL),
     (qa.sample_seeds_stratified, qa.STRATIFIED_SEEDS_SQL),
     (qa.sample_seeds_uniform, qa.UNIFORM_SEEDS_SQL),
     (words.tokenize_lines, words.BOOK_TOKENS_SQL), (words.word_count, words.BOOK_WORD_COUNT_SQL),
