@@ -109,3 +109,6 @@ GROUP BY a.lang, b.lang"""
 
 SCALA_OCCURRENCES_SQL = "WITH " + _MENTIONS_CTE + """
 SELECT 'Scala' AS term, count(*) AS n_articles FROM _mentions WHERE lang = 'Scala'"""
+
+LANGUAGE_INDEX_SQL = "WITH " + _MENTIONS_CTE + """
+SELECT lang, list(article_id ORDER BY article_id) AS article_ids FROM _mentions GROUP BY lang"""

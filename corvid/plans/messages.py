@@ -63,3 +63,7 @@ MESSAGES_SQL = "WITH " + _MESSAGES_CTE + "SELECT * FROM messages"
 MESSAGE_WORD_COUNT_SQL = "WITH " + _MESSAGES_CTE + f"""
 SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql('text')}) AS word FROM messages)
 GROUP BY word"""
+
+NAMES_BY_LOCATION_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT location, coalesce(list_sort(list_distinct(list(user_name))), []) AS names
+FROM messages GROUP BY location"""

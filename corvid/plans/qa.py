@@ -467,3 +467,7 @@ SELECT CAST(o.cluster AS INTEGER) AS cluster, l.lang,
        CAST(100 * (p.n_lang // o.size) AS DOUBLE) AS lang_percent, o.size, o.median_score
 FROM overall o JOIN per_lang p ON p.cluster = o.cluster AND p.x = o.top_x
 JOIN _langs l ON CAST(l.i AS BIGINT) * 50000 = o.top_x"""
+
+GROUPED_POSTINGS_SQL = "WITH " + _CTE + """
+SELECT q.id AS qid, q.tag, list(struct_pack(id := a.id, score := a.score) ORDER BY a.id, a.score) AS answers
+FROM questions q JOIN answers a ON a.parent_id = q.id GROUP BY q.id, q.tag"""

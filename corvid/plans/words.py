@@ -133,3 +133,12 @@ SELECT 'book' AS source, line_id AS source_id, line AS body FROM book_lines
 UNION ALL SELECT 'article', article_id, text FROM articles"""
 
 BOOK_LINES_SQL = "SELECT line FROM book_lines"
+
+# JVM's \s: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE_SPLIT_SQL = r"""
+SELECT line_id, CASE WHEN line = '' THEN [''] ELSE list_slice(parts, 1, CASE
+         WHEN list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true) IS NULL THEN 0
+         ELSE len(parts) - list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true) + 1 END)
+       END AS parts
+FROM (SELECT line_id, line, regexp_split_to_array(line, '[ \t\n\x0B\f\r]+') AS parts FROM book_lines)
+"""

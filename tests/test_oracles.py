@@ -64,6 +64,10 @@ JOBS = [
     (storage.postings_hash_layout, TYPED_POSTINGS_SQL),
     (storage.postings_range_layout, TYPED_POSTINGS_SQL),
     (storage.join_bucketed_questions_answers, qa.QUESTION_ANSWER_PAIRS_SQL),
+    (qa.group_postings, qa.GROUPED_POSTINGS_SQL),
+    (languages.language_index, languages.LANGUAGE_INDEX_SQL),
+    (messages.names_by_location, messages.NAMES_BY_LOCATION_SQL),
+    (words.split_lines_by_pattern, words.WHITESPACE_SPLIT_SQL),
 ]
 
 
