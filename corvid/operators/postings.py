@@ -75,20 +75,21 @@ def best_answer_per_question(postings: DataFrame) -> DataFrame:
 def rank_answers_per_question(postings: DataFrame) -> DataFrame:
     """(qid, answer_id, score, rank): rank 1 is the best answer of its question; ties by id.
 
-    The rank is split in two so no window holds a whole question: the answers above a score come
-    from a histogram of (question, score) counts, and the position among equal scores from a window
-    over (question, score)."""
+    The rank is split in two so no window holds a whole question: the position among answers with
+    the same (question, score), from a window over (question, score), plus the number of answers
+    with a higher score, from a small histogram of (question, score) counts. The histogram is taken
+    from the windowed rows, so both branches share one shuffle of the answers."""
     q = questions(postings).select(F.col("id").alias("qid"))
     a = (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"),
                                   "score")
          .join(q, "qid", "left_semi"))
-    hist = a.groupBy("qid", "score").agg(F.count("*").alias("n_same"))
+    within = F.row_number().over(Window.partitionBy("qid", "score").orderBy("answer_id"))
+    ranked = a.select("qid", "answer_id", "score", within.alias("pos"))
+    hist = ranked.groupBy("qid", "score").agg(F.max("pos").alias("n_same"))
     above = hist.select("qid", "score", F.coalesce(F.sum("n_same").over(
         Window.partitionBy("qid").orderBy(F.desc("score"))
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_above"))
-    within = F.row_number().over(Window.partitionBy("qid", "score").orderBy("answer_id"))
-    return (a.select("qid", "answer_id", "score", within.alias("pos"))
-            .join(above, ["qid", "score"])
+    return (ranked.join(above, ["qid", "score"])
             .select("qid", "answer_id", "score", (F.col("n_above") + F.col("pos")).cast("int").alias("rank")))
 
 
