@@ -1,6 +1,4 @@
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
 
 from corvid.operators import clustering as C, postings as P, sampling
 from corvid.operators.terms import LANGUAGES
@@ -118,7 +116,7 @@ def test_seed_sampling_checks(spark):
     pts = _points(spark, [(0, i) for i in range(5)] + [(50000, i) for i in range(2)])
     with pytest.raises(ValueError):
         sampling.sample_stratified(pts, [0, 50000], k=3)
-    with pytest.raises((PySparkException, CapturedException, Exception)):
+    with pytest.raises(Exception, match="stratum"):
         sampling.sample_stratified(pts, [0, 50000], k=6).collect()
     ok = sampling.sample_stratified(pts, [0, 50000], k=4).orderBy("cluster").collect()
     assert [r["x"] for r in ok] == [0, 0, 50000, 50000] and [r["cluster"] for r in ok] == [0, 1, 2, 3]

@@ -1,5 +1,4 @@
 import glob
-import gzip
 import os
 
 import pytest

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from corvid.functions.text import first_word, split_pattern, tokens
 from corvid.operators import terms as TM, text as T
