@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # How an operator finds a named column: plain columns by default; a survey's narrow records
 # resolve names to elements of their value array (see ``corvid.sources.survey.Survey.col``).
@@ -23,6 +24,11 @@ OTHER_PREFIXES = ["t02", "t04", "t06", "t07", "t08", "t09", "t10", "t12", "t13",
 FAMILIES = [("primary", PRIMARY_NEEDS_PREFIXES), ("work", WORK_PREFIXES),
             ("other", OTHER_PREFIXES)]
 REPORT_KEYS = ["working", "sex", "age"]
+# Fixed output types of the per-respondent summary and of the grouped reports.
+SUMMARY_SCHEMA = StructType([StructField(n, StringType()) for n in ["tucaseid", "working", "sex", "age"]]
+                            + [StructField(n, DoubleType()) for n in ["primary_needs", "work", "other"]])
+REPORT_SCHEMA = StructType([StructField(n, StringType()) for n in ["working", "sex", "age"]]
+                           + [StructField(n, DoubleType()) for n in ["primary_needs", "work", "other"]])
 MEASURES = ["primary_needs", "work", "other"]
 FAMILY_MEASURE = {"primary": "primary_needs", "work": "work", "other": "other"}
 MISSING_CODES = [-1.0, -2.0, -3.0]
@@ -100,6 +106,12 @@ def time_use_summary(rows: DataFrame, columns: Sequence[str], col: Resolver = F.
         *[minutes_to_hours(fam[f], col).alias(FAMILY_MEASURE[f]) for f, _ in FAMILIES])
 
 
+def time_use_summary_typed(summary: DataFrame) -> DataFrame:
+    """The summary conformed to its fixed schema: columns picked by name, in order, with their
+    types checked."""
+    return summary.to(SUMMARY_SCHEMA)
+
+
 def time_use_grouped(summary: DataFrame, decimals: int = 1) -> DataFrame:
     """Mean hours per (working, sex, age), rounded half away from zero, ordered by the keys."""
     return (summary.groupBy(*REPORT_KEYS)

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
 from corvid.session import read_table, run_folder
+from corvid.sources import files
 from corvid.sources.tweets import ISO_UTC, TWEET_COLUMNS, ingest_tweets as parse_tweets
 
 
+NESTED_MESSAGE_SCHEMA = ("tweet_id BIGINT, created_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
+                         "user STRUCT<name: STRING, location: STRING>, text STRING")
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_tweets(read_table(spark, data_dir, "tweet_lines")).rows
 
@@ -24,6 +29,18 @@ def ingest_tweets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/messages")
 
 
+def messages_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages stored as nested JSON lines (the user as an object with name and location) and read
+    back with a fixed nested schema; the nested fields are selected flat again."""
+    out = out_dir or run_folder(spark, "messages_json")
+    nested = _messages(spark, data_dir).select(
+        "tweet_id", "created_at", "received_at",
+        F.struct(F.col("user_name").alias("name"), F.col("location")).alias("user"), "text")
+    back = files.json_roundtrip(nested, NESTED_MESSAGE_SCHEMA, f"{out}/json")
+    return back.select("tweet_id", "created_at", "received_at", F.col("user.name").alias("user_name"),
+                       F.col("user.location").alias("location"), "text")
+
+
 def tweet_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.word_count(_messages(spark, data_dir), "text")
 

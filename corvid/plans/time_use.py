@@ -49,7 +49,9 @@ def time_use_grouped_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_use_grouped_typed_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.time_use_grouped(_summary(spark, data_dir), decimals=0)
+    """The grouped report over the typed summary, with group means rounded to whole hours."""
+    typed = S.time_use_summary_typed(_summary(spark, data_dir))
+    return S.time_use_grouped(typed, decimals=0).to(S.REPORT_SCHEMA)
 
 
 def catalog_time_use_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,6 +39,18 @@ _CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "f
 _EMPTY_MARK = "\u0001"
 
 
+# Timestamps in JSON text keep microseconds (the default format keeps milliseconds only).
+_JSON_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def json_roundtrip(df: DataFrame, schema: StructType | str, path: str) -> DataFrame:
+    """Write rows as JSON lines (nested structs stay nested) into a new folder and read them back
+    with a fixed schema, so nothing is inferred from the values."""
+    df.write.options(**_JSON_TIME).json(path)
+    return df.sparkSession.read.schema(schema).options(mode="FAILFAST", **_JSON_TIME).json(path)
+
+
 def csv_roundtrip(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     """Write as CSV with a header into a new folder and read it back with a fixed schema. Spaces
     around values are kept, empty strings come back empty and nulls null."""

@@ -68,3 +68,18 @@ def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
     records = rows_where(checked, "_ok", [columns[0], "values"]).distinct()
     rejected = rows_where(checked, ~F.col("_ok"), ["line_id", "line"])
     return Survey(records, rejected, columns)
+
+
+def read_wide_csv(spark, path: str) -> Survey:
+    """Survey records straight from CSV files that start with a header line. The files are read as
+    text lines and typed by the same rules as the landing lines; ``line_id`` is the position of a
+    line in the scan, good for pointing at rejected lines. Header lines are recognised by their
+    text, so every file may carry one."""
+    raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"),
+                                       F.col("value").alias("line"))
+    header = raw.limit(1).collect()
+    if not header:
+        raise ValueError(f"no lines in {path}")
+    head = header[0]["line"]
+    lines = raw.select("line_id", F.when(F.col("line") == head, 1).otherwise(2).alias("line_no"), "line")
+    return ingest_survey(lines, survey_header(lines))

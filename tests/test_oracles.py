@@ -59,6 +59,7 @@ JOBS = [
     (time_use.activity_minutes_long, time_use.ACTIVITY_MINUTES_LONG_SQL),
     (time_use.recode_survey_missing, time_use.RECODE_MISSING_SQL),
     (messages.ingest_tweets, messages.MESSAGES_SQL),
+    (messages.messages_json_roundtrip, messages.MESSAGES_SQL),
     (messages.tweet_word_count, messages.MESSAGE_WORD_COUNT_SQL),
     (storage.postings_csv_roundtrip, TYPED_POSTINGS_SQL),
     (storage.postings_hash_layout, TYPED_POSTINGS_SQL),

@@ -103,3 +103,19 @@ def test_tweets_first_copy_and_rejects(spark):
     assert got[2] == (2, t(2026, 1, 1, 10), t(2026, 1, 3), None, None, "no user")
     assert set(got) == {1, 2}
     assert sorted(r["line_id"] for r in parsed.rejected.collect()) == [4, 5, 6]
+
+
+def test_wide_csv_files_read_like_landing_lines(spark, scratch):
+    from corvid.sources.survey import read_wide_csv
+    folder = f"{scratch}/csv"
+    import os
+    os.makedirs(folder)
+    # two made-up survey files, each with its header
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write(HEADER + "\n" + '"0001",1,1,30,60,120.0,0\n' + "0002,1,2,40,NA,0,0\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write(HEADER + "\n" + "0001,1,1,30,60,120,0\n" + "0004,-1,-3,85,15.0,0,30\n")
+    sv = read_wide_csv(spark, folder)
+    assert sv.columns == HEADER.split(",")
+    assert sorted(r["tucaseid"] for r in sv.rows.collect()) == ["0001", "0004"]
+    assert [r["line"] for r in sv.rejected.collect()] == ["0002,1,2,40,NA,0,0"]
