@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from corvid.functions.numbers import parse_integer
 from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
 
@@ -27,32 +26,34 @@ POSTING_SCHEMA = StructType([
 POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 
 
+# A whole well-formed line (after trailing empty fields are dropped): integer, integer, optional
+# integer, optional integer, integer, then optionally a comma and anything (the tag and ignored
+# fields). Integers are decimal with an optional sign, optionally padded with blanks.
+_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
+POSTING_LINE_PATTERN = f"^{_INT},{_INT},(?:{_INT})?,(?:{_INT})?,{_INT}(?:,.*)?$"
+
+
 def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the six typed posting columns and an ``accepted`` flag to every line.
-
-    The line is split once into its own column and the typed fields are derived from it in a
-    later projection, so the split is not repeated for every field."""
-    fields = F.split(F.regexp_replace(F.col(line_col), ",+$", ""), ",", -1)
-    split = lines.select("*", fields.alias("_f"))
-    raw = split.select("*", F.size("_f").alias("_n"),
-                       *[F.get(F.col("_f"), i).alias(f"_f{i}") for i in range(6)])
-    typed = raw.select(
-        "*",
-        parse_integer(F.col("_f0"), "int").alias("posting_type"),
-        parse_integer(F.col("_f1")).alias("id"),
-        parse_integer(F.col("_f2")).alias("_acc"),
-        parse_integer(F.col("_f3")).alias("_par"),
-        parse_integer(F.col("_f4")).alias("score"),
-        F.col("_f5").alias("tag"))
-    ok = ((F.col("_n") >= 5)
+    """Adds the six typed posting columns of ``POSTING_SCHEMA`` and an ``accepted`` flag to every
+    line.
+
+    One anchored pattern checks the shape of the whole line; only then are the fields cast to the
+    schema's types (a cast that overflows gives null and rejects the line). The line is split once,
+    in its own projection, so the split is not repeated for every field."""
+    body = F.rtrim(F.col(line_col), F.lit(","))     # drops trailing empty fields
+    split = lines.select("*", body.rlike(POSTING_LINE_PATTERN).alias("_wf"),
+                         F.split(body, ",", -1).alias("_f"))
+    field = lambda i: F.get(F.col("_f"), i)
+    typed_fields = []
+    for i, f in enumerate(POSTING_SCHEMA.fields[:5]):
+        cast = F.trim(field(i), F.lit(" \t")).try_cast(f.dataType)
+        typed_fields.append(F.when(F.col("_wf") & (field(i) != ""), cast).alias(f.name))
+    typed = split.select("*", *typed_fields, field(5).alias("tag"))
+    ok = (F.col("_wf")
           & F.col("posting_type").isNotNull() & F.col("id").isNotNull() & F.col("score").isNotNull()
-          & ((F.col("_f2") == "") | F.col("_acc").isNotNull())
-          & ((F.col("_f3") == "") | F.col("_par").isNotNull()))
-    return typed.select(
-        *lines.columns, "posting_type", "id",
-        F.when(F.col("_f2") != "", F.col("_acc")).alias("accepted_answer"),
-        F.when(F.col("_f3") != "", F.col("_par")).alias("parent_id"),
-        "score", "tag", F.coalesce(ok, F.lit(False)).alias("accepted"))
+          & ((field(2) == "") | F.col("accepted_answer").isNotNull())
+          & ((field(3) == "") | F.col("parent_id").isNotNull()))
+    return typed.select(*lines.columns, *POSTING_COLUMNS, F.coalesce(ok, F.lit(False)).alias("accepted"))
 
 
 def ingest_postings(lines: DataFrame) -> Parsed:
