@@ -131,3 +131,29 @@ def test_sample_with_replacement_is_repeatable(spark):
     a = sorted(tuple(r) for r in sampling.sample_with_replacement(pts, 0.1, 0).collect())
     b = sorted(tuple(r) for r in sampling.sample_with_replacement(pts, 0.1, 0).collect())
     assert a == b and abs(len(a) - 200) <= 4 * 200 ** 0.5 + 1
+
+
+def test_answer_totals_on_empty_and_negative_input(spark):
+    empty = _postings(spark, [(1, 1, None, None, 5, "Java")])
+    row = P.answer_score_totals(empty).collect()[0]
+    assert (row["n"], row["total"], row["max_score"], row["mean"], row["var_pop"]) == (0, 0, 0, None, None)
+    neg = _postings(spark, [(2, 2, None, None, -5, None), (2, 3, None, 9, -2, None), (3, 4, None, 1, 50, None)])
+    row = P.answer_score_totals(neg).collect()[0]
+    assert (row["n"], row["total"], row["max_score"], row["mean"], row["var_pop"]) == (2, -7, -2, -3.5, 2.25)
+
+
+def test_tag_statistics_keep_null_and_spelling(spark):
+    rows = [(1, 1, None, None, 5, "Java"), (1, 2, None, None, 1, "java"), (1, 3, None, None, -1, None),
+            (1, 4, None, None, 3, None), (1, 5, None, None, 2, " Java"), (2, 6, None, 3, 10, None),
+            (2, 7, None, 4, 20, None), (2, 8, None, 99, 1000, None)]
+    posts = _postings(spark, rows)
+    assert {r["tag"]: r["n"] for r in P.tag_counts(posts).collect()} == {"Java": 1, "java": 1, None: 2, " Java": 1}
+    means = {r["tag"]: (r["n_answers"], r["mean_answer_score"]) for r in P.tag_mean_answer_score(posts).collect()}
+    assert means == {None: (2, 15.0)}
+    ranked = {r["answer_id"]: r["rank"] for r in P.rank_answers_per_question(
+        _postings(spark, [(1, 1, None, None, 0, None)] + [(2, 10 + i, None, 1, s, None)
+                                                          for i, s in enumerate([5, 7, 5, 9, 7])])).collect()}
+    assert ranked == {13: 1, 11: 2, 14: 3, 10: 4, 12: 5}
+    best = P.best_answer_per_question(_postings(spark, [(1, 1, None, None, 0, None), (2, 30, None, 1, 4, None),
+                                                        (2, 20, None, 1, 4, None), (2, 40, None, 1, -1, None)]))
+    assert [tuple(r) for r in best.collect()] == [(1, 20, 4)]
