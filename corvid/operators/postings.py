@@ -130,6 +130,23 @@ def answers_with_question(postings: DataFrame) -> DataFrame:
                     F.coalesce("has_question", F.lit(False)).alias("has_question"), "question_tag"))
 
 
+def accepted_answer_check(postings: DataFrame) -> DataFrame:
+    """(qid, accepted_answer, accepted_found, n_answers) for every question that names an accepted
+    answer: whether an answer with that id belongs to the question, and how many answers it has.
+    The lookup joins on the (question, answer) pair, which is unique, so a question with very
+    many answers is no hot key; the answer count comes from the per-question aggregate."""
+    q = (questions(postings).where(F.col("accepted_answer").isNotNull())
+         .select(F.col("id").alias("qid"), "accepted_answer"))
+    pairs = (answers(postings).where(F.col("parent_id").isNotNull())
+             .select(F.col("parent_id").alias("qid"), F.col("id").alias("accepted_answer"))
+             .distinct().withColumn("accepted_found", F.lit(True)))
+    counts = answer_stats_by_question(postings).select("qid", "n_answers")
+    return (q.join(pairs, ["qid", "accepted_answer"], "left").join(counts, "qid", "left")
+            .select("qid", "accepted_answer",
+                    F.coalesce("accepted_found", F.lit(False)).alias("accepted_found"),
+                    F.coalesce("n_answers", F.lit(0)).alias("n_answers")))
+
+
 def tag_counts(postings: DataFrame) -> DataFrame:
     return questions(postings).groupBy("tag").agg(F.count("*").alias("n"))
 

@@ -102,6 +102,11 @@ def answers_right_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.answers_with_question(_postings(spark, data_dir))
 
 
+def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions naming an accepted answer, with whether that answer belongs to them."""
+    return P.accepted_answer_check(_postings(spark, data_dir))
+
+
 # --- statistics -------------------------------------------------------------------------------
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +330,12 @@ ANSWERS_WITH_QUESTION_SQL = "WITH " + _CTE + """
 SELECT a.id AS answer_id, a.parent_id, a.score, q.id IS NOT NULL AS has_question, q.tag AS question_tag
 FROM answers a LEFT JOIN questions q ON q.id = a.parent_id"""
 
+ACCEPTED_ANSWER_CHECK_SQL = "WITH " + _CTE + """
+SELECT q.id AS qid, q.accepted_answer,
+       EXISTS (SELECT 1 FROM answers a WHERE a.parent_id = q.id AND a.id = q.accepted_answer) AS accepted_found,
+       (SELECT count(*) FROM answers a WHERE a.parent_id = q.id) AS n_answers
+FROM questions q WHERE q.accepted_answer IS NOT NULL"""
+
 TAG_COUNTS_SQL = "WITH " + _CTE + "SELECT tag, count(*) AS n FROM questions GROUP BY tag"
 
 SCORE_STATS_BY_TAG_SQL = "WITH " + _CTE + """

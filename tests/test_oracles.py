@@ -19,6 +19,7 @@ JOBS = [
     (qa.orphan_answers, qa.ORPHAN_ANSWERS_SQL),
     (qa.questions_left_answers, qa.QUESTIONS_WITH_ANSWER_STATS_SQL),
     (qa.answers_right_questions, qa.ANSWERS_WITH_QUESTION_SQL), (qa.tag_counts, qa.TAG_COUNTS_SQL),
+    (qa.accepted_answer_check, qa.ACCEPTED_ANSWER_CHECK_SQL),
     (qa.score_stats_by_tag, qa.SCORE_STATS_BY_TAG_SQL),
     (qa.tag_mean_answer_score, qa.TAG_MEAN_ANSWER_SCORE_SQL),
     (qa.answer_score_moments, qa.ANSWER_SCORE_MOMENTS_SQL), (qa.score_sum, qa.ANSWER_SCORE_SUM_SQL),
