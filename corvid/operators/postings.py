@@ -72,25 +72,38 @@ def best_answer_per_question(postings: DataFrame) -> DataFrame:
             .select("qid", (-F.col("b.neg_id")).alias("answer_id"), F.col("b.score").alias("score")))
 
 
-def rank_answers_per_question(postings: DataFrame) -> DataFrame:
+def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | None = None) -> DataFrame:
     """(qid, answer_id, score, rank): rank 1 is the best answer of its question; ties by id.
 
-    The rank is split in two so no window holds a whole question: the position among answers with
-    the same (question, score), from a window over (question, score), plus the number of answers
-    with a higher score, from a small histogram of (question, score) counts. The histogram is taken
-    from the windowed rows, so both branches share one shuffle of the answers."""
+    A rank is a position in the order (question, score descending, answer id), so it is computed
+    the way a distributed sort works, without any window over a whole question:
+
+    1. answers are range-partitioned on that order, so a question with very many answers spans
+       many ranges, and every row is stored with the index of its range under ``folder`` (the
+       stored copy keeps the range assignment fixed if any later stage is recomputed);
+    2. each row's position within its (range, question) comes from a window over that pair, which
+       is never larger than one range;
+    3. the answers of the same question in earlier ranges are added from per-(range, question)
+       counts, a table with one row per range a question touches.
+    """
+    spark = postings.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     q = questions(postings).select(F.col("id").alias("qid"))
     a = (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"),
                                   "score")
          .join(q, "qid", "left_semi"))
-    within = F.row_number().over(Window.partitionBy("qid", "score").orderBy("answer_id"))
-    ranked = a.select("qid", "answer_id", "score", within.alias("pos"))
-    hist = ranked.groupBy("qid", "score").agg(F.max("pos").alias("n_same"))
-    above = hist.select("qid", "score", F.coalesce(F.sum("n_same").over(
-        Window.partitionBy("qid").orderBy(F.desc("score"))
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_above"))
-    return (ranked.join(above, ["qid", "score"])
-            .select("qid", "answer_id", "score", (F.col("n_above") + F.col("pos")).cast("int").alias("rank")))
+    (a.repartitionByRange(n, F.col("qid"), F.col("score").desc(), F.col("answer_id"))
+     .select("qid", "answer_id", "score", F.spark_partition_id().alias("part"))
+     .write.parquet(f"{folder}/answers_by_range"))
+    laid = spark.read.parquet(f"{folder}/answers_by_range")
+    pos = F.row_number().over(Window.partitionBy("part", "qid").orderBy(F.desc("score"), "answer_id"))
+    placed = laid.select("qid", "answer_id", "score", "part", pos.alias("pos"))
+    before = (laid.groupBy("part", "qid").agg(F.count("*").alias("n"))
+              .select("part", "qid", F.coalesce(F.sum("n").over(
+                  Window.partitionBy("qid").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0)).alias("n_before")))
+    return (placed.join(before, ["part", "qid"])
+            .select("qid", "answer_id", "score", (F.col("n_before") + F.col("pos")).cast("int").alias("rank")))
 
 
 def answered_questions(postings: DataFrame) -> DataFrame:

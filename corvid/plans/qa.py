@@ -78,8 +78,11 @@ def best_answer_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.best_answer_per_question(_postings(spark, data_dir))
 
 
-def answers_ranked_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.rank_answers_per_question(_postings(spark, data_dir))
+def answers_ranked_per_question(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every answer of a question with its rank by score (ties by id); the range-partitioned
+    answers the ranking is computed from are stored under ``out_dir``."""
+    out = out_dir or run_folder(spark, "answers_ranked")
+    return P.rank_answers_per_question(_postings(spark, data_dir), out)
 
 
 def answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:

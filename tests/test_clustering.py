@@ -142,7 +142,7 @@ def test_answer_totals_on_empty_and_negative_input(spark):
     assert (row["n"], row["total"], row["max_score"], row["mean"], row["var_pop"]) == (2, -7, -2, -3.5, 2.25)
 
 
-def test_tag_statistics_keep_null_and_spelling(spark):
+def test_tag_statistics_keep_null_and_spelling(spark, scratch):
     rows = [(1, 1, None, None, 5, "Java"), (1, 2, None, None, 1, "java"), (1, 3, None, None, -1, None),
             (1, 4, None, None, 3, None), (1, 5, None, None, 2, " Java"), (2, 6, None, 3, 10, None),
             (2, 7, None, 4, 20, None), (2, 8, None, 99, 1000, None)]
@@ -152,8 +152,26 @@ def test_tag_statistics_keep_null_and_spelling(spark):
     assert means == {None: (2, 15.0)}
     ranked = {r["answer_id"]: r["rank"] for r in P.rank_answers_per_question(
         _postings(spark, [(1, 1, None, None, 0, None)] + [(2, 10 + i, None, 1, s, None)
-                                                          for i, s in enumerate([5, 7, 5, 9, 7])])).collect()}
+                                                          for i, s in enumerate([5, 7, 5, 9, 7])]),
+        f"{scratch}/rank").collect()}
     assert ranked == {13: 1, 11: 2, 14: 3, 10: 4, 12: 5}
     best = P.best_answer_per_question(_postings(spark, [(1, 1, None, None, 0, None), (2, 30, None, 1, 4, None),
                                                         (2, 20, None, 1, 4, None), (2, 40, None, 1, -1, None)]))
     assert [tuple(r) for r in best.collect()] == [(1, 20, 4)]
+
+
+def test_rank_spans_many_ranges_for_one_question(spark, scratch):
+    import random
+    rnd = random.Random(3)
+    rows = [(1, 1, None, None, 0, None), (1, 2, None, None, 0, None)]
+    scores = {}
+    for i in range(3000):
+        qid = 1 if i % 10 else 2          # question 1 holds nine tenths of the answers
+        sc = rnd.randint(-3, 3)
+        rows.append((2, 100 + i, None, qid, sc, None))
+        scores.setdefault(qid, []).append((-sc, 100 + i))
+    want = {aid: r + 1 for q, lst in scores.items() for r, (_, aid) in enumerate(sorted(lst))}
+    got = P.rank_answers_per_question(_postings(spark, rows), f"{scratch}/rank", ranges=16)
+    assert {r["answer_id"]: r["rank"] for r in got.collect()} == want
+    parts = spark.read.parquet(f"{scratch}/rank/answers_by_range").where("qid = 1").select("part").distinct().count()
+    assert parts > 8
