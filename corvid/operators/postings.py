@@ -78,9 +78,10 @@ def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | No
     A rank is a position in the order (question, score descending, answer id), so it is computed
     the way a distributed sort works, without any window over a whole question:
 
-    1. answers are range-partitioned on that order, so a question with very many answers spans
-       many ranges, and every row is stored with the index of its range under ``folder`` (the
-       stored copy keeps the range assignment fixed if any later stage is recomputed);
+    1. the answers that belong to a question are stored under ``folder``, then range-partitioned
+       on that order, so a question with very many answers spans many ranges; every row is stored
+       again with the index of its range (the stored copy keeps the range assignment fixed if any
+       later stage is recomputed);
     2. each row's position within its (range, question) comes from a window over that pair, which
        is never larger than one range;
     3. the answers of the same question in earlier ranges are added from per-(range, question)
@@ -89,9 +90,10 @@ def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | No
     spark = postings.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     q = questions(postings).select(F.col("id").alias("qid"))
-    a = (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"),
-                                  "score")
-         .join(q, "qid", "left_semi"))
+    (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"), "score")
+     .join(q, "qid", "left_semi").write.parquet(f"{folder}/answers"))
+    # stored first: sampling the range bounds then reads this copy instead of parsing the input again
+    a = spark.read.parquet(f"{folder}/answers")
     (a.repartitionByRange(n, F.col("qid"), F.col("score").desc(), F.col("answer_id"))
      .select("qid", "answer_id", "score", F.spark_partition_id().alias("part"))
      .write.parquet(f"{folder}/answers_by_range"))
