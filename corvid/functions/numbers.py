@@ -1,29 +1,16 @@
-"""Strict parsing of numbers written as text.
+"""Patterns for numbers written as text.
 
-A value is accepted only when it looks like a number; ``try_cast`` then turns it into the type and
-gives null on overflow. Anything else gives null, never an error, so malformed input can be set
-aside instead of failing the job under ANSI mode.
+Readers check the shape of a whole line with one anchored pattern built from these fields and only
+then cast the fields (``try_cast`` gives null on overflow), so malformed input is set aside instead
+of failing the job under ANSI mode, and no per-field pattern runs on every value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
-
 # Decimal integer with an optional sign, optionally padded with blanks (space or tab).
-INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INTEGER_FIELD = r"[ \t]*[+-]?[0-9]+[ \t]*"
 # Decimal number with an optional fraction and exponent, optionally padded with blanks.
 DECIMAL_FIELD = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*"
-DECIMAL_TEXT = f"^{DECIMAL_FIELD}$"
-
-
-def parse_integer(text: Column, type_name: str = "bigint") -> Column:
-    """``text`` as an integer of ``type_name``; null unless it is a whole decimal integer that fits."""
-    return F.when(text.rlike(INTEGER_TEXT), F.trim(text, F.lit(" \t")).try_cast(type_name))
-
-
-def parse_decimal(text: Column) -> Column:
-    """``text`` as a double; null unless it is a plain decimal number."""
-    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text, F.lit(" \t")).try_cast("double"))
 
 
 def first_then_decimals(n_decimals: int, sep: str = ",") -> str:

@@ -38,11 +38,6 @@ def rank_languages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/ranking").orderBy("rank")
 
 
-def rank_languages_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking as a lazy DataFrame, nothing stored."""
-    return TM.rank_terms(_articles(spark, data_dir)).select(F.col("term").alias("lang"), "n_articles", "rank")
-
-
 def filter_mentions(spark: SparkSession, data_dir: str, term: str = "Java") -> DataFrame:
     return TM.filter_mentions(_articles(spark, data_dir), term).select("article_id", "title")
 

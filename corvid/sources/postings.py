@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from corvid.functions.numbers import INTEGER_FIELD
 from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
 
@@ -29,7 +30,7 @@ POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 # A whole well-formed line (after trailing empty fields are dropped): integer, integer, optional
 # integer, optional integer, integer, then optionally a comma and anything (the tag and ignored
 # fields). Integers are decimal with an optional sign, optionally padded with blanks.
-_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
+_INT = INTEGER_FIELD
 POSTING_LINE_PATTERN = f"^{_INT},{_INT},(?:{_INT})?,(?:{_INT})?,{_INT}(?:,.*)?$"
 
 
