@@ -86,15 +86,33 @@ class Fit(NamedTuple):
     finished: bool       # reached a stopping rule (False only when stopped on request)
 
 
-def read_trace(spark: SparkSession, state_dir: str) -> list:
-    """Finished updates recorded in ``state_dir``, ordered by (iteration, cluster)."""
+def _finished_trace(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Rows of the finished updates: one finished attempt per update (unfinished attempt folders
+    hold no data files and are skipped by the reader)."""
     try:
         df = spark.read.parquet(f"{state_dir}/trace")
     except AnalysisException:
-        return []
+        return None
     if "iteration" not in df.columns:
+        return None
+    first = df.groupBy("iteration").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["iteration", "attempt"], "left_semi").drop("attempt")
+
+
+def read_trace(spark: SparkSession, state_dir: str) -> list:
+    """Finished updates recorded in ``state_dir`` (at most k rows per update), ordered by
+    (iteration, cluster), up to the first missing update."""
+    df = _finished_trace(spark, state_dir)
+    if df is None:
         return []
-    return df.orderBy("iteration", "cluster").collect()
+    by_update: dict[int, list] = {}
+    for r in df.orderBy("iteration", "cluster").collect():
+        by_update.setdefault(r["iteration"], []).append(r)
+    kept, update_no = [], 1
+    while update_no in by_update:
+        kept.extend(by_update[update_no])
+        update_no += 1
+    return kept
 
 
 def fit(weighted: DataFrame, seeds: Sequence[tuple[int, int]], state_dir: str, eta: float = 20.0,
@@ -119,8 +137,17 @@ def _trace_frame_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def _write_update(spark: SparkSession, state_dir: str, iteration: int, rows: list[tuple]) -> None:
-    path = f"{state_dir}/trace/iteration={iteration}"
-    _trace_frame_of(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+    """Writes one update's rows under ``trace/iteration=<n>/attempt=<a>``. An attempt folder left
+    unfinished by a stopped run is kept as it is; the next free attempt number is used instead."""
+    frame = _trace_frame_of(spark, rows).coalesce(1)
+    for attempt in range(100):
+        try:
+            frame.write.parquet(f"{state_dir}/trace/iteration={iteration}/attempt={attempt}")
+            return
+        except AnalysisException as e:
+            if "PATH_ALREADY_EXISTS" not in str(e):
+                raise
+    raise RuntimeError(f"no free attempt folder for update {iteration} in {state_dir}")
 
 
 def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple[int, int]],
@@ -159,7 +186,7 @@ def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple
 
 def trace_frame(spark: SparkSession, state_dir: str) -> DataFrame:
     """(iteration, cluster, old_x, old_y, new_x, new_y, shift) for every recorded update."""
-    return spark.read.parquet(f"{state_dir}/trace").select(
+    return _finished_trace(spark, state_dir).select(
         F.col("iteration").cast("int"), "cluster", "old_x", "old_y", "new_x", "new_y", "shift")
 
 

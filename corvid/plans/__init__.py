@@ -9,16 +9,30 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_ATTEMPTS = 20
+
+
+def _condition(e: AnalysisException) -> str:
+    return (e.getCondition() if hasattr(e, "getCondition") else e.getErrorClass()) or ""
+
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame],
            partition_by: str | None = None) -> DataFrame:
-    """The table at ``path``, building and writing it first when it is not there (or an earlier
-    write did not finish). Reading it back cuts the lineage, so later stages restart from here."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        writer = build().write.mode("overwrite")
+    """The table at ``path``, building and writing it first when no finished copy exists. Reading
+    it back cuts the lineage, so later stages (and reruns with the same folder) restart from here.
+
+    Nothing is ever overwritten: a folder left unfinished by a stopped run stays where it is and the
+    table goes to the next free attempt (``<path>.attempt<n>``); reads take the first finished one."""
+    for attempt in range(MAX_ATTEMPTS):
+        where = path if attempt == 0 else f"{path}.attempt{attempt}"
+        try:
+            return spark.read.parquet(where)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in _condition(e):
+                continue                    # exists but unfinished: leave it, try the next one
+        writer = build().write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return spark.read.parquet(path)
+        writer.parquet(where)
+        return spark.read.parquet(where)
+    raise RuntimeError(f"no finished copy of {path} after {MAX_ATTEMPTS} attempts")

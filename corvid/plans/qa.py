@@ -255,8 +255,7 @@ def _report(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, s
         raise RuntimeError(f"stopped after update {result.iterations}; rerun with out_dir={out}")
     order = ["median_score", "cluster"]
     report = clustering.cluster_report(weighted, result.centroids, spread, LANGUAGES, compat)
-    report.orderBy(*order).coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report").orderBy(*order)
+    return stored(spark, f"{out}/report", lambda: report.orderBy(*order).coalesce(1)).orderBy(*order)
 
 
 def cluster_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,

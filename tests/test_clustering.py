@@ -175,3 +175,18 @@ def test_rank_spans_many_ranges_for_one_question(spark, scratch):
     assert {r["answer_id"]: r["rank"] for r in got.collect()} == want
     parts = spark.read.parquet(f"{scratch}/rank/answers_by_range").where("qid = 1").select("part").distinct().count()
     assert parts > 8
+
+
+def test_unfinished_update_folder_is_kept_and_skipped(spark, scratch):
+    import os
+    pts = _points(spark, [(50000, 10), (0, 6), (100000, 12), (50000, 40)])
+    weighted = C.weighted_points(pts)
+    seeds = [(0, 6), (50000, 10), (100000, 12)]
+    state = f"{scratch}/state"
+    first = C.fit(weighted, seeds, state, stop_after=1)
+    # an update folder left unfinished by a stopped writer: no data files, only temporary output
+    os.makedirs(f"{state}/trace/iteration=2/attempt=0/_temporary/0")
+    done = C.fit(weighted, seeds, state)
+    assert first.iterations == 1 and done.iterations == 2 and done.centroids == [(0, 6), (50000, 25), (100000, 12)]
+    assert os.path.isdir(f"{state}/trace/iteration=2/attempt=0/_temporary")
+    assert sorted(r["iteration"] for r in C.trace_frame(spark, state).collect()) == [1, 1, 1, 2, 2, 2]

@@ -86,3 +86,15 @@ def test_bucketed_tables_join_without_shuffle(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_stored_keeps_unfinished_folder_and_uses_next_attempt(spark, scratch):
+    from corvid.plans import stored
+    path = f"{scratch}/table"
+    os.makedirs(f"{path}/_temporary/0")   # what a stopped write leaves behind
+    built = []
+    df = stored(spark, path, lambda: built.append(1) or spark.range(3))
+    assert sorted(r["id"] for r in df.collect()) == [0, 1, 2] and built == [1]
+    assert os.path.isdir(f"{path}/_temporary/0") and os.path.isdir(f"{path}.attempt1")
+    again = stored(spark, path, lambda: built.append(2) or spark.range(5))
+    assert again.count() == 3 and built == [1]
