@@ -9,6 +9,7 @@ from pyspark.sql import Column, functions as F
 
 
 def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """(x1 - x2)^2 + (y1 - y2)^2 in 64-bit integers."""
     dx = x1.cast("bigint") - x2.cast("bigint")
     dy = y1.cast("bigint") - y2.cast("bigint")
     return dx * dx + dy * dy

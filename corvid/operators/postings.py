@@ -19,10 +19,12 @@ from corvid.operators.terms import LANGUAGES, term_array
 
 
 def questions(postings: DataFrame) -> DataFrame:
+    """Postings of type 1."""
     return postings.where(F.col("posting_type") == 1)
 
 
 def answers(postings: DataFrame) -> DataFrame:
+    """Postings of type 2."""
     return postings.where(F.col("posting_type") == 2)
 
 
@@ -88,7 +90,8 @@ def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | No
        counts, a table with one row per range a question touches.
     """
     spark = postings.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    n = ranges or (int(configured) if configured.isdigit() else 200)
     q = questions(postings).select(F.col("id").alias("qid"))
     (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"), "score")
      .join(q, "qid", "left_semi").write.parquet(f"{folder}/answers"))
@@ -163,6 +166,7 @@ def accepted_answer_check(postings: DataFrame) -> DataFrame:
 
 
 def tag_counts(postings: DataFrame) -> DataFrame:
+    """(tag, n): questions per tag exactly as written; untagged questions form the null row."""
     return questions(postings).groupBy("tag").agg(F.count("*").alias("n"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 def seed_hash(seed: int, id_col: str = "id") -> F.Column:
+    """Lower-case hex MD5 of ``'<seed>:<id>'``: a repeatable, engine-independent sort key."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 

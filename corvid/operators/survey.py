@@ -35,6 +35,7 @@ MISSING_CODES = [-1.0, -2.0, -3.0]
 
 
 def column_family(name: str) -> str | None:
+    """The family of a column name (first matching prefix wins), or None."""
     for family, prefixes in FAMILIES:
         if any(name.startswith(p) for p in prefixes):
             return family
@@ -83,14 +84,17 @@ def minutes_to_hours(columns: Sequence[str], col: Resolver = F.col) -> Column:
 
 
 def working_label(telfs: Column) -> Column:
+    """'working' for labour force status 1 or 2, otherwise 'not working'."""
     return F.when((telfs >= 1) & (telfs < 3), "working").otherwise("not working")
 
 
 def sex_label(tesex: Column) -> Column:
+    """'male' for code 1, otherwise 'female'."""
     return F.when(tesex == 1, "male").otherwise("female")
 
 
 def age_label(teage: Column) -> Column:
+    """'young' for ages 15-22, 'active' for 23-55, otherwise 'elder' (bounds inclusive)."""
     return (F.when(teage.between(15, 22), "young").when(teage.between(23, 55), "active")
             .otherwise("elder"))
 
@@ -132,6 +136,7 @@ ORDER BY working, sex, age
 
 
 def time_use_grouped_sql(summary: DataFrame) -> DataFrame:
+    """The grouped report produced by a SQL query over the summary."""
     return summary.sparkSession.sql(TIME_USE_GROUPED_SQL, summary=summary)
 
 

@@ -29,6 +29,7 @@ def _check_terms(terms: Sequence[str]) -> list[str]:
 
 
 def term_array(terms: Sequence[str]) -> F.Column:
+    """A literal array of the terms, after checking they are non-empty and distinct."""
     return F.array(*[F.lit(t) for t in _check_terms(terms)])
 
 
@@ -93,6 +94,7 @@ def term_index(pairs: DataFrame, id_col: str = "article_id") -> DataFrame:
 
 
 def rank_terms_from_index(index: DataFrame) -> DataFrame:
+    """(term, n_articles, rank) from an index: the size of each term's id list, ties by term."""
     return rank_mentioned_terms(index.select("term", F.size("ids").cast("bigint").alias("n_articles")))
 
 

@@ -49,11 +49,13 @@ def split_lines(lines: DataFrame, pattern: str = r"\s+", id_col: str = "line_id"
 
 def key_lines_by_first_word(lines: DataFrame, id_col: str = "line_id",
                             text_col: str = "line") -> DataFrame:
+    """(id, first_word, line): each line keyed by the text before its first space."""
     return lines.select(F.col(id_col), first_word(F.col(text_col)).alias("first_word"),
                         F.col(text_col))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of one column (deduplicated map-side before the shuffle)."""
     return df.select(col).distinct()
 
 

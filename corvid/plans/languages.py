@@ -39,19 +39,23 @@ def rank_languages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def filter_mentions(spark: SparkSession, data_dir: str, term: str = "Java") -> DataFrame:
+    """(article_id, title) of the articles whose text has ``term`` as a token."""
     return TM.filter_mentions(_articles(spark, data_dir), term).select("article_id", "title")
 
 
 def term_article_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lang, article_id) for every language and article mentioning it."""
     return TM.term_article_pairs(_articles(spark, data_dir)).select(F.col("term").alias("lang"), "article_id")
 
 
 def language_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lang, article_ids): ascending ids of the articles mentioning each mentioned language."""
     pairs = TM.term_article_pairs(_articles(spark, data_dir))
     return TM.term_index(pairs).select(F.col("term").alias("lang"), F.col("ids").alias("article_ids"))
 
 
 def rank_languages_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentioned languages ranked by the size of their index entry, ties by name."""
     index = TM.term_index(TM.term_article_pairs(_articles(spark, data_dir)))
     return TM.rank_terms_from_index(index).select(F.col("term").alias("lang"), "n_articles", "rank")
 
@@ -63,11 +67,13 @@ def rank_languages_fused(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lang_a, lang_b, n_articles): articles mentioning both of two languages."""
     return TM.term_cooccurrence(_articles(spark, data_dir)).select(
         F.col("term_a").alias("lang_a"), F.col("term_b").alias("lang_b"), "n_articles")
 
 
 def language_occurrences(spark: SparkSession, data_dir: str, term: str = "Scala") -> DataFrame:
+    """(term, n_articles): articles mentioning one term; 0 when none does."""
     return TM.term_occurrences(_articles(spark, data_dir), term)
 
 

@@ -42,6 +42,7 @@ def messages_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def tweet_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n): tokens of the texts of all distinct messages."""
     return T.word_count(_messages(spark, data_dir), "text")
 
 

@@ -52,10 +52,12 @@ def preview_postings(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 def drop_null_postings(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
                        how: str = "any") -> DataFrame:
+    """Typed postings without a null in the chosen columns (default: the tag)."""
     return _postings(spark, data_dir).na.drop(how=how, subset=columns or ["tag"])
 
 
 def fill_null_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed postings with missing accepted-answer and parent ids set to -1."""
     return _postings(spark, data_dir).na.fill({"accepted_answer": -1, "parent_id": -1}) \
         .select(*POSTING_COLUMNS)
 
@@ -63,18 +65,22 @@ def fill_null_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- relations between questions and answers ---------------------------------------------------
 
 def join_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(qid, tag, question_score, answer_id, answer_score) for every answer of a question."""
     return P.join_questions_answers(_postings(spark, data_dir))
 
 
 def group_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(qid, tag, answers): every answered question with its answers ascending by id."""
     return P.group_postings(_postings(spark, data_dir))
 
 
 def high_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, tag, high_score): best answer score of every answered question."""
     return P.high_score(_postings(spark, data_dir))
 
 
 def best_answer_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(qid, answer_id, score): top answer per question, ties to the smallest id."""
     return P.best_answer_per_question(_postings(spark, data_dir))
 
 
@@ -86,22 +92,27 @@ def answers_ranked_per_question(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, tag, score) of questions with at least one answer."""
     return P.answered_questions(_postings(spark, data_dir))
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, tag, score) of questions without an answer."""
     return P.unanswered_questions(_postings(spark, data_dir))
 
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, parent_id, score) of answers whose parent is empty or not a question."""
     return P.orphan_answers(_postings(spark, data_dir))
 
 
 def questions_left_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, tag, n_answers, high_score) for every question, unanswered ones included."""
     return P.questions_with_answer_stats(_postings(spark, data_dir))
 
 
 def answers_right_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(answer_id, parent_id, score, has_question, question_tag) for every answer."""
     return P.answers_with_question(_postings(spark, data_dir))
 
 
@@ -113,40 +124,49 @@ def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- statistics -------------------------------------------------------------------------------
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tag, n): questions per tag as written."""
     return P.tag_counts(_postings(spark, data_dir))
 
 
 def score_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tag, n, sum_score, min_score, max_score, mean_score) of question scores."""
     return P.score_stats_by_tag(_postings(spark, data_dir))
 
 
 def tag_mean_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tag, n_answers, mean_answer_score) over answers that belong to a question."""
     return P.tag_mean_answer_score(_postings(spark, data_dir))
 
 
 def answer_score_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n, mean, var_pop) of all answer scores."""
     return P.answer_score_totals(_postings(spark, data_dir)).select("n", "mean", "var_pop")
 
 
 def score_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(total): sum of all answer scores, 0 when there is none."""
     return P.answer_score_totals(_postings(spark, data_dir)).select("total")
 
 
 def score_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(max_score): largest answer score, 0 when there is none."""
     return P.answer_score_totals(_postings(spark, data_dir)).select("max_score")
 
 
 def score_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(total, n) of all answer scores in one pass."""
     return P.answer_score_totals(_postings(spark, data_dir)).select("total", "n")
 
 
 def top_answers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """(rank, id, parent_id, score) of the k highest-scoring answers, ties by id."""
     return P.top_answers(_postings(spark, data_dir), k)
 
 
 # --- points, seeds and clustering -------------------------------------------------------------
 
 def question_vectors(spark: SparkSession, data_dir: str, spread: int = 50000) -> DataFrame:
+    """(id, x, y): language index times spread and best answer score of answered questions."""
     return P.question_vectors(_postings(spark, data_dir), spread)
 
 
@@ -168,16 +188,19 @@ def _strata(spread: int) -> list[int]:
 
 def sample_points_with_replacement(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                                    seed: int = 0) -> DataFrame:
+    """A Poisson sample of the points, about ``fraction`` of them, repeatable per seed."""
     return sampling.sample_with_replacement(question_vectors(spark, data_dir), fraction, seed)
 
 
 def sample_seeds_stratified(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42,
                             spread: int = 50000) -> DataFrame:
+    """(cluster, id, x, y): k/15 seeds per language chosen by hash order."""
     return sampling.sample_stratified(question_vectors(spark, data_dir, spread), _strata(spread), k, seed)
 
 
 def sample_seeds_uniform(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42,
                          spread: int = 50000) -> DataFrame:
+    """(cluster, id, x, y): k seeds chosen by hash order regardless of language."""
     return sampling.sample_uniform(question_vectors(spark, data_dir, spread), k, seed)
 
 

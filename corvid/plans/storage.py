@@ -15,18 +15,21 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postings_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed postings written as CSV with a header and read back with the fixed schema."""
     out = out_dir or run_folder(spark, "postings_csv")
     return files.csv_roundtrip(_postings(spark, data_dir), POSTING_SCHEMA, f"{out}/csv")
 
 
 def postings_hash_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          n_files: int = 16) -> DataFrame:
+    """Typed postings stored in ``n_files`` files placed by a hash of the id, read back."""
     out = out_dir or run_folder(spark, "postings_hash")
     return files.hash_layout(_postings(spark, data_dir), "id", n_files, f"{out}/postings")
 
 
 def postings_range_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           n_files: int = 16) -> DataFrame:
+    """Typed postings stored in ``n_files`` files of contiguous id ranges, read back."""
     out = out_dir or run_folder(spark, "postings_range")
     return files.range_layout(_postings(spark, data_dir), "id", n_files, f"{out}/postings")
 

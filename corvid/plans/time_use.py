@@ -21,10 +21,12 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_activity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column, position, family) of every header column after the respondent id."""
     return S.classify_header(read_table(spark, data_dir, "survey_lines"))
 
 
 def time_use_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tucaseid, working, sex, age, primary_needs, work, other) per employable respondent."""
     return _summary(spark, data_dir)
 
 
@@ -45,6 +47,7 @@ def time_use_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_use_grouped_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report grouped by the labels and the hour values themselves, ordered by the labels."""
     return S.time_use_grouped_by_values(_summary(spark, data_dir))
 
 
@@ -63,11 +66,13 @@ def catalog_time_use_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def activity_minutes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tucaseid, family, activity, minutes) for every respondent and family column."""
     sv = _survey(spark, data_dir)
     return S.activity_minutes_long(sv.records, sv.columns, sv.col)
 
 
 def recode_survey_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tucaseid, telfs, tesex, teage) with the negative special codes turned into nulls."""
     sv = _survey(spark, data_dir)
     return S.recode_missing(sv.records, id_col=sv.columns[0], col=sv.col)
 

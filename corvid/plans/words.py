@@ -21,6 +21,7 @@ def _article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, pos, token) for every token of every book line."""
     return T.tokenize_lines(_books(spark, data_dir))
 
 
@@ -36,30 +37,37 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """(rank, word, n) of the k most frequent tokens."""
     return T.top_words(T.word_count(_books(spark, data_dir)), k)
 
 
 def grep_lines(spark: SparkSession, data_dir: str, needle: str = "Java") -> DataFrame:
+    """(line_id, line) of the lines containing ``needle`` as literal text."""
     return T.grep_lines(_books(spark, data_dir), needle).select("line_id", "line")
 
 
 def split_lines_by_pattern(spark: SparkSession, data_dir: str, pattern: str = r"\s+") -> DataFrame:
+    """(line_id, parts): each line split at a regular expression."""
     return T.split_lines(_books(spark, data_dir), pattern)
 
 
 def key_lines_by_first_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, first_word, line) for every line."""
     return T.key_lines_by_first_word(_books(spark, data_dir))
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct line texts."""
     return T.distinct_values(_books(spark, data_dir), "line")
 
 
 def shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tokens found both in the book lines and in the article texts."""
     return T.shared_vocabulary(_books(spark, data_dir), "line", _article_texts(spark, data_dir), "text")
 
 
 def book_only_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, pos, token) of book token occurrences whose token no article uses."""
     occurrences = T.tokenize_lines(_books(spark, data_dir))
     return T.tokens_not_in(occurrences, _article_texts(spark, data_dir), "text") \
         .select("line_id", "pos", "token")
@@ -75,11 +83,13 @@ def union_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gzip_text_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book lines written as gzip-compressed text files and read back."""
     out = out_dir or run_folder(spark, "gzip_text")
     return files.text_roundtrip(_books(spark, data_dir), "line", f"{out}/text", "gzip")
 
 
 def word_counts_sequence_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts stored as a SequenceFile (text key, integer value) and read back."""
     out = out_dir or run_folder(spark, "word_counts_seq")
     return files.sequence_file_roundtrip(spark, T.word_count(_books(spark, data_dir)), f"{out}/seq")
 
@@ -87,6 +97,7 @@ def word_counts_sequence_file(spark: SparkSession, data_dir: str, out_dir: str |
 def word_counts_hadoop_format(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               output_format: str = files.SEQUENCE_OUTPUT_FORMAT,
                               input_format: str = files.SEQUENCE_INPUT_FORMAT) -> DataFrame:
+    """Word counts stored through a pluggable Hadoop output format and read back through its input format."""
     out = out_dir or run_folder(spark, "word_counts_fmt")
     return files.hadoop_format_roundtrip(spark, T.word_count(_books(spark, data_dir)), f"{out}/kv",
                                          output_format, input_format)

@@ -18,6 +18,7 @@ TITLE_END_MARKER = "</title><text>"
 
 def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16,
                     id_col: str = "line_id", line_col: str = "line") -> Parsed:
+    """(article_id, title, text) rows and rejected lines of an article dump."""
     line = F.col(line_col)
     m = F.instr(line, TITLE_END_MARKER) - 1          # 0-based marker position, -1 when absent
     n = F.length(line)
@@ -34,6 +35,7 @@ def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16
 
 
 def articles(lines: DataFrame) -> DataFrame:
+    """Just the parsed articles of ``ingest_articles``."""
     return ingest_articles(lines).rows
 
 

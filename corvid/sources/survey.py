@@ -52,6 +52,7 @@ def survey_header(lines: DataFrame) -> list[str]:
 
 
 def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
+    """Typed, deduplicated respondent records and rejected lines of survey CSV lines."""
     columns = columns or survey_header(lines)
     n = len(columns)
     data = lines.where(F.col("line_no") > 1).select("line_id", "line", F.split("line", ",", -1).alias("_f"))

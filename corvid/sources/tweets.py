@@ -60,6 +60,7 @@ def first_copy_per_id(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_tweets(lines: DataFrame) -> Parsed:
+    """One typed row per message id, and the rejected lines."""
     parsed = parse_tweet_lines(lines)
     fields = ["tweet_id", "created_at", "received_at", "user_name", "location", "text", "line_id"]
     rows = first_copy_per_id(rows_where(parsed, "accepted", fields))
