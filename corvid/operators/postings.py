@@ -15,17 +15,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from corvid.functions.rows import rows_where
 from corvid.operators.terms import LANGUAGES, term_array
 
 
+def _of_type(postings: DataFrame, posting_type: int) -> DataFrame:
+    """Postings of one type, selected above whatever produced them. A plain filter would be pushed
+    below the deduplication of the typed postings, giving the question side and the answer side
+    of a job two different copies of the parse and its shuffle; selected this way, both sides read
+    one shuffle, which the planner computes once and reuses."""
+    return rows_where(postings, F.col("posting_type") == posting_type, postings.columns)
+
+
 def questions(postings: DataFrame) -> DataFrame:
     """Postings of type 1."""
-    return postings.where(F.col("posting_type") == 1)
+    return _of_type(postings, 1)
 
 
 def answers(postings: DataFrame) -> DataFrame:
     """Postings of type 2."""
-    return postings.where(F.col("posting_type") == 2)
+    return _of_type(postings, 2)
 
 
 def answer_stats_by_question(postings: DataFrame) -> DataFrame:
