@@ -98,3 +98,13 @@ def test_book_only_tokens_partition_the_occurrences(spark):
     assert only == [(0, 0, "a"), (1, 1, "d"), (2, 0, "")]
     shared = sorted(r[0] for r in T.shared_vocabulary(books, "line", arts, "text").collect())
     assert shared == ["b", "c"]
+
+
+def test_long_term_lists_use_a_broadcast_join_with_the_same_result(spark):
+    arts = _articles(spark, ["Java Scala Java", "C++ x", "", "  Go", "Java,"])
+    terms = ["Java", "Scala", "C++", "Go", "Perl"]
+    literal = sorted(tuple(r) for r in TM.term_article_pairs(arts, terms).collect())
+    joined = TM.term_article_pairs(arts, terms, literal_limit=2)
+    assert sorted(tuple(r) for r in joined.collect()) == literal
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(TM.term_counts(arts, terms, literal_limit=2).collect()) == sorted(TM.term_counts(arts, terms).collect())
