@@ -8,6 +8,7 @@ number and to number them, which keeps the check lazy and exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -59,7 +60,31 @@ def sample_uniform(points: DataFrame, k: int = 45, seed: int = 42) -> DataFrame:
                              f"need at least {k} points")
 
 
-def sample_with_replacement(points: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Each point drawn a Poisson(fraction) number of times; repeatable for a given seed and
-    partitioning."""
-    return points.sample(withReplacement=True, fraction=fraction, seed=seed)
+def _poisson_cdf(mean: float) -> list[float]:
+    """Cumulative Poisson probabilities P(K <= k) for k = 0, 1, ... past the mean until the next
+    term no longer changes the sum in double precision."""
+    p = math.exp(-mean)
+    cdf, k = [p], 0
+    while True:
+        k += 1
+        p *= mean / k
+        if k > mean and cdf[-1] + p == cdf[-1]:
+            return cdf
+        cdf.append(cdf[-1] + p)
+
+
+def sample_with_replacement(points: DataFrame, fraction: float = 0.1, seed: int = 0,
+                            key: str = "id") -> DataFrame:
+    """Each point repeated K times, K ~ Poisson(fraction), so the sample holds about ``fraction``
+    of the points, some more than once. K comes from a uniform number hashed from (seed, key), not
+    from a random stream, so the same seed draws the same rows whatever the partitioning or row
+    order; it is a narrow step with no shuffle."""
+    if fraction < 0:
+        raise ValueError("fraction must not be negative")
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    thresholds = F.array(*[F.lit(c) for c in _poisson_cdf(fraction)])
+    draws = F.size(F.filter(thresholds, lambda c: c <= u))
+    cols = points.columns
+    return (points.select("*", draws.alias("_k")).where(F.col("_k") > 0)
+            .select(F.explode(F.array_repeat(F.struct(*cols), F.col("_k"))).alias("_p"))
+            .select(*[F.col(f"_p.{c}").alias(c) for c in cols]))

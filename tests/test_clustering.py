@@ -129,8 +129,19 @@ def test_seed_sampling_checks(spark):
 def test_sample_with_replacement_is_repeatable(spark):
     pts = _points(spark, [(0, i) for i in range(2000)]).repartition(4)
     a = sorted(tuple(r) for r in sampling.sample_with_replacement(pts, 0.1, 0).collect())
-    b = sorted(tuple(r) for r in sampling.sample_with_replacement(pts, 0.1, 0).collect())
+    b = sorted(tuple(r) for r in sampling.sample_with_replacement(pts.repartition(7), 0.1, 0).collect())
     assert a == b and abs(len(a) - 200) <= 4 * 200 ** 0.5 + 1
+    assert len(set(a)) < len(a)          # with replacement: some points drawn twice
+    other = sorted(tuple(r) for r in sampling.sample_with_replacement(pts, 0.1, 1).collect())
+    assert other != a
+
+
+def test_sample_draw_counts_follow_the_fraction(spark):
+    pts = _points(spark, [(0, i) for i in range(20000)])
+    for fraction in (0.1, 1.5):
+        n = sampling.sample_with_replacement(pts, fraction, 5).count()
+        want = fraction * 20000
+        assert abs(n - want) <= 4 * want ** 0.5 + 1
 
 
 def test_answer_totals_on_empty_and_negative_input(spark):
