@@ -26,6 +26,11 @@ def ingest_articles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/articles")
 
 
+def wiki_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, line) of the dump lines that are not articles (no title marker, too short)."""
+    return parse_articles(read_table(spark, data_dir, "wiki_lines")).rejected
+
+
 def rank_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(lang, n_articles, rank) for all 15 languages, zeros included; ties keep list order.
     Lines without the title marker are kept in ``<out>/rejected``; the ranking is stored in
@@ -89,6 +94,9 @@ _mentions AS (
 
 INGEST_ARTICLES_SQL = ARTICLES_SQL
 
+WIKI_LINES_REJECTED_SQL = "WITH " + ARTICLES_CTE_SQL + """
+SELECT line_id, line FROM _art_lines WHERE NOT (m >= 14 AND n >= m + 30)"""
+
 RANK_LANGUAGES_SQL = "WITH " + _MENTIONS_CTE + """
 SELECT lang, n_articles, CAST(row_number() OVER (ORDER BY n_articles DESC, i) AS INTEGER) AS rank
 FROM (SELECT l.lang, l.i, count(m.article_id) AS n_articles

@@ -41,6 +41,12 @@ def messages_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | N
                        F.col("user.location").alias("location"), "text")
 
 
+def tweet_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, line) of the message lines that are not a JSON object with an integer id and a
+    UTC creation time."""
+    return parse_tweets(read_table(spark, data_dir, "tweet_lines")).rejected
+
+
 def tweet_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, n): tokens of the texts of all distinct messages."""
     return T.word_count(_messages(spark, data_dir), "text")
@@ -62,7 +68,7 @@ _parsed AS (
   FROM tweet_lines
 ),
 _typed AS (
-  SELECT line_id, received_at,
+  SELECT line_id, line, received_at,
     CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.id' AS BIGINT) END AS tweet_id,
     CASE WHEN regexp_full_match(j->>'$.created_at', '{ISO_UTC.strip('^$')}')
          THEN TRY_CAST(replace(replace(j->>'$.created_at', 'T', ' '), 'Z', '') AS TIMESTAMP) END AS created_at,
@@ -78,6 +84,9 @@ messages AS (
 
 MESSAGES_SQL = "WITH " + _MESSAGES_CTE + "SELECT * FROM messages"
 
+TWEET_LINES_REJECTED_SQL = "WITH " + _MESSAGES_CTE + \
+    "SELECT line_id, line FROM _typed WHERE tweet_id IS NULL OR created_at IS NULL"
+
 MESSAGE_WORD_COUNT_SQL = "WITH " + _MESSAGES_CTE + f"""
 SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql('text')}) AS word FROM messages)
 GROUP BY word"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.operators import clustering, postings as P, sampling
 from corvid.operators.terms import LANGUAGES
+from corvid.functions.rows import rows_where
 from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources.postings import (POSTING_COLUMNS, POSTINGS_CTE_SQL as _CTE,
@@ -45,6 +46,12 @@ def ingest_postings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return land_postings(spark, read_table(spark, data_dir, "post_lines"), out)
 
 
+def post_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, line) of the dump lines that do not parse as postings."""
+    parsed = parse_posting_lines(read_table(spark, data_dir, "post_lines"))
+    return rows_where(parsed, ~F.col("accepted"), ["line_id", "line"])
+
+
 def preview_postings(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n raw lines in landing order (smallest line ids)."""
     return read_table(spark, data_dir, "post_lines").orderBy("line_id").limit(n).select("line_id", "line")
@@ -308,6 +315,11 @@ def cluster_report_compat(spark: SparkSession, data_dir: str, out_dir: str | Non
 _LANGS_SQL = "_langs(lang, i) AS (VALUES " + ", ".join(
     f"('{name}', {i})" for i, name in enumerate(LANGUAGES)) + ")"
 
+POST_LINES_REJECTED_SQL = "WITH " + _CTE + """
+SELECT line_id, line FROM _post_typed
+WHERE NOT coalesce(n_fields >= 5 AND posting_type IS NOT NULL AND id IS NOT NULL AND score IS NOT NULL
+                   AND (f3 = '' OR accepted_answer IS NOT NULL) AND (f4 = '' OR parent_id IS NOT NULL), false)"""
+
 PREVIEW_POSTINGS_SQL = "SELECT line_id, line FROM post_lines ORDER BY line_id LIMIT 20"
 
 DROP_NULL_POSTINGS_SQL = "WITH " + _CTE + "SELECT * FROM postings WHERE tag IS NOT NULL"

@@ -25,6 +25,12 @@ def classify_activity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.classify_header(read_table(spark, data_dir, "survey_lines"))
 
 
+def survey_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, line) of the survey data lines that do not parse (wrong field count, a value that
+    is not a number, an empty respondent id)."""
+    return _survey(spark, data_dir).rejected
+
+
 def time_use_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tucaseid, working, sex, age, primary_needs, work, other) per employable respondent."""
     return _summary(spark, data_dir)
@@ -104,14 +110,19 @@ _pos AS (
   FROM _cols
 ),
 _fields AS (
-  SELECT line_id, string_split(line, ',') AS f FROM survey_lines WHERE line_no > 1
+  SELECT line_id, line, string_split(line, ',') AS f FROM survey_lines WHERE line_no > 1
+),
+_checked AS (
+  SELECT line_id, line, f,
+         coalesce(len(f) = len(h) AND regexp_replace(f[1], '^"(.*)"$', '\\1') <> ''
+                  AND len(list_filter(f[2:], lambda x: NOT regexp_full_match(x, '{_DECIMAL}'))) = 0,
+                  false) AS ok
+  FROM _fields, _hdr
 ),
 respondents AS (
   SELECT DISTINCT regexp_replace(f[1], '^"(.*)"$', '\\1') AS tucaseid,
          list_transform(f, lambda x: TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE)) AS v
-  FROM _fields, _hdr
-  WHERE len(f) = len(h) AND regexp_replace(f[1], '^"(.*)"$', '\\1') <> ''
-    AND len(list_filter(f[2:], lambda x: NOT regexp_full_match(x, '{_DECIMAL}'))) = 0
+  FROM _checked WHERE ok
 ),
 summary AS (
   SELECT tucaseid,
@@ -126,6 +137,8 @@ summary AS (
 )
 """
 
+SURVEY_LINES_REJECTED_SQL = "WITH " + _SURVEY_CTE + "SELECT line_id, line FROM _checked WHERE NOT ok"
+
 ACTIVITY_FAMILIES_SQL = "WITH " + _SURVEY_CTE + \
     "SELECT name AS column, CAST(i - 1 AS INTEGER) AS position, family FROM _cols"
 

@@ -11,6 +11,10 @@ from tests.oracle import compare, duck
 
 JOBS = [
     (qa.ingest_postings, TYPED_POSTINGS_SQL), (qa.preview_postings, qa.PREVIEW_POSTINGS_SQL),
+    (qa.post_lines_rejected, qa.POST_LINES_REJECTED_SQL),
+    (languages.wiki_lines_rejected, languages.WIKI_LINES_REJECTED_SQL),
+    (time_use.survey_lines_rejected, time_use.SURVEY_LINES_REJECTED_SQL),
+    (messages.tweet_lines_rejected, messages.TWEET_LINES_REJECTED_SQL),
     (qa.drop_null_postings, qa.DROP_NULL_POSTINGS_SQL), (qa.fill_null_postings, qa.FILL_NULL_POSTINGS_SQL),
     (qa.join_questions_answers, qa.QUESTION_ANSWER_PAIRS_SQL), (qa.high_score, qa.HIGH_SCORE_SQL),
     (qa.best_answer_per_question, qa.BEST_ANSWER_SQL),
