@@ -13,6 +13,7 @@ def _lines(spark, values):
 
 
 def test_postings_fields_and_rejects(spark):
+    # made-up dump lines for the test, several deliberately malformed
     lines = _lines(spark, [
         "2,2,,1,5,",            # trailing empty tag -> null
         "2,3,,1,5",             # five fields -> null tag
@@ -42,6 +43,7 @@ def test_postings_fields_and_rejects(spark):
 
 
 def test_articles_envelope_lengths(spark):
+    # made-up article lines for the test, some without a usable title marker
     lines = _lines(spark, ["<page><title>Abc</title><text>a < b & Java</text></page>",
                            "no marker here", "", "<page> <title></title><text>",
                            "<page> <title>T</title><text>x </title><text> y</text>  </page>"])
@@ -62,6 +64,7 @@ HEADER = "tucaseid,telfs,tesex,teage,t010101,t050101,t180501"
 
 
 def test_survey_typing_rejects_and_repeats(spark):
+    # made-up survey lines for the test, two deliberately malformed
     lines = _survey(spark, [
         ("a.csv", 1, HEADER), ("b.csv", 1, HEADER),
         ("a.csv", 2, '"0001",1,1,30,60,120.0,0'),
