@@ -83,7 +83,8 @@ def best_answer_per_question(postings: DataFrame) -> DataFrame:
             .select("qid", (-F.col("b.neg_id")).alias("answer_id"), F.col("b.score").alias("score")))
 
 
-def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | None = None) -> DataFrame:
+def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | None = None,
+                              rows_per_range: int = 4_000_000) -> DataFrame:
     """(qid, answer_id, score, rank): rank 1 is the best answer of its question; ties by id.
 
     A rank is a position in the order (question, score descending, answer id), so it is computed
@@ -92,21 +93,26 @@ def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | No
     1. the answers that belong to a question are stored under ``folder``, then range-partitioned
        on that order, so a question with very many answers spans many ranges; every row is stored
        again with the index of its range (the stored copy keeps the range assignment fixed if any
-       later stage is recomputed);
+       later stage is recomputed); the number of ranges grows with the answers so that no range
+       holds more than ``rows_per_range`` of them;
     2. each row's position within its (range, question) comes from a window over that pair, which
        is never larger than one range;
     3. the answers of the same question in earlier ranges are added from per-(range, question)
        counts, a table with one row per range a question touches.
     """
     spark = postings.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    n = ranges or (int(configured) if configured.isdigit() else 200)
     q = questions(postings).select(F.col("id").alias("qid"))
     (answers(postings).select(F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"), "score")
      .join(q, "qid", "left_semi").write.parquet(f"{folder}/answers"))
     # stored first: sampling the range bounds then reads this copy instead of parsing the input again
     a = spark.read.parquet(f"{folder}/answers")
-    (a.repartitionByRange(n, F.col("qid"), F.col("score").desc(), F.col("answer_id"))
+    if ranges is None:
+        # enough ranges that none holds more than rows_per_range answers (the count of a stored
+        # Parquet table comes from its file footers)
+        configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        ranges = max(int(configured) if configured.isdigit() else 200,
+                     -(-a.count() // rows_per_range))
+    (a.repartitionByRange(ranges, F.col("qid"), F.col("score").desc(), F.col("answer_id"))
      .select("qid", "answer_id", "score", F.spark_partition_id().alias("part"))
      .write.parquet(f"{folder}/answers_by_range"))
     laid = spark.read.parquet(f"{folder}/answers_by_range")

@@ -201,3 +201,12 @@ def test_unfinished_update_folder_is_kept_and_skipped(spark, scratch):
     assert first.iterations == 1 and done.iterations == 2 and done.centroids == [(0, 6), (50000, 25), (100000, 12)]
     assert os.path.isdir(f"{state}/trace/iteration=2/attempt=0/_temporary")
     assert sorted(r["iteration"] for r in C.trace_frame(spark, state).collect()) == [1, 1, 1, 2, 2, 2]
+
+
+def test_rank_range_count_follows_the_answer_count(spark, scratch):
+    rows = [(1, 1, None, None, 0, None)] + [(2, 100 + i, None, 1, i % 5, None) for i in range(3000)]
+    got = P.rank_answers_per_question(_postings(spark, rows), f"{scratch}/rank", rows_per_range=100)
+    ranks = sorted(r["rank"] for r in got.collect())
+    assert ranks == list(range(1, 3001))
+    parts = spark.read.parquet(f"{scratch}/rank/answers_by_range").select("part").distinct().count()
+    assert parts >= 25
