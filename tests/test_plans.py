@@ -82,3 +82,13 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "file_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
     count = qa.tag_counts(spark, small)
     assert count.select(F.sum("n")).collect()[0][0] == qa.questions_left_answers(spark, small).count()
+
+
+def test_cluster_job_resumes_after_a_stop(spark, small, scratch):
+    whole = [tuple(r) for r in qa.cluster_questions(spark, small, out_dir=f"{scratch}/whole").collect()]
+    with pytest.raises(RuntimeError, match="stopped after update 2"):
+        qa.cluster_questions(spark, small, out_dir=f"{scratch}/part", stop_after=2)
+    resumed = [tuple(r) for r in qa.cluster_questions(spark, small, out_dir=f"{scratch}/part").collect()]
+    assert resumed == whole
+    updates = spark.read.parquet(f"{scratch}/part/state/trace").select("iteration").distinct().count()
+    assert updates == spark.read.parquet(f"{scratch}/whole/state/trace").select("iteration").distinct().count()
