@@ -108,3 +108,28 @@ def test_long_term_lists_use_a_broadcast_join_with_the_same_result(spark):
     assert sorted(tuple(r) for r in joined.collect()) == literal
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(TM.term_counts(arts, terms, literal_limit=2).collect()) == sorted(TM.term_counts(arts, terms).collect())
+
+
+def _jvm_split(s, pattern):
+    """Plain-Python model of JVM String.split with no limit (for the patterns used here)."""
+    import re
+    if s == "":
+        return [""]
+    parts = re.split(pattern, s)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_splitting_matches_a_plain_model_on_random_strings(spark):
+    import random
+    rnd = random.Random(11)
+    alphabet = ["a", "b", " ", " ", "\t", "\n", "é", ","]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    texts += ["", " ", "  ", "\t", " a", "a ", "a  b"]
+    df = spark.createDataFrame(list(enumerate(texts)), "line_id BIGINT, line STRING")
+    got = df.select("line_id", tokens("line").alias("t"), split_pattern("line", r"\s+").alias("w")).collect()
+    for r in got:
+        s = texts[r["line_id"]]
+        assert r["t"] == _jvm_split(s, " "), repr(s)
+        assert r["w"] == _jvm_split(s, r"[ \t\n\x0b\f\r]+"), repr(s)
