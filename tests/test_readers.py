@@ -122,3 +122,44 @@ def test_wide_csv_files_read_like_landing_lines(spark, scratch):
     assert sv.columns == HEADER.split(",")
     assert sorted(r["tucaseid"] for r in sv.rows.collect()) == ["0001", "0004"]
     assert [r["line"] for r in sv.rejected.collect()] == ["0002,1,2,40,NA,0,0"]
+
+
+def _posting_model(line):
+    """Plain-Python reading of the posting-line rules: split at commas, drop trailing empty
+    fields, five or more fields, integers in 1, 2 and 5, empty-or-integer in 3 and 4."""
+    import re
+    fields = line.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 5:
+        return None
+    def integer(text, bits):
+        if not re.fullmatch(r"[ \t]*[+-]?[0-9]+[ \t]*", text):
+            return None
+        v = int(text.strip(" \t"))
+        return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+    ptype, pid, score = integer(fields[0], 32), integer(fields[1], 64), integer(fields[4], 64)
+    acc = None if fields[2] == "" else integer(fields[2], 64)
+    par = None if fields[3] == "" else integer(fields[3], 64)
+    if ptype is None or pid is None or score is None:
+        return None
+    if (fields[2] != "" and acc is None) or (fields[3] != "" and par is None):
+        return None
+    return (ptype, pid, acc, par, score, fields[5] if len(fields) > 5 else None)
+
+
+def test_posting_parse_matches_a_plain_model_on_random_lines(spark):
+    import random
+    from corvid.sources.postings import parse_posting_lines
+    rnd = random.Random(5)
+    # made-up field values for the test, many of them deliberately malformed
+    values = ["1", "2", "7", "-3", "+4", " 12", "5 ", "\t6", "0", "", "", "x", "1.5", "1e3",
+              "99999999999999999999", "2147483648", "-9223372036854775808", "Java", " Python", "a b"]
+    lines = [",".join(rnd.choice(values) for _ in range(rnd.randint(0, 8))) + rnd.choice(["", ",", ",,"])
+             for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, line STRING")
+    cols = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
+    for r in parse_posting_lines(df).collect():
+        want = _posting_model(lines[r["line_id"]])
+        got = tuple(r[c] for c in cols) if r["accepted"] else None
+        assert got == want, repr(lines[r["line_id"]])
