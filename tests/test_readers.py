@@ -163,3 +163,47 @@ def test_posting_parse_matches_a_plain_model_on_random_lines(spark):
         want = _posting_model(lines[r["line_id"]])
         got = tuple(r[c] for c in cols) if r["accepted"] else None
         assert got == want, repr(lines[r["line_id"]])
+
+
+def test_survey_and_article_parsers_match_plain_models(spark):
+    import random
+    import re
+    rnd = random.Random(9)
+    header = "tucaseid,telfs,tesex,t010101"
+    # made-up survey values for the test, some deliberately malformed
+    ids = ["0001", '"0002"', '"0003', "", "00 4"]
+    nums = ["1", "2.5", "-3", "15.0", ".5", "1e2", " 7", "NA", "", "--", "1O", "+4", "3."]
+    rows = [("f.csv", 1, header)]
+    for i in range(300):
+        n = rnd.choice([3, 4, 4, 4, 5])
+        rows.append(("f.csv", i + 2, ",".join([rnd.choice(ids)] + [rnd.choice(nums) for _ in range(n - 1)])))
+    lines = spark.createDataFrame([(i, f, n, l) for i, (f, n, l) in enumerate(rows)],
+                                  "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+    sv = ingest_survey(lines)
+
+    def model(line):
+        f = line.split(",")
+        rid = re.sub(r'^"(.*)"$', r"\1", f[0])
+        num = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*"
+        if len(f) != 4 or rid == "" or not all(re.fullmatch(num, x) for x in f[1:]):
+            return None
+        return (rid,) + tuple(float(x.strip(" \t")) for x in f[1:])
+
+    want = {m for m in (model(l) for _, _, l in rows[1:]) if m is not None}
+    assert {tuple(r) for r in sv.rows.collect()} == want
+    rejected = {r["line_id"] for r in sv.rejected.collect()}
+    assert rejected == {i for i, (_, n, l) in enumerate(rows) if n > 1 and model(l) is None}
+
+    # made-up article lines for the test
+    parts = ["<page> <title>", "T", "</title><text>", "body", "</text>  </page>", "x", ""]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 6))) for _ in range(300)]
+    arts = ingest_articles(spark.createDataFrame(list(enumerate(texts)), "line_id BIGINT, line STRING"))
+
+    def art_model(line):
+        m = line.find("</title><text>")
+        if m < 14 or len(line) < m + 30:
+            return None
+        return line[14:m], line[m + 14:len(line) - 16]
+
+    got = {r["article_id"]: (r["title"], r["text"]) for r in arts.rows.collect()}
+    assert got == {i: art_model(t) for i, t in enumerate(texts) if art_model(t) is not None}
