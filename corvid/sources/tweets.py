@@ -40,8 +40,10 @@ def utc_text_to_timestamp(text) -> F.Column:
 
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and an ``accepted`` flag."""
-    msg = F.from_json(F.col("line"), TWEET_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = lines.select("line_id", "received_at", "line", msg.alias("m"))
+    # strict JSON: no single-quoted strings; the line must be one object, nothing after it
+    msg = F.from_json(F.col("line"), TWEET_JSON_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    one_object = F.trim(F.col("line")).rlike(r"^\{.*\}$")
+    parsed = lines.select("line_id", "received_at", "line", F.when(one_object, msg).alias("m"))
     created = utc_text_to_timestamp(F.col("m.created_at"))
     return parsed.select(
         "line_id", "line",

@@ -98,14 +98,17 @@ def test_tweets_first_copy_and_rejects(spark):
         (4, t(2026, 1, 3), '{"id": 3, "created_at": "2026-02-30T10:00:00Z", "text": "bad day"}'),
         (5, t(2026, 1, 3), '{"id": "4", "created_at": "2026-01-01T10:00:00Z", "text": "string id"}'),
         (6, t(2026, 1, 3), '{"id": 5, "created_at": "2026-01-01T10:00'),
+        (7, t(2026, 1, 3), "{'id': 6, 'created_at': '2026-01-01T10:00:00Z', 'text': 'single quotes'}"),
+        (8, t(2026, 1, 3), '{"id": 7, "created_at": "2026-01-01T10:00:00Z", "text": "x"} trailing'),
+        (9, t(2026, 1, 3), '  {"id": 8, "created_at": "2026-01-01T10:00:00Z", "text": "padded"}  '),
     ]
     lines = spark.createDataFrame(rows, "line_id BIGINT, received_at TIMESTAMP_NTZ, line STRING")
     parsed = ingest_tweets(lines)
     got = {r["tweet_id"]: tuple(r) for r in parsed.rows.collect()}
     assert got[1] == (1, t(2026, 1, 1, 10), t(2026, 1, 1, 12), "Ana", " oslo", "first")
     assert got[2] == (2, t(2026, 1, 1, 10), t(2026, 1, 3), None, None, "no user")
-    assert set(got) == {1, 2}
-    assert sorted(r["line_id"] for r in parsed.rejected.collect()) == [4, 5, 6]
+    assert set(got) == {1, 2, 8}
+    assert sorted(r["line_id"] for r in parsed.rejected.collect()) == [4, 5, 6, 7, 8]
 
 
 def test_wide_csv_files_read_like_landing_lines(spark, scratch):
