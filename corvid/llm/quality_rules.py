@@ -37,8 +37,8 @@ LEAST_COVERED = 3
 
 
 def characters(text: Column, which: str) -> Column:
-    """How many of the characters ``which`` the text has."""
-    return F.length(text) - F.length(F.translate(text, which, ""))
+    """How many characters of the regular-expression class ``which`` the text has."""
+    return F.regexp_count(text, F.lit(f"[{which}]"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -49,16 +49,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     generators between the steps keep the optimizer from merging them and computing an array anew
     for each of its elements."""
     text = F.coalesce("text", F.lit(""))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
-    solid = F.length(F.translate(text, " \t\n\x0b\x0c\r", ""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     return (docs.select(
-                "doc_id", solid.alias("word_chars"), characters(text, "#*$%&|<>").alias("n_symbols"),
-                characters(text, ".,;:!?").alias("n_marks"), characters(text, upper).alias("n_capitals"),
-                characters(text, "0123456789").alias("n_digits"),
+                "doc_id", characters(text, "#*$%&|<>").alias("n_symbols"),
+                characters(text, ".,;:!?").alias("n_marks"), characters(text, r"\p{Lu}").alias("n_capitals"),
+                characters(text, "0-9").alias("n_digits"),
                 F.explode(F.array(F.struct(lines.alias("lines"),
                                            F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)).alias("words")))).alias("t"))
             .select("*", F.size("t.lines").alias("n_lines"), F.size("t.words").alias("n_words"),
+                    F.length(F.array_join("t.words", "")).alias("word_chars"),
                     F.size(F.array_distinct("t.lines")).alias("distinct_lines"), F.explode(F.array("t.words")).alias("w"))
             .drop("t")
             .withColumn("windows", F.expr(
