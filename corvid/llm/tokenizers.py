@@ -60,5 +60,10 @@ def read_vocabulary(path: str | None = None) -> BytePairs:
 
 
 # The vocabularies' own library takes white space by its Unicode property.
-split_words = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
-                            .replace(r"\S", r"\P{White_Space}")).findall
+_words = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+split_words = _words.findall
+
+
+def next_word(text: str, start: int) -> str:
+    """The pre-token that starts at ``start``; it depends on nothing before."""
+    return _words.match(text, start)[0]
