@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.common import keep
+from corvid.llm.common import keep_bucketed
 from corvid.llm.tokenizers import BytePairs, read_vocabulary, split_words
 from corvid.session import read_table
 
-CHUNK_BYTES = 32 << 20      # of text; a longer document is a chunk of its own
+CHUNK_BYTES = 16 << 20      # of text; a longer document is a chunk of its own
 WORD_GROUPS = 1024          # that all words are dealt into; a task holds the distinct words of one group
 _codec = pa.Codec("zstd", compression_level=6)
 
@@ -130,9 +130,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs) ->
     """``docs`` (doc_id, text) as doc_id and ``tokens``, the text's ids as little-endian 32-bit integers. Null
     and empty texts have none."""
     key = docs.schema["doc_id"].dataType.simpleString()
-    chunks = keep(spark, docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
+    chunks = keep_bucketed(spark, docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
         _chunks, f"chunk string, ids array<{key}>, lengths array<long>, places binary, standing binary, words array<binary>"),
-        "word-chunks")
+        "word-chunks", "chunk")
     encoded = (chunks.select("chunk", F.posexplode("words").alias("word_group", "words")).where("words IS NOT NULL")
                .repartition("word_group").sortWithinPartitions("word_group")
                .mapInArrow(_encoder(vocabulary), "chunk string, word_group int, tokens binary"))

@@ -24,6 +24,19 @@ def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def keep_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``keep``, with the files split into as many buckets by ``key`` as shuffles have partitions, so that
+    a join or grouping by it reads the table where it lies. The catalog holds the table's name only until
+    it is read."""
+    folder = run_folder(spark, name)
+    table = folder.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", folder).saveAsTable(table)
+    kept = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return kept
+
+
 def row_hash_split(key: str, parts: int) -> Column:
     """The fold, 0 to ``parts`` - 1, of a row: the CRC-32 of the key written as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
