@@ -26,9 +26,10 @@ from corvid.llm.common import FREQUENT, attach_per_key, keep
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-COUNTERS = 1 << 18      # that n-grams are counted in, by hash; only the order depends on them
+COUNTERS = 1 << 16      # that n-grams are counted in, by hash; only the order depends on them
 RANGES = 32             # of the hash, for the filter on the rest of the sets
 MARKS = 1 << 23         # bits that mark the texts whose sets are needed
+LIST_MARKS = 1 << 20    # that n-grams in several texts are marked by; a table of this many rows at most is broadcast
 TASK_NGRAMS = 1 << 21   # that one hub is compared with in one task
 
 
@@ -122,8 +123,11 @@ def describe_sets(docs: DataFrame, how: Similarity, counts: np.ndarray) -> DataF
 
 
 def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Inner join on the n-gram. Those with more than one in FREQUENT of all rows are joined by broadcast, so
-    that no list has to meet in one task."""
+    """Inner join on the n-gram. Most n-grams are in one text only; their marks spare most of these the join.
+    N-grams with more than one in FREQUENT of all rows are joined by broadcast, so that no list has to
+    meet in one task."""
+    mark = F.pmod("ngram", F.lit(LIST_MARKS)).alias("mark")
+    rows = rows.select("*", mark).join(F.broadcast(hubs.select(mark).distinct()), "mark", "left_semi").drop("mark")
     total = hubs.agg(F.sum("texts")).first()[0] or 0
     frequent = F.col("texts") * FREQUENT > total
     return (rows.join(F.broadcast(hubs.where(frequent)), "ngram")
@@ -135,7 +139,7 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("spread").alias(f"spread_{name}"))
     apart = "aggregate(zip_with(spread_a, spread_b, (x, y) -> abs(x - y)), 0, (x, y) -> x + y)"
     pairs = keep(spark, pairs.join(side("a"), "a").join(side("b"), "b")
-                 .where(f"{100 + how.percent} * {apart} <= {2 * (100 - how.percent)} * (n_a + n_b) / 2")
+                 .where(f"{100 + how.percent} * {apart} <= {100 - how.percent} * (n_a + n_b)")
                  .select("a", "b", "n_a"), "candidate-pairs")
     mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS)).cast("int")
     needed = np.zeros(MARKS, bool)
