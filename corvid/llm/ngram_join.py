@@ -26,7 +26,8 @@ from corvid.llm.common import FREQUENT, attach_per_key, keep
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-COUNTERS = 1 << 16      # that n-grams are counted in, by hash; only the order depends on them
+COUNTERS = 1 << 20      # that n-grams are counted in, by hash; only the order depends on them
+SLICE = 1 << 12         # counters that travel together
 RANGES = 32             # of the hash, for the filter on the rest of the sets
 MARKS = 1 << 23         # bits that mark the texts whose sets are needed
 LIST_MARKS = 1 << 20    # that n-grams in several texts are marked by; a table of this many rows at most is broadcast
@@ -80,18 +81,32 @@ class Similarity:
 
 
 def count_ngrams(docs: DataFrame, how: Similarity) -> np.ndarray:
-    """In how many texts the n-grams of each counter occur, over all texts."""
+    """In how many texts the n-grams of each counter occur, over all texts. Each task counts for itself; the
+    counters are then added up in slices."""
+    def slices(n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        used = np.flatnonzero(n.reshape(-1, SLICE).any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([n[i * SLICE:(i + 1) * SLICE].tobytes() for i in used], pa.binary())],
+                                         ["slice", "counts"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, data, starts in pieces(batch["text"]):
                 n += np.bincount((how.sets(data, starts)[0] % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        seen = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(n[seen], pa.int64())], ["counter", "n"])
+        yield from slices(n)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for i, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
+                n[i * SLICE:(i + 1) * SLICE] += np.frombuffer(counts, np.int64)
+        yield from slices(n)
 
-    rows = docs.select("text").mapInArrow(counted, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    kind = "slice int, counts binary"
+    rows = docs.select("text").mapInArrow(counted, kind).repartition("slice").mapInArrow(added, kind).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
-    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    for i, n in zip(rows["slice"].to_pylist(), rows["counts"].to_pylist()):
+        counts[i * SLICE:(i + 1) * SLICE] = np.frombuffer(n, np.int64)
     return counts
 
 
