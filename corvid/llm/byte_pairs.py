@@ -16,6 +16,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,14 +80,13 @@ def _chunk(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [t or "" for t in batch["text"].to_pylist()]
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
         start = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > CHUNK_BYTES:
-                yield _chunk(batch["id"][start:i], texts[start:i])
+        for i, more in enumerate([*sizes, CHUNK_BYTES]):
+            if i > start and size + more > CHUNK_BYTES:
+                yield _chunk(batch["id"][start:i], [t or "" for t in batch["text"][start:i].to_pylist()])
                 start, size = i, 0
-            size += len(text)
-        yield _chunk(batch["id"][start:], texts[start:])
+            size += more
 
 
 def _encoder(vocabulary: BytePairs):
@@ -108,27 +108,34 @@ def _encoder(vocabulary: BytePairs):
     return encoded
 
 
-def _joined(chunk: pa.Table, words: pa.Table) -> pa.Table:
-    """The documents of a chunk with their ids, from the encoded groups of its words."""
-    order = np.argsort(words["word_group"].to_numpy())
-    groups = words["tokens"].to_pylist()
-    tokens = [t for i in order for t in unpacked(groups[i])]
-    at = 0
-    ids, out = [], []
-    for row in chunk.to_pylist():
-        standing = _numbers(row["standing"])
-        tokens_by_rank = [tokens[i] for i in standing.tolist()]
-        places = _numbers(row["places"])
-        for n in row["lengths"]:
-            out.append(b"".join(map(tokens_by_rank.__getitem__, places[at:at + n].tolist())))
-            at += n
-        ids += row["ids"]
-    return pa.table({"id": pa.array(ids, chunk.schema.field("ids").type.value_type), "tokens": pa.array(out, pa.binary())})
-
-
-def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
+def bytes_of(ids: bytes, table: list[bytes]) -> bytes:
+    """The bytes that ids stand for, each looked up in the vocabulary's table."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def _joiner(vocabulary: BytePairs, decode: bool):
+    def joined(chunk: pa.Table, words: pa.Table) -> pa.Table:
+        """The documents of a chunk with their ids, from the encoded groups of its words."""
+        order = np.argsort(words["word_group"].to_numpy())
+        tokens = [t for i in order for t in unpacked(words["tokens"][int(i)].as_py())]
+        ids, out = [], []
+        for row in chunk.to_pylist():
+            by_rank = [tokens[i] for i in _numbers(row["standing"]).tolist()]
+            places, at = _numbers(row["places"]), 0
+            for n in row["lengths"]:
+                out.append(b"".join(map(by_rank.__getitem__, places[at:at + n].tolist())))
+                at += n
+            ids += row["ids"]
+        columns = {"id": pa.array(ids, chunk.schema.field("ids").type.value_type), "tokens": pa.array(out, pa.binary())}
+        if decode:
+            columns["decoded"] = pa.array((bytes_of(x, vocabulary.tokens) for x in out), pa.binary())
+        return pa.table(columns)
+    return joined
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs, decode: bool = False) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and ``tokens``, the text's ids as little-endian 32-bit integers. Null
-    and empty texts have none."""
+    and empty texts have none. With ``decode``, also ``decoded``, the bytes that the ids stand for."""
     key = docs.schema["doc_id"].dataType.simpleString()
     chunks = keep_bucketed(spark, docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
         _chunks, f"chunk string, ids array<{key}>, lengths array<long>, places binary, standing binary, words array<binary>"),
@@ -137,23 +144,20 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs) ->
                .repartition("word_group").sortWithinPartitions("word_group")
                .mapInArrow(_encoder(vocabulary), "chunk string, word_group int, tokens binary"))
     return (chunks.drop("words").groupBy("chunk").cogroup(encoded.groupBy("chunk"))
-            .applyInArrow(_joined, f"id {key}, tokens binary").withColumnRenamed("id", "doc_id"))
+            .applyInArrow(_joiner(vocabulary, decode), f"id {key}, tokens binary" + ", decoded binary" * decode).withColumnRenamed("id", "doc_id"))
 
 
 def decode_tokens(tokens: str, vocabulary: BytePairs) -> Column:
-    """The bytes that a column of ids stands for: every id looked up in the vocabulary's table."""
+    """The bytes that a column of stored ids stands for; null for null."""
     @F.pandas_udf("binary")
     def decoded(column: pd.Series) -> pd.Series:
-        table = vocabulary.tokens
-        return column.map(lambda ids: b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())))
+        return column.map(lambda ids: bytes_of(ids, vocabulary.tokens), na_action="ignore")
 
     return decoded(F.col(tokens))
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes decoded from them."""
-    vocabulary = read_vocabulary()
-    encoded = encode_texts(spark, read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = encode_texts(spark, read_table(spark, data_dir, "documents"), read_vocabulary(), decode=True)
     return encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("tokens", 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens("tokens", vocabulary), 256).alias("decoded_sha256"))
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
