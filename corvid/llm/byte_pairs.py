@@ -10,6 +10,8 @@ chunks."""
 from __future__ import annotations
 
 import uuid
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -51,24 +53,24 @@ def _numbers(data: bytes) -> np.ndarray:
     return np.frombuffer(unpacked(data)[0], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _chunk(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+def _chunk(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """One row: the documents, their numbers of words, the words' places in order of frequency, where each
     of these stands in the groups, and the groups."""
-    found: dict[str, int] = {}
-    places, lengths = [], []
+    found: dict[str, int] = defaultdict(lambda: len(found))
+    places, lengths = array("I"), []
     for text in texts:
-        words = split_words(text)
+        words = split_words(text.as_py() or "")
         lengths.append(len(words))
-        places.append(np.fromiter((found.setdefault(w, len(found)) for w in words), np.uint32, len(words)))
-    place = np.concatenate([np.zeros(0, np.uint32), *places])
+        places.extend(map(found.__getitem__, words))
+    place = np.frombuffer(places, np.uint32) if places else np.zeros(0, np.uint32)
     common = np.argsort(-np.bincount(place, minlength=len(found)), kind="stable")
     rank = np.empty(len(found), np.uint32)
     rank[common] = np.arange(len(found))
     words = [w.encode() for w in found]
     group = np.fromiter((crc32(w) % WORD_GROUPS for w in words), np.int64, len(words))
     dealt = np.argsort(group, kind="stable")
-    standing = np.empty(len(found), np.uint32)
-    standing[dealt] = np.arange(len(found))
+    standing = np.empty(len(words), np.uint32)
+    standing[dealt] = np.arange(len(words))
     ends = np.searchsorted(group[dealt], np.arange(WORD_GROUPS + 1))
     groups = [packed([words[i] for i in dealt[a:b].tolist()]) if b > a else None for a, b in zip(ends, ends[1:])]
     one = lambda value, kind: pa.array([value], kind)
@@ -84,7 +86,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = size = 0
         for i, more in enumerate([*sizes, CHUNK_BYTES]):
             if i > start and size + more > CHUNK_BYTES:
-                yield _chunk(batch["id"][start:i], [t or "" for t in batch["text"][start:i].to_pylist()])
+                yield _chunk(batch["id"][start:i], batch["text"][start:i])
                 start, size = i, 0
             size += more
 
