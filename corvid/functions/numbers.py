@@ -15,5 +15,6 @@ DECIMAL_FIELD = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)
 
 def first_then_decimals(n_decimals: int, sep: str = ",") -> str:
     """Pattern of a whole line: any first field, then exactly ``n_decimals`` decimal fields. One
-    match per line checks every field at once."""
-    return f"^[^{sep}]*(?:{sep}{DECIMAL_FIELD}){{{n_decimals}}}$"
+    match per line checks every field at once. The repetition gives nothing back once matched, so
+    lines with thousands of fields don't exhaust the stack."""
+    return f"^[^{sep}]*(?:{sep}{DECIMAL_FIELD}){{{n_decimals}}}+$"

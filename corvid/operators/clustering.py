@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -140,14 +141,13 @@ def _write_update(spark: SparkSession, state_dir: str, iteration: int, rows: lis
     """Writes one update's rows under ``trace/iteration=<n>/attempt=<a>``. An attempt folder left
     unfinished by a stopped run is kept as it is; the next free attempt number is used instead."""
     frame = _trace_frame_of(spark, rows).coalesce(1)
-    for attempt in range(100):
+    for attempt in count():
         try:
             frame.write.parquet(f"{state_dir}/trace/iteration={iteration}/attempt={attempt}")
             return
         except AnalysisException as e:
             if "PATH_ALREADY_EXISTS" not in str(e):
                 raise
-    raise RuntimeError(f"no free attempt folder for update {iteration} in {state_dir}")
 
 
 def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple[int, int]],

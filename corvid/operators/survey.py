@@ -116,20 +116,26 @@ def time_use_summary_typed(summary: DataFrame) -> DataFrame:
     return summary.to(SUMMARY_SCHEMA)
 
 
+def mean_hours(hours: str, decimals: int = 1) -> str:
+    """SQL for the mean of an hours column, rounded half away from zero. The minutes are added up as
+    decimals and divided once, so the result doesn't depend on the order of rows."""
+    return f"CAST(ROUND(SUM(CAST({hours} * 60 AS DECIMAL(18, 6))) / (60 * COUNT({hours})), {decimals}) AS DOUBLE)"
+
+
 def time_use_grouped(summary: DataFrame, decimals: int = 1) -> DataFrame:
     """Mean hours per (working, sex, age), rounded half away from zero, ordered by the keys."""
     return (summary.groupBy(*REPORT_KEYS)
-            .agg(*[F.round(F.avg(m), decimals).alias(m) for m in MEASURES])
+            .agg(*[F.expr(mean_hours(m, decimals)).alias(m) for m in MEASURES])
             .orderBy(*REPORT_KEYS))
 
 
 # The grouped report through SQL; ``{summary}`` is bound to a DataFrame or names a table.
-TIME_USE_GROUPED_SQL = """
+TIME_USE_GROUPED_SQL = f"""
 SELECT working, sex, age,
-       ROUND(AVG(primary_needs), 1) AS primary_needs,
-       ROUND(AVG(work), 1) AS work,
-       ROUND(AVG(other), 1) AS other
-FROM {summary}
+       {mean_hours("primary_needs")} AS primary_needs,
+       {mean_hours("work")} AS work,
+       {mean_hours("other")} AS other
+FROM {{summary}}
 GROUP BY working, sex, age
 ORDER BY working, sex, age
 """

@@ -48,38 +48,30 @@ def filter_mentions(articles: DataFrame, term: str, text_col: str = "text") -> D
     return articles.where(F.array_contains(tokens(F.col(text_col)), F.lit(term)))
 
 
-# Term lists up to this size travel inside the expression; longer lists become a broadcast table.
-LITERAL_TERMS_LIMIT = 1000
-
-
-def _pairs_by_broadcast(articles: DataFrame, terms: Sequence[str], id_col: str, text_col: str) -> DataFrame:
-    """(term, id) by joining each article's distinct tokens with a broadcast table of the terms.
-    The broadcast side is the caller's term list, so its size is known before the job runs."""
-    vocab = articles.sparkSession.createDataFrame([(t,) for t in _check_terms(terms)], "term STRING")
-    tokens_of = articles.select(F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"),
-                                F.col(id_col))
-    return tokens_of.join(F.broadcast(vocab), "term").select("term", id_col)
-
-
 def term_article_pairs(articles: DataFrame, terms: Sequence[str] = LANGUAGES,
-                       id_col: str = "article_id", text_col: str = "text",
-                       literal_limit: int = LITERAL_TERMS_LIMIT) -> DataFrame:
-    """(term, article id) for every article mentioning a term, each pair once. A short term list
-    is matched inside the scan with no shuffle; a long one through a broadcast join."""
-    if len(terms) > literal_limit:
-        return _pairs_by_broadcast(articles, terms, id_col, text_col)
+                       id_col: str = "article_id", text_col: str = "text") -> DataFrame:
+    """(term, article id) for every article mentioning a term, each pair once. The terms are matched
+    inside the scan with no shuffle; ``vocabulary_article_pairs`` suits lists of many thousands."""
     return articles.select(F.explode(mentioned_terms(F.col(text_col), terms)).alias("term"),
                            F.col(id_col))
 
 
-def term_counts(articles: DataFrame, terms: Sequence[str] = LANGUAGES,
-                text_col: str = "text", literal_limit: int = LITERAL_TERMS_LIMIT) -> DataFrame:
+def vocabulary_article_pairs(articles: DataFrame, vocabulary: DataFrame, id_col: str = "article_id",
+                             text_col: str = "text") -> DataFrame:
+    """(term, article id) as above for a table of distinct terms (column ``term``) of any length: a
+    join with each article's distinct tokens."""
+    tokens_of = articles.select(F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"), F.col(id_col))
+    return tokens_of.join(vocabulary.select("term"), "term").select("term", id_col)
+
+
+def term_counts(articles: DataFrame, terms: Sequence[str] = LANGUAGES, text_col: str = "text") -> DataFrame:
     """(term, n_articles) for mentioned terms only. Combined map-side, so the shuffle carries at
     most one row per term per partition."""
-    if len(terms) > literal_limit:
-        pairs = _pairs_by_broadcast(articles.withColumn("_id", F.lit(0)), terms, "_id", text_col)
-    else:
-        pairs = articles.select(F.explode(mentioned_terms(F.col(text_col), terms)).alias("term"))
+    return count_pairs(articles.select(F.explode(mentioned_terms(F.col(text_col), terms)).alias("term")))
+
+
+def count_pairs(pairs: DataFrame) -> DataFrame:
+    """(term, n_articles): the length of each term's index entry, without building it."""
     return pairs.groupBy("term").agg(F.count("*").alias("n_articles"))
 
 

@@ -60,9 +60,10 @@ def language_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_languages_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentioned languages ranked by the size of their index entry, ties by name."""
-    index = TM.term_index(TM.term_article_pairs(_articles(spark, data_dir)))
-    return TM.rank_terms_from_index(index).select(F.col("term").alias("lang"), "n_articles", "rank")
+    """Mentioned languages ranked by the size of their index entry, ties by name. The entries are
+    counted as pairs, so no language's articles meet in one row."""
+    counts = TM.count_pairs(TM.term_article_pairs(_articles(spark, data_dir)))
+    return TM.rank_mentioned_terms(counts).select(F.col("term").alias("lang"), "n_articles", "rank")
 
 
 def rank_languages_fused(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,19 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingest -------------------------------------------------------------------------------------
 
-def land_postings(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def land_postings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Parses the dump once into ``<out>/lines``, partitioned by ``accepted``: rejected lines keep
     their line id and text (``accepted=false``), accepted ones their typed fields. The distinct
     typed postings are stored in ``<out>/postings`` and returned. Both tables are reused when a
     rerun finds them."""
     def landing() -> DataFrame:
-        parsed = parse_posting_lines(lines)
+        parsed = parse_posting_lines(read_table(spark, data_dir, "post_lines"))
         return parsed.select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"),
                              *POSTING_COLUMNS, "accepted")
-    landed = stored(spark, f"{out}/lines", landing, partition_by="accepted")
+    landed = stored(spark, f"{out}/lines", landing, "accepted", data_dir)
     return stored(spark, f"{out}/postings",
-                  lambda: landed.where(F.col("accepted").cast("boolean")).select(*POSTING_COLUMNS).distinct())
+                  lambda: landed.where(F.col("accepted").cast("boolean")).select(*POSTING_COLUMNS).distinct(),
+                  made_from=data_dir)
 
 
 def rejected_postings(spark: SparkSession, out: str) -> DataFrame:
@@ -43,7 +44,7 @@ def ingest_postings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Parse the dump into typed postings, stored in ``<out>/postings``; rejected lines are kept
     with their line id in ``<out>/lines/accepted=false``."""
     out = out_dir or run_folder(spark, "ingest_postings")
-    return land_postings(spark, read_table(spark, data_dir, "post_lines"), out)
+    return land_postings(spark, data_dir, out)
 
 
 def post_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +236,10 @@ def _fit(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, seed
     """Stages of the clustering job, each stored under ``out`` so a rerun with the same folder
     resumes: landed lines (rejected ones kept apart) and typed postings, points, weighted
     positions, seeds, then the updates."""
-    typed = land_postings(spark, read_table(spark, data_dir, "post_lines"), out)
-    points = stored(spark, f"{out}/points", lambda: P.question_vectors(typed, spread))
-    weighted = stored(spark, f"{out}/weighted_points", lambda: clustering.weighted_points(points))
+    typed = land_postings(spark, data_dir, out)
+    made_from = f"{data_dir} spread={spread} k={k} seed={seed}"
+    points = stored(spark, f"{out}/points", lambda: P.question_vectors(typed, spread), made_from=made_from)
+    weighted = stored(spark, f"{out}/weighted_points", lambda: clustering.weighted_points(points), made_from=made_from)
 
     def seeds_frame() -> DataFrame:
         pts = points
@@ -245,10 +247,11 @@ def _fit(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, seed
             return sampling.sample_uniform(pts, k, seed)
         return sampling.sample_stratified(pts, _strata(spread), k, seed)
 
-    seeds = _seed_list(stored(spark, f"{out}/seeds", seeds_frame))
+    seeds = _seed_list(stored(spark, f"{out}/seeds", seeds_frame, made_from=made_from))
     result = clustering.fit(weighted, seeds, f"{out}/state", eta, max_iter, stop_after)
     if result.finished:
-        stored(spark, f"{out}/centroids", lambda: clustering.centroid_frame(spark, result.centroids))
+        stored(spark, f"{out}/centroids", lambda: clustering.centroid_frame(spark, result.centroids),
+               made_from=f"{made_from} eta={eta} max_iter={max_iter}")
     return weighted, result
 
 
@@ -260,9 +263,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, k
     update."""
     out = out_dir or run_folder(spark, "kmeans_fit")
     _, result = _fit(spark, data_dir, out, 50000, k, seed, eta, max_iter, stop_after)
-    if not result.finished:
-        return clustering.centroid_frame(spark, result.centroids)
-    return spark.read.parquet(f"{out}/centroids")
+    return clustering.centroid_frame(spark, result.centroids)
 
 
 def kmeans_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 45,
@@ -285,7 +286,8 @@ def _report(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, s
         raise RuntimeError(f"stopped after update {result.iterations}; rerun with out_dir={out}")
     order = ["median_score", "cluster"]
     report = clustering.cluster_report(weighted, result.centroids, spread, LANGUAGES, compat)
-    return stored(spark, f"{out}/report", lambda: report.orderBy(*order).coalesce(1)).orderBy(*order)
+    return stored(spark, f"{out}/report", lambda: report.orderBy(*order).coalesce(1),
+                  made_from=f"{data_dir} {spread=} {k=} {seed=} {eta=} {max_iter=} {compat=}").orderBy(*order)
 
 
 def cluster_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -120,7 +120,7 @@ _checked AS (
   FROM _fields, _hdr
 ),
 respondents AS (
-  SELECT DISTINCT regexp_replace(f[1], '^"(.*)"$', '\\1') AS tucaseid,
+  SELECT regexp_replace(f[1], '^"(.*)"$', '\\1') AS tucaseid,
          list_transform(f, lambda x: TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE)) AS v
   FROM _checked WHERE ok
 ),
@@ -145,13 +145,13 @@ ACTIVITY_FAMILIES_SQL = "WITH " + _SURVEY_CTE + \
 TIME_USE_SUMMARY_SQL = "WITH " + _SURVEY_CTE + "SELECT * FROM summary"
 
 TIME_USE_REPORT_SQL = "WITH " + _SURVEY_CTE + """
-SELECT working, sex, age, round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work,
-       round(avg(other), 1) AS other
+SELECT working, sex, age, round(CAST(sum(CAST(primary_needs * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 1) AS primary_needs, round(CAST(sum(CAST(work * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 1) AS work,
+       round(CAST(sum(CAST(other * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 1) AS other
 FROM summary GROUP BY working, sex, age ORDER BY working, sex, age"""
 
 TIME_USE_WHOLE_HOURS_SQL = "WITH " + _SURVEY_CTE + """
-SELECT working, sex, age, round(avg(primary_needs), 0) AS primary_needs, round(avg(work), 0) AS work,
-       round(avg(other), 0) AS other
+SELECT working, sex, age, round(CAST(sum(CAST(primary_needs * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS primary_needs, round(CAST(sum(CAST(work * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS work,
+       round(CAST(sum(CAST(other * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS other
 FROM summary GROUP BY working, sex, age ORDER BY working, sex, age"""
 
 TIME_USE_BY_VALUES_SQL = "WITH " + _SURVEY_CTE + """

@@ -7,6 +7,8 @@ folder under the cluster's shared checkpoint location for tables a job writes.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +45,11 @@ def build_session(app_name: str = "corvid", master: str | None = None,
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: ``spark.checkpoint.dir`` or the context's
-    checkpoint directory. Raises when neither is set, because a machine-local fallback would not
-    survive the loss of an executor."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    checkpoint directory. Where neither is set, a session that runs on one machine gets a folder
+    there; on a cluster this raises, because no other executor could read that folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-"))
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) "

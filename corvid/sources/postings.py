@@ -31,7 +31,7 @@ POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 # integer, optional integer, integer, then optionally a comma and anything (the tag and ignored
 # fields). Integers are decimal with an optional sign, optionally padded with blanks.
 _INT = INTEGER_FIELD
-POSTING_LINE_PATTERN = f"^{_INT},{_INT},(?:{_INT})?,(?:{_INT})?,{_INT}(?:,.*)?$"
+POSTING_LINE_PATTERN = f"(?s)^{_INT},{_INT},(?:{_INT})?,(?:{_INT})?,{_INT}(?:,.*)?$"
 
 
 def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

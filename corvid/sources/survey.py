@@ -3,10 +3,10 @@
 Every file starts with the same header line (``line_no`` 1). The first column is the respondent id
 (a string; surrounding double quotes are removed) and every other column is a number, typed as
 double. A data line is accepted when it has exactly as many fields as the header and every number
-parses; other lines are rejected and kept apart with their ``line_id``. Exact repeats of a record
-(the same respondent landing twice) count once.
+parses; other lines are rejected and kept apart with their ``line_id``. Every accepted line is a
+record of its own, repeated or not.
 
-Records stay narrow while they are parsed and deduplicated: the id plus one array of the numeric
+Records stay narrow while they are parsed: the id plus one array of the numeric
 values in header order. Wide surveys have hundreds of columns, and one array column is far cheaper
 to move, hash and compare than hundreds of columns. ``Survey.col`` resolves a column name to its
 array element, and ``Survey.rows`` gives the wide table when one is wanted.
@@ -52,7 +52,7 @@ def survey_header(lines: DataFrame) -> list[str]:
 
 
 def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
-    """Typed, deduplicated respondent records and rejected lines of survey CSV lines."""
+    """Typed respondent records and rejected lines of survey CSV lines."""
     columns = columns or survey_header(lines)
     n = len(columns)
     data = lines.where(F.col("line_no") > 1).select("line_id", "line", F.split("line", ",", -1).alias("_f"))
@@ -66,7 +66,7 @@ def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
     ok = (F.col("_wf") & (F.col(columns[0]) != "")
           & F.forall("values", lambda v: v.isNotNull()))
     checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    records = rows_where(checked, "_ok", [columns[0], "values"]).distinct()
+    records = rows_where(checked, "_ok", [columns[0], "values"])
     rejected = rows_where(checked, ~F.col("_ok"), ["line_id", "line"])
     return Survey(records, rejected, columns)
 
@@ -75,12 +75,15 @@ def read_wide_csv(spark, path: str) -> Survey:
     """Survey records straight from CSV files that start with a header line. The files are read as
     text lines and typed by the same rules as the landing lines; ``line_id`` is the position of a
     line in the scan, good for pointing at rejected lines. Header lines are recognised by their
-    text, so every file may carry one."""
+    text, so every file may carry one; files whose header differs raise ValueError."""
     raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"),
                                        F.col("value").alias("line"))
     header = raw.limit(1).collect()
     if not header:
         raise ValueError(f"no lines in {path}")
     head = header[0]["line"]
+    other = raw.where((F.substring_index("line", ",", 1) == head.split(",")[0]) & (F.col("line") != head)).limit(1).collect()
+    if other:
+        raise ValueError(f"files in {path} have different headers, such as {other[0]['line'][:200]!r}")
     lines = raw.select("line_id", F.when(F.col("line") == head, 1).otherwise(2).alias("line_no"), "line")
     return ingest_survey(lines, survey_header(lines))

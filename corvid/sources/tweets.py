@@ -10,7 +10,7 @@ is an ordinary aggregate, so it is computed map-side before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from corvid.functions.rows import rows_where
 from corvid.sources import Parsed
@@ -40,10 +40,12 @@ def utc_text_to_timestamp(text) -> F.Column:
 
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and an ``accepted`` flag."""
-    # strict JSON: no single-quoted strings; the line must be one object, nothing after it
-    msg = F.from_json(F.col("line"), TWEET_JSON_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    one_object = F.trim(F.col("line")).rlike(r"^\{.*\}$")
-    parsed = lines.select("line_id", "received_at", "line", F.when(one_object, msg).alias("m"))
+    # Strict JSON without single-quoted strings. Read as the elements of an array, a line with a second
+    # value or anything else after its object doesn't parse as an array of one.
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(TWEET_JSON_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = (lines.select("line_id", "received_at", "line", F.when(F.ltrim("line").startswith("{"), listed).alias("all"))
+              .select("line_id", "received_at", "line", F.when(F.size("all") == 1, F.col("all")[0]).alias("m")))
     created = utc_text_to_timestamp(F.col("m.created_at"))
     return parsed.select(
         "line_id", "line",

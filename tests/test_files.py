@@ -98,3 +98,13 @@ def test_stored_keeps_unfinished_folder_and_uses_next_attempt(spark, scratch):
     assert os.path.isdir(f"{path}/_temporary/0") and os.path.isdir(f"{path}.attempt1")
     again = stored(spark, path, lambda: built.append(2) or spark.range(5))
     assert again.count() == 3 and built == [1]
+
+
+def test_stored_rebuilds_what_was_never_finished_and_refuses_other_parameters(spark, scratch):
+    from corvid.plans import stored
+    path = f"{scratch}/numbers"
+    spark.range(100).repartition(4).write.parquet(path)         # data files, but no marker of a finished write
+    assert stored(spark, path, lambda: spark.range(7), made_from="seed=1").count() == 7
+    assert stored(spark, path, lambda: spark.range(9), made_from="seed=1").count() == 7
+    with pytest.raises(ValueError, match="seed=1"):
+        stored(spark, path, lambda: spark.range(9), made_from="seed=2")

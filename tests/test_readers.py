@@ -76,7 +76,7 @@ def test_survey_typing_rejects_and_repeats(spark):
     assert survey_header(lines) == HEADER.split(",")
     sv = ingest_survey(lines)
     rows = sorted(tuple(r) for r in sv.rows.collect())
-    assert rows == [("0001", 1.0, 1.0, 30.0, 60.0, 120.0, 0.0), ("0004", -1.0, -3.0, 85.0, 15.0, 0.0, 30.0)]
+    assert rows == [("0001", 1.0, 1.0, 30.0, 60.0, 120.0, 0.0)] * 2 + [("0004", -1.0, -3.0, 85.0, 15.0, 0.0, 30.0)]
     assert sorted(r["line_id"] for r in sv.rejected.collect()) == [3, 4]
 
 
@@ -123,7 +123,7 @@ def test_wide_csv_files_read_like_landing_lines(spark, scratch):
         f.write(HEADER + "\n" + "0001,1,1,30,60,120,0\n" + "0004,-1,-3,85,15.0,0,30\n")
     sv = read_wide_csv(spark, folder)
     assert sv.columns == HEADER.split(",")
-    assert sorted(r["tucaseid"] for r in sv.rows.collect()) == ["0001", "0004"]
+    assert sorted(r["tucaseid"] for r in sv.rows.collect()) == ["0001", "0001", "0004"]
     assert [r["line"] for r in sv.rejected.collect()] == ["0002,1,2,40,NA,0,0"]
 
 
@@ -210,3 +210,39 @@ def test_survey_and_article_parsers_match_plain_models(spark):
 
     got = {r["article_id"]: (r["title"], r["text"]) for r in arts.rows.collect()}
     assert got == {i: art_model(t) for i, t in enumerate(texts) if art_model(t) is not None}
+
+
+def test_message_lines_hold_exactly_one_object(spark):
+    from corvid.sources.tweets import parse_tweet_lines
+    one = '{"id": 1, "created_at": "2026-01-01T10:00:00Z", "text": "a\u2028b\u0085c"}'     # made up for the test
+    lines = [one, f" {one} ", f"{one} {one}", f"{one}, {one}", one + " x}", f"[{one}]", ""]
+    rows = spark.createDataFrame([(i, None, x) for i, x in enumerate(lines)], "line_id long, received_at timestamp_ntz, line string")
+    assert [r["line_id"] for r in parse_tweet_lines(rows).where("accepted").orderBy("line_id").collect()] == [0, 1]
+
+
+def test_tags_may_hold_any_separator_of_lines(spark):
+    from corvid.sources.postings import postings
+    tags = ["a\u2028b", "a\u2029b", "a\u0085b"]
+    rows = spark.createDataFrame([(i, f"1,{i},,,3,{t}") for i, t in enumerate(tags)], "line_id long, line string")
+    assert sorted(r["tag"] for r in postings(rows).collect()) == sorted(tags)
+
+
+def test_wide_files_with_many_columns_and_unlike_headers(spark, scratch):
+    import pytest
+    from corvid.sources.survey import ingest_survey, read_wide_csv
+    names = ",".join(["id", *[f"c{i}" for i in range(1500)]])
+    lines = spark.createDataFrame([(0, 1, names), (1, 2, ",".join(["7"] + ["1.5"] * 1500))], "line_id long, line_no int, line string")
+    assert ingest_survey(lines).records.count() == 1
+    for i, text in enumerate(["id,a,b\n1,2,3", "id,b,a\n1,2,3"]):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/wide/{i}")
+    with pytest.raises(ValueError, match="different headers"):
+        read_wide_csv(spark, f"{scratch}/wide/*")
+
+
+def test_mean_hours_do_not_depend_on_the_order_of_rows(spark):
+    from itertools import permutations
+    from corvid.operators.survey import time_use_grouped
+    for order in list(permutations([288, 250, 288, 42, 17]))[::13]:
+        rows = spark.createDataFrame([("w", "s", "a", m / 60, m / 60, m / 60) for m in order],
+                                     "working string, sex string, age string, primary_needs double, work double, other double").coalesce(1)
+        assert time_use_grouped(rows).first()["work"] == 3.0

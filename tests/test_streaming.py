@@ -1,6 +1,6 @@
 import datetime as dt
 
-from corvid.streaming.messages import TWEET_LINES_SCHEMA, start_message_ingest
+from corvid.streaming.messages import TWEET_LINES_SCHEMA, read_messages, start_message_ingest
 
 
 def _land(spark, folder, rows):
@@ -21,6 +21,11 @@ def test_stream_keeps_first_copy_and_sets_bad_lines_apart(spark, scratch):
     _land(spark, landing, [(3, t(2026, 1, 2, 9), msg % (1, 1, 1)), (4, t(2026, 1, 2, 9), msg % (3, 3, 3))])
     for q in start_message_ingest(spark, landing, out, available_now=True):
         q.awaitTermination(120)
-    got = {r["tweet_id"]: r["received_at"] for r in spark.read.parquet(f"{out}/messages").collect()}
-    assert got == {1: t(2026, 1, 1, 10), 2: t(2026, 1, 1, 11), 3: t(2026, 1, 2, 9)}
+    # a message from long before lands weeks behind the others
+    _land(spark, landing, [(5, t(2026, 3, 1, 9), msg % (5, 5, 5)), (6, t(2026, 1, 1, 12), msg % (4, 4, 4))])
+    for q in start_message_ingest(spark, landing, out, available_now=True):
+        q.awaitTermination(120)
+    got = {r["tweet_id"]: r["received_at"] for r in read_messages(spark, out).collect()}
+    assert got == {1: t(2026, 1, 1, 10), 2: t(2026, 1, 1, 11), 3: t(2026, 1, 2, 9),
+                   4: t(2026, 1, 1, 12), 5: t(2026, 3, 1, 9)}
     assert [r["line_id"] for r in spark.read.parquet(f"{out}/rejected").collect()] == [2]

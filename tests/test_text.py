@@ -104,10 +104,10 @@ def test_long_term_lists_use_a_broadcast_join_with_the_same_result(spark):
     arts = _articles(spark, ["Java Scala Java", "C++ x", "", "  Go", "Java,"])
     terms = ["Java", "Scala", "C++", "Go", "Perl"]
     literal = sorted(tuple(r) for r in TM.term_article_pairs(arts, terms).collect())
-    joined = TM.term_article_pairs(arts, terms, literal_limit=2)
+    joined = TM.vocabulary_article_pairs(arts, spark.createDataFrame([(t,) for t in terms], "term STRING"))
     assert sorted(tuple(r) for r in joined.collect()) == literal
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert sorted(TM.term_counts(arts, terms, literal_limit=2).collect()) == sorted(TM.term_counts(arts, terms).collect())
+    assert sorted(TM.count_pairs(joined).collect()) == sorted(TM.term_counts(arts, terms).collect())
 
 
 def _jvm_split(s, pattern):
