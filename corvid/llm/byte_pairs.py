@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.byte_text import release_memory
 from corvid.llm.common import keep_bucketed
 from corvid.llm.tokenizers import BytePairs, read_vocabulary, split_words
 from corvid.session import read_table
@@ -89,6 +90,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _chunk(batch["id"][start:i], batch["text"][start:i])
                 start, size = i, 0
             size += more
+        release_memory()
 
 
 def _encoder(vocabulary: BytePairs):
@@ -107,6 +109,8 @@ def _encoder(vocabulary: BytePairs):
                 out.append(packed([known[w] for w in words]))
             yield pa.RecordBatch.from_arrays([batch["chunk"], batch["word_group"], pa.array(out, pa.binary())],
                                              ["chunk", "word_group", "tokens"])
+        known.clear()
+        release_memory()
     return encoded
 
 
@@ -118,6 +122,7 @@ def bytes_of(ids: bytes, table: list[bytes]) -> bytes:
 def _joiner(vocabulary: BytePairs, decode: bool):
     def joined(chunk: pa.Table, words: pa.Table) -> pa.Table:
         """The documents of a chunk with their ids, from the encoded groups of its words."""
+        release_memory()
         order = np.argsort(words["word_group"].to_numpy())
         tokens = [t for i in order for t in unpacked(words["tokens"][int(i)].as_py())]
         ids, out = [], []

@@ -23,6 +23,13 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def release_memory() -> None:
+    """Return free memory to the system. Spark keeps idle Python workers for later tasks, and what they hold
+    on to is missing in the stages that follow."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The texts (null: empty) in groups of about PIECE_BYTES, which bounds the memory of what is computed
     from them: the rows of the group, their bytes, and where each text starts, with the end as last."""
@@ -37,6 +44,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         end = max(row + 1, int(np.searchsorted(starts, starts[row] + PIECE_BYTES, "right")) - 1)
         yield slice(row, end), data[starts[row]:starts[end]], starts[row:end + 1] - starts[row]
         row = end
+    release_memory()
 
 
 def runs(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
