@@ -30,7 +30,6 @@ COUNTERS = 1 << 20      # that n-grams are counted in, by hash; only the order d
 SLICE = 1 << 12         # counters that travel together
 RANGES = 32             # of the hash, for the filter on the rest of the sets
 MARKS = 1 << 23         # bits that mark the texts whose sets are needed
-LIST_MARKS = 1 << 20    # that n-grams in several texts are marked by; a table of this many rows at most is broadcast
 TASK_NGRAMS = 1 << 21   # that one hub is compared with in one task
 
 
@@ -137,16 +136,13 @@ def describe_sets(docs: DataFrame, how: Similarity, counts: np.ndarray) -> DataF
         described, "doc_id long, n int, sum1 long, sum2 long, listed array<long>, spread array<int>")
 
 
-def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Inner join on the n-gram. Most n-grams are in one text only; their marks spare most of these the join.
-    N-grams with more than one in FREQUENT of all rows are joined by broadcast, so that no list has to
-    meet in one task."""
-    mark = F.pmod("ngram", F.lit(LIST_MARKS)).alias("mark")
-    rows = rows.select("*", mark).join(F.broadcast(hubs.select(mark).distinct()), "mark", "left_semi").drop("mark")
-    total = hubs.agg(F.sum("texts")).first()[0] or 0
-    frequent = F.col("texts") * FREQUENT > total
-    return (rows.join(F.broadcast(hubs.where(frequent)), "ngram")
-            .union(rows.join(hubs.where(~frequent), "ngram")))
+def _found_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Inner join of ``rows`` with ``table`` (ngram, texts and any others) on the n-gram. N-grams with more than
+    one in FREQUENT of all rows are joined by broadcast, so that no list has to meet in one task."""
+    total = table.agg(F.sum("texts")).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col("texts") * FREQUENT > total))
+    return (rows.join(frequent, "ngram")
+            .union(rows.join(frequent.select("ngram"), "ngram", "left_anti").join(table.where(F.col("texts") * FREQUENT <= total), "ngram")))
 
 
 def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, how: Similarity) -> DataFrame:
@@ -202,9 +198,12 @@ def group_similar(spark: SparkSession, docs: DataFrame, how: Similarity = Simila
     sets = described.join(classes, ["sum1", "sum2", "doc_id"]).dropDuplicates(["sum1", "sum2", "doc_id"])
     sets = keep(spark, sets.select("doc_id", "n", "listed", "spread"), "distinct-sets")
     rows = sets.select("doc_id", "n", F.posexplode("listed").alias("at", "ngram"))
+    # Most n-grams are listed for one text only. They are left out by their counts alone, before hubs are chosen.
+    shared = keep(spark, rows.groupBy("ngram").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-ngrams")
+    rows = keep(spark, _found_in(rows, shared).drop("texts"), "shared-rows")
     hubs = keep(spark, rows.groupBy("ngram").agg(F.min(F.struct("at", "n", "doc_id")).alias("hub"), F.count("*").alias("texts"),
-                                                 F.min("n").alias("least")).where("texts > 1"), "ngram-hubs")
-    lists = keep(spark, _with_hubs(rows, hubs).where("doc_id != hub.doc_id"), "ngram-lists")
+                                                 F.min("n").alias("least")), "ngram-hubs")
+    lists = keep(spark, _found_in(rows, hubs).where("doc_id != hub.doc_id"), "ngram-lists")
     near = lists.where(how.possible("n", "at", "hub.n", "hub.at"))
     links = _verified(spark, docs, sets, near.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct(), how)
 
