@@ -15,26 +15,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from corvid.functions.rows import rows_where
 from corvid.operators.terms import LANGUAGES, term_array
 
 
-def _of_type(postings: DataFrame, posting_type: int) -> DataFrame:
-    """Postings of one type, selected above whatever produced them. A plain filter would be pushed
-    below the deduplication of the typed postings, giving the question side and the answer side
-    of a job two different copies of the parse and its shuffle; selected this way, both sides read
-    one shuffle, which the planner computes once and reuses."""
-    return rows_where(postings, F.col("posting_type") == posting_type, postings.columns)
-
-
 def questions(postings: DataFrame) -> DataFrame:
     """Postings of type 1."""
-    return _of_type(postings, 1)
+    return postings.where("posting_type = 1")
 
 
 def answers(postings: DataFrame) -> DataFrame:
     """Postings of type 2."""
-    return _of_type(postings, 2)
+    return postings.where("posting_type = 2")
+
+
+def _per_question(postings: DataFrame, **results: str) -> DataFrame:
+    """One row per id of a question or an answer's parent: ``id``, ``asked`` (the question exists), ``answered``
+    and ``results``, SQL aggregates over tag and score of the question and answer_id and answer_score of the
+    answers. Both sides meet in one aggregate, combined before its shuffle. Repeated rows change no
+    maximum, so ``postings`` may hold them."""
+    sides = postings.where("posting_type IN (1, 2)").selectExpr(
+        "IF(posting_type = 1, id, parent_id) AS id", "posting_type = 1 AS is_question",
+        "IF(posting_type = 1, tag, NULL) AS tag", "IF(posting_type = 1, score, NULL) AS score",
+        "IF(posting_type = 2, id, NULL) AS answer_id", "IF(posting_type = 2, score, NULL) AS answer_score")
+    return sides.where("id IS NOT NULL").groupBy("id").agg(
+        F.max("is_question").alias("asked"), F.max(~F.col("is_question")).alias("answered"),
+        *[F.expr(sql).alias(name) for name, sql in results.items()])
 
 
 def answer_stats_by_question(postings: DataFrame) -> DataFrame:
@@ -57,30 +62,25 @@ def join_questions_answers(postings: DataFrame) -> DataFrame:
 
 def group_postings(postings: DataFrame) -> DataFrame:
     """(qid, tag, answers): every answered question with all its answers as (id, score) ascending
-    by id. The answer list of a question is one row, so a very popular question makes one large
-    row; the pair form of ``join_questions_answers`` is the one to store at scale."""
-    pairs = join_questions_answers(postings)
-    grouped = pairs.groupBy("qid", "tag").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("answer_id").alias("id"), F.col("answer_score").alias("score")))).alias("answers"))
-    return grouped
+    by id. Answers are gathered before the join, which then sees one row per question. A very popular
+    question makes one large row; the pair form of ``join_questions_answers`` is the one to store at scale."""
+    gathered = (answers(postings).where("parent_id IS NOT NULL").groupBy(F.col("parent_id").alias("qid"))
+                .agg(F.sort_array(F.collect_list(F.struct("id", "score"))).alias("answers")))
+    return questions(postings).select(F.col("id").alias("qid"), "tag").join(gathered, "qid")
 
 
 def high_score(postings: DataFrame) -> DataFrame:
-    """(id, tag, high_score): best answer score of every answered question. Answers are reduced to
-    one row per question before the join."""
-    best = answer_stats_by_question(postings).select(F.col("qid").alias("id"), "high_score")
-    return questions(postings).select("id", "tag").join(best, "id")
+    """(id, tag, high_score): best answer score of every answered question."""
+    return (_per_question(postings, tag="max(tag)", high_score="max(answer_score)")
+            .where("asked AND answered").select("id", "tag", "high_score"))
 
 
 def best_answer_per_question(postings: DataFrame) -> DataFrame:
     """(qid, answer_id, score): the top-scoring answer of every answered question, ties to the
     smallest answer id. The winner is an ordinary max over (score, -id), combined map-side."""
-    a = answers(postings).where(F.col("parent_id").isNotNull())
-    best = (a.groupBy(F.col("parent_id").alias("qid"))
-            .agg(F.max(F.struct(F.col("score"), (-F.col("id")).alias("neg_id"))).alias("b")))
-    q = questions(postings).select(F.col("id").alias("qid"))
-    return (best.join(q, "qid", "left_semi")
-            .select("qid", (-F.col("b.neg_id")).alias("answer_id"), F.col("b.score").alias("score")))
+    best = "max(IF(is_question, NULL, struct(answer_score AS score, -answer_id AS neg_id)))"
+    return (_per_question(postings, best=best).where("asked AND answered")
+            .select(F.col("id").alias("qid"), (-F.col("best.neg_id")).alias("answer_id"), "best.score"))
 
 
 def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | None = None,
@@ -128,14 +128,12 @@ def rank_answers_per_question(postings: DataFrame, folder: str, ranges: int | No
 
 def answered_questions(postings: DataFrame) -> DataFrame:
     """(id, tag, score) of questions with at least one answer."""
-    parents = answers(postings).select(F.col("parent_id").alias("id")).where("id IS NOT NULL").distinct()
-    return questions(postings).select("id", "tag", "score").join(parents, "id", "left_semi")
+    return _per_question(postings, tag="max(tag)", score="max(score)").where("asked AND answered").select("id", "tag", "score")
 
 
 def unanswered_questions(postings: DataFrame) -> DataFrame:
     """(id, tag, score) of questions no answer belongs to."""
-    parents = answers(postings).select(F.col("parent_id").alias("id")).where("id IS NOT NULL").distinct()
-    return questions(postings).select("id", "tag", "score").join(parents, "id", "left_anti")
+    return _per_question(postings, tag="max(tag)", score="max(score)").where("asked AND NOT answered").select("id", "tag", "score")
 
 
 def orphan_answers(postings: DataFrame) -> DataFrame:

@@ -85,8 +85,11 @@ def term_occurrences(articles: DataFrame, term: str, text_col: str = "text") ->
 def rank_terms(articles: DataFrame, terms: Sequence[str] = LANGUAGES,
                text_col: str = "text") -> DataFrame:
     """(term, n_articles, rank) for every term, zero counts included. Ties keep list order."""
-    spark = articles.sparkSession
-    counts = term_counts(articles, terms, text_col)
+    return rank_counts(articles.sparkSession, term_counts(articles, terms, text_col), terms)
+
+
+def rank_counts(spark: SparkSession, counts: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+    """(term, n_articles, rank) for every term from the counts of those mentioned."""
     table = term_table(spark, terms).join(counts, "term", "left")
     w = Window.orderBy(F.desc("n_articles"), F.asc("position"))
     return (table.select("term", "position", F.coalesce("n_articles", F.lit(0)).alias("n_articles"))

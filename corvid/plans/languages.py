@@ -9,7 +9,7 @@ from corvid.functions.text import tokens_sql
 from corvid.operators import terms as TM
 from corvid.session import read_table, run_folder
 from corvid.sources.articles import (ARTICLES_CTE_SQL, ARTICLES_SQL, articles,
-                                     ingest_articles as parse_articles)
+                                     ingest_articles as parse_articles, parse_article_lines)
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,13 +17,15 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """(article_id, title, text), stored in ``<out>/articles``; lines without the title marker go
-    to ``<out>/rejected`` with their line id."""
+    """(article_id, title, text), stored in ``<out>/lines/accepted=true``; lines without the title marker
+    go to ``<out>/lines/accepted=false`` with their line id."""
     out = out_dir or run_folder(spark, "ingest_articles")
-    parsed = parse_articles(read_table(spark, data_dir, "wiki_lines"))
-    parsed.rejected.write.parquet(f"{out}/rejected")
-    parsed.rows.write.parquet(f"{out}/articles")
-    return spark.read.parquet(f"{out}/articles")
+    lines = parse_article_lines(read_table(spark, data_dir, "wiki_lines"))
+    kept = lambda name: F.when(F.col("accepted"), F.col(name)).alias(name)
+    (lines.select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"), kept("title"), kept("text"), "accepted")
+     .write.partitionBy("accepted").parquet(f"{out}/lines"))
+    return (spark.read.parquet(f"{out}/lines").where(F.col("accepted").cast("boolean"))
+            .select(F.col("line_id").alias("article_id"), "title", "text"))
 
 
 def wiki_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +35,15 @@ def wiki_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(lang, n_articles, rank) for all 15 languages, zeros included; ties keep list order.
-    Lines without the title marker are kept in ``<out>/rejected``; the ranking is stored in
-    ``<out>/ranking``."""
+    The dump is parsed once into ``<out>/lines``: the languages that each article mentions and, under
+    ``accepted=false``, the lines without the title marker. The ranking is stored in ``<out>/ranking``."""
     out = out_dir or run_folder(spark, "rank_languages")
-    parsed = parse_articles(read_table(spark, data_dir, "wiki_lines"))
-    parsed.rejected.write.parquet(f"{out}/rejected")
-    ranking = TM.rank_terms(parsed.rows).select(F.col("term").alias("lang"), "n_articles", "rank")
+    lines = parse_article_lines(read_table(spark, data_dir, "wiki_lines"))
+    (lines.select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"), "accepted",
+                  F.when(F.col("accepted"), TM.mentioned_terms(F.col("text"), TM.LANGUAGES)).alias("terms"))
+     .write.partitionBy("accepted").parquet(f"{out}/lines"))
+    mentions = spark.read.parquet(f"{out}/lines").select(F.explode("terms").alias("term"))
+    ranking = TM.rank_counts(spark, TM.count_pairs(mentions)).select(F.col("term").alias("lang"), "n_articles", "rank")
     ranking.coalesce(1).write.parquet(f"{out}/ranking")
     return spark.read.parquet(f"{out}/ranking").orderBy("rank")
 

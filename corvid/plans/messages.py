@@ -8,7 +8,8 @@ from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
 from corvid.session import read_table, run_folder
 from corvid.sources import files
-from corvid.sources.tweets import ISO_UTC, TWEET_COLUMNS, ingest_tweets as parse_tweets
+from corvid.sources.tweets import (ISO_UTC, TWEET_COLUMNS, first_copy_per_id, ingest_tweets as parse_tweets,
+                                   parse_tweet_lines)
 
 
 NESTED_MESSAGE_SCHEMA = ("tweet_id BIGINT, created_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
@@ -21,11 +22,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_tweets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed row per message id, stored in ``<out>/messages``; unparseable lines go to
-    ``<out>/rejected`` with their line id."""
+    ``<out>/lines/accepted=false`` with their line id."""
     out = out_dir or run_folder(spark, "ingest_tweets")
-    parsed = parse_tweets(read_table(spark, data_dir, "tweet_lines"))
-    parsed.rejected.write.parquet(f"{out}/rejected")
-    parsed.rows.select(*TWEET_COLUMNS).write.parquet(f"{out}/messages")
+    lines = parse_tweet_lines(read_table(spark, data_dir, "tweet_lines"))
+    (lines.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+     .write.partitionBy("accepted").parquet(f"{out}/lines"))
+    accepted = spark.read.parquet(f"{out}/lines").where(F.col("accepted").cast("boolean"))
+    first_copy_per_id(accepted).select(*TWEET_COLUMNS).write.parquet(f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
 
 

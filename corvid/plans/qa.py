@@ -11,28 +11,36 @@ from corvid.functions.rows import rows_where
 from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources.postings import (POSTING_COLUMNS, POSTINGS_CTE_SQL as _CTE,
-                                     parse_posting_lines, postings)
+                                     parse_posting_lines, posting_rows, postings)
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings(read_table(spark, data_dir, "post_lines"))
 
 
+def _posting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posting_rows(read_table(spark, data_dir, "post_lines"))
+
+
 # --- ingest -------------------------------------------------------------------------------------
 
-def land_postings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Parses the dump once into ``<out>/lines``, partitioned by ``accepted``: rejected lines keep
-    their line id and text (``accepted=false``), accepted ones their typed fields. The distinct
-    typed postings are stored in ``<out>/postings`` and returned. Both tables are reused when a
-    rerun finds them."""
+def land_posting_lines(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Parses the dump once into ``<out>/lines``, partitioned by ``accepted``: rejected lines keep their line
+    id and text (``accepted=false``), accepted ones their typed fields, which are returned with repeated
+    lines as repeated rows. A rerun reuses the table."""
     def landing() -> DataFrame:
         parsed = parse_posting_lines(read_table(spark, data_dir, "post_lines"))
         return parsed.select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"),
                              *POSTING_COLUMNS, "accepted")
     landed = stored(spark, f"{out}/lines", landing, "accepted", data_dir)
-    return stored(spark, f"{out}/postings",
-                  lambda: landed.where(F.col("accepted").cast("boolean")).select(*POSTING_COLUMNS).distinct(),
-                  made_from=data_dir)
+    return landed.where(F.col("accepted").cast("boolean")).select(*POSTING_COLUMNS)
+
+
+def land_postings(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The distinct typed postings, stored in ``<out>/postings`` from the lines that ``land_posting_lines``
+    keeps."""
+    landed = land_posting_lines(spark, data_dir, out)
+    return stored(spark, f"{out}/postings", landed.distinct, made_from=data_dir)
 
 
 def rejected_postings(spark: SparkSession, out: str) -> DataFrame:
@@ -84,12 +92,12 @@ def group_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, tag, high_score): best answer score of every answered question."""
-    return P.high_score(_postings(spark, data_dir))
+    return P.high_score(_posting_rows(spark, data_dir))
 
 
 def best_answer_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """(qid, answer_id, score): top answer per question, ties to the smallest id."""
-    return P.best_answer_per_question(_postings(spark, data_dir))
+    return P.best_answer_per_question(_posting_rows(spark, data_dir))
 
 
 def answers_ranked_per_question(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,12 +109,12 @@ def answers_ranked_per_question(spark: SparkSession, data_dir: str, out_dir: str
 
 def answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, tag, score) of questions with at least one answer."""
-    return P.answered_questions(_postings(spark, data_dir))
+    return P.answered_questions(_posting_rows(spark, data_dir))
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, tag, score) of questions without an answer."""
-    return P.unanswered_questions(_postings(spark, data_dir))
+    return P.unanswered_questions(_posting_rows(spark, data_dir))
 
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +166,7 @@ def score_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """(max_score): largest answer score, 0 when there is none."""
-    return P.answer_score_totals(_postings(spark, data_dir)).select("max_score")
+    return P.answer_score_totals(_posting_rows(spark, data_dir)).select("max_score")
 
 
 def score_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +183,13 @@ def top_answers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def question_vectors(spark: SparkSession, data_dir: str, spread: int = 50000) -> DataFrame:
     """(id, x, y): language index times spread and best answer score of answered questions."""
-    return P.question_vectors(_postings(spark, data_dir), spread)
+    return P.question_vectors(_posting_rows(spark, data_dir), spread)
 
 
 def questions_per_language(spark: SparkSession, data_dir: str, spread: int = 50000) -> DataFrame:
     """(lang, n_points, median_score, max_score) per language with points. The exact median keeps
     one counter per distinct score, so it is combined map-side like the other aggregates."""
-    pts = P.question_vectors(_postings(spark, data_dir), spread)
+    pts = P.question_vectors(_posting_rows(spark, data_dir), spread)
     names = F.array(*[F.lit(n) for n in LANGUAGES])
     return (pts.groupBy("x").agg(F.count("*").alias("n_points"),
                                  F.median("y").cast("bigint").alias("median_score"),
@@ -217,16 +225,21 @@ def _seed_list(seeds: DataFrame) -> list[tuple[int, int]]:
     return [(r["x"], r["y"]) for r in rows]
 
 
+def _stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points, stored so that choosing seeds and using them parse the dump once."""
+    return stored(spark, f"{run_folder(spark, 'points')}/points", lambda: question_vectors(spark, data_dir))
+
+
 def nearest_centroid(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42) -> DataFrame:
     """(id, cluster, dist2): every point's nearest stratified seed."""
-    pts = question_vectors(spark, data_dir)
+    pts = _stored_points(spark, data_dir)
     seeds = _seed_list(sampling.sample_stratified(pts, _strata(50000), k, seed))
     return clustering.assign(pts, seeds).select("id", "cluster", "dist2")
 
 
 def kmeans_step(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42) -> DataFrame:
     """(cluster, x, y) after one update from the stratified seeds."""
-    pts = question_vectors(spark, data_dir)
+    pts = _stored_points(spark, data_dir)
     seeds = _seed_list(sampling.sample_stratified(pts, _strata(50000), k, seed))
     return clustering.update_frame(clustering.weighted_points(pts), seeds)
 
@@ -234,9 +247,9 @@ def kmeans_step(spark: SparkSession, data_dir: str, k: int = 45, seed: int = 42)
 def _fit(spark: SparkSession, data_dir: str, out: str, spread: int, k: int, seed: int, eta: float,
          max_iter: int, stop_after: int | None):
     """Stages of the clustering job, each stored under ``out`` so a rerun with the same folder
-    resumes: landed lines (rejected ones kept apart) and typed postings, points, weighted
-    positions, seeds, then the updates."""
-    typed = land_postings(spark, data_dir, out)
+    resumes: landed lines (rejected ones kept apart), points, weighted positions, seeds, then the
+    updates."""
+    typed = land_posting_lines(spark, data_dir, out)
     made_from = f"{data_dir} spread={spread} k={k} seed={seed}"
     points = stored(spark, f"{out}/points", lambda: P.question_vectors(typed, spread), made_from=made_from)
     weighted = stored(spark, f"{out}/weighted_points", lambda: clustering.weighted_points(points), made_from=made_from)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import postings as P
+from corvid.plans.qa import land_postings
 from corvid.session import read_table, run_folder
 from corvid.sources import files
 from corvid.sources.postings import POSTING_SCHEMA, postings
@@ -39,7 +40,7 @@ def join_bucketed_questions_answers(spark: SparkSession, data_dir: str, out_dir:
     """Questions stored bucketed by id and answers bucketed by parent id, with the same bucket
     count, then joined from storage: matching buckets are read together, with no shuffle."""
     out = out_dir or run_folder(spark, "bucketed_qa")
-    typed = _postings(spark, data_dir)
+    typed = land_postings(spark, data_dir, out)
     q_name = files.save_table(P.questions(typed).select("id", "tag", "score"), f"{out}/questions",
                               "questions", bucket_by="id", n_buckets=n_buckets)
     a_name = files.save_table(P.answers(typed).select("id", "parent_id", "score"), f"{out}/answers",

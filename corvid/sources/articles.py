@@ -16,21 +16,26 @@ from corvid.sources import Parsed
 TITLE_END_MARKER = "</title><text>"
 
 
-def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16,
-                    id_col: str = "line_id", line_col: str = "line") -> Parsed:
-    """(article_id, title, text) rows and rejected lines of an article dump."""
+def parse_article_lines(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16,
+                        id_col: str = "line_id", line_col: str = "line") -> DataFrame:
+    """Every line as (line_id, line, accepted, title, text)."""
     line = F.col(line_col)
     m = F.instr(line, TITLE_END_MARKER) - 1          # 0-based marker position, -1 when absent
     n = F.length(line)
     body_start = m + len(TITLE_END_MARKER)           # 0-based
     ok = (m >= prefix_len) & (n >= body_start + suffix_len)
-    parsed = lines.select(
-        F.col(id_col).alias("article_id"), line.alias("line"), ok.alias("accepted"),
+    return lines.select(
+        F.col(id_col).alias("line_id"), line.alias("line"), ok.alias("accepted"),
         line.substr(F.lit(prefix_len + 1), m - prefix_len).alias("title"),
         line.substr(body_start + 1, n - suffix_len - body_start).alias("text"))
-    rows = rows_where(parsed, "accepted", ["article_id", "title", "text"])
-    rejected = rows_where(parsed.withColumnRenamed("article_id", "line_id"), ~F.col("accepted"),
-                          ["line_id", "line"])
+
+
+def ingest_articles(lines: DataFrame, prefix_len: int = 14, suffix_len: int = 16,
+                    id_col: str = "line_id", line_col: str = "line") -> Parsed:
+    """(article_id, title, text) rows and rejected lines of an article dump."""
+    parsed = parse_article_lines(lines, prefix_len, suffix_len, id_col, line_col)
+    rows = rows_where(parsed, "accepted", ["line_id", "title", "text"]).withColumnRenamed("line_id", "article_id")
+    rejected = rows_where(parsed, ~F.col("accepted"), ["line_id", "line"])
     return Parsed(rows, rejected)
 
 

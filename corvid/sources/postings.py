@@ -66,8 +66,14 @@ def ingest_postings(lines: DataFrame) -> Parsed:
 
 
 def postings(lines: DataFrame) -> DataFrame:
-    """Just the typed postings of ``ingest_postings``."""
-    return ingest_postings(lines).rows
+    """Just the typed postings of ``ingest_postings``. Filters on them stay above the deduplication, so that
+    the question side and the answer side of a job share one parse and one shuffle."""
+    return rows_where(ingest_postings(lines).rows, F.lit(True), POSTING_COLUMNS)
+
+
+def posting_rows(lines: DataFrame) -> DataFrame:
+    """The typed postings with repeated lines as repeated rows, for results that repeats can't change."""
+    return rows_where(parse_posting_lines(lines), "accepted", POSTING_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the typed postings, as common table expressions defining
