@@ -101,6 +101,21 @@ def test_patterns_drop_short_matches_and_entropy_adds_unknown_keys(spark):
     assert "abcdef" not in clean[0]["text"] and clean[0]["n_chars"] == len(clean[0]["text"]) and clean[1]["text"] is None
 
 
+@pytest.mark.parametrize("parts", [
+    # made-up credentials
+    [("access", "AKIA" + "B7" * 8), ("entropy", "/qR7xV2mK9pL4wZ8nT3bY6cH5sD1fG0jQ+eWuXa")],
+    [("entropy", "qR7xV2mK9pL4wZ8nT3bY6c_"), ("assign", "token=abcdef")],
+    [("entropy", "qR7xV2mK9pL4wZ8nT3bY6w"), ("hex", "0f" * 12), ("entropy", "Zt5kW8vN2xJ6hB9yM4rPqLs")],
+    [(None, "db_main_"), ("assign", "password=qR7xV2mK9pL4wZ8nT3bY6c")],
+])
+def test_secrets_joined_in_one_string_are_all_found(spark, parts):
+    text = "".join(part for _, part in parts)
+    docs = documents(spark, [f"see {text} there"])
+    found = docs.select(secrets.find_secrets("text")).first()[0]
+    assert [(s.kind, text[s.start - 4:s.end - 4]) for s in found] == [p for p in parts if p[0]]
+    assert secrets.redact_secrets(docs).first()["text"] == f"see {''.join(f'<{k}>' if k else p for k, p in parts)} there"
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>", None, "", "same", "same", "a\r\n\r\nb\x00", "z" * 200_000, "same"]
     pages = spark.createDataFrame([(10 - i, None if i == 2 else f"http://h/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
