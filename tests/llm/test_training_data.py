@@ -116,6 +116,14 @@ def test_secrets_joined_in_one_string_are_all_found(spark, parts):
     assert secrets.redact_secrets(docs).first()["text"] == f"see {''.join(f'<{k}>' if k else p for k, p in parts)} there"
 
 
+def test_keys_without_digits_are_found_and_words_are_not():
+    allowed, rng = secrets._allow_list(secrets.ALLOWED), random.Random(5)
+    keys = ["".join(rng.sample("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", 24)) for _ in range(500)]     # made up
+    assert sum(secrets.secret_spans(k, allowed) == [(0, 24, 3)] for k in keys) >= 495
+    for words in ("quick-brown-fox-jumps-over-lazy-dogs", "QUICK_BROWN_FOX_JUMPS_OVER", "quickBrownFoxJumpsOverLazyDogs", "Quick/Brown/fox=JUMPS+over_"):
+        assert secrets.secret_spans(words, allowed) == []
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>", None, "", "same", "same", "a\r\n\r\nb\x00", "z" * 200_000, "same"]
     pages = spark.createDataFrame([(10 - i, None if i == 2 else f"http://h/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
