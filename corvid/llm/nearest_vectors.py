@@ -3,8 +3,9 @@
 Centroids are fitted to a sample so that their lists come out about equally long. Every vector is filed
 under its nearest centroid, and also under others that are nearly as near, so that neighbours across a
 boundary are found from either side. A query finds its nearest centroids on a graph of centroids held in
-memory and reads the lists whose distance is within a ratio of the nearest one's. Scores are exact cosines
-of the original vectors.
+memory and reads the lists whose distance is within a ratio of the nearest one's. Where the nearest lists are
+too short to fill the result, the ratio counts from the list that fills it, if need be the last of all.
+Scores are exact cosines of the original vectors.
 
 Equal vectors are filed once, with the few smallest of their ids that any result can hold, and equal
 queries are answered once. Long lists are dealt over several tasks."""
@@ -27,7 +28,7 @@ MOST_LISTS = 16_384
 FIT_ROUNDS = 12
 EVENNESS = 0.05         # cosine taken off a centroid's score for each mean list length it holds
 LINKS = 16              # of each centroid in the graph
-BEAM = 32               # centroids a search on the graph keeps, and so the most lists it can return
+BEAM = 32               # centroids a search on the graph keeps, and the most lists read unless more are needed
 FILE_RATIO = 1.15       # file a vector where its distance is within this ratio of the nearest centroid's
 MOST_COPIES = 4
 SEARCH_RATIO = 1.5      # read the lists within this ratio
@@ -63,6 +64,12 @@ class Centroids:
             best = found
         return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(score, top, 1)))
 
+    def ranked(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``search``, but all centroids."""
+        score = queries @ self.at.T
+        found = np.argsort(-score, 1, "stable")
+        return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(score, found, 1)))
+
 
 def fit_centroids(vectors: np.ndarray, lists: int) -> Centroids:
     """Spherical k-means in which crowded centroids take new vectors less readily."""
@@ -83,20 +90,46 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _filed(centroids: Centroids, ratio: float, most: int):
+def _filed(centroids: Centroids):
+    """Vectors under their nearest centroid, marked as ``first``, and under those nearly as near."""
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 rows = batch[i:i + 1024]
                 found, away = centroids.search(unit(_matrix(rows["vector"])))
-                near = away <= np.maximum(ratio * away[:, :1], 1e-3)
-                near[:, most:] = False
+                near = away <= np.maximum(FILE_RATIO * away[:, :1], 1e-3)
+                near[:, MOST_COPIES:] = False
                 row, column = np.nonzero(near)
-                yield pa.RecordBatch.from_arrays([pa.array(found[row, column], pa.int32()), rows["ids"].take(pa.array(row)),
-                                                  rows["vector"].take(pa.array(row))], ["list", "ids", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[row, column], pa.int32()), pa.array(column == 0), rows["ids"].take(pa.array(row)),
+                                                  rows["vector"].take(pa.array(row))], ["list", "first", "ids", "vector"])
     return filed
 
 
+def _asked(centroids: Centroids, held: np.ndarray, enough: int):
+    """Queries under every list they have to read. ``held`` has the ids filed first under each centroid; the
+    lists read hold ``enough`` of them, or all there are."""
+    def chosen(found: np.ndarray, away: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last = np.minimum((held[found].cumsum(1) < enough).sum(1), found.shape[1] - 1)[:, None]    # the list that fills the result
+        place = np.arange(found.shape[1])
+        near = away <= np.maximum(SEARCH_RATIO * np.take_along_axis(away, last, 1), 1e-3)
+        row, column = np.nonzero((place <= last) | near & (place < BEAM))
+        return row, found[row, column]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                rows = batch[i:i + 1024]
+                queries = unit(_matrix(rows["vector"]))
+                found, away = centroids.search(queries)
+                short = held[found].sum(1) < enough
+                for these, lists in ((~short, (found[~short], away[~short])), (short, centroids.ranked(queries[short]))):
+                    row, of = chosen(*lists)
+                    row = pa.array(np.flatnonzero(these)[row])
+                    yield pa.RecordBatch.from_arrays([pa.array(of, pa.int32()), rows["query"].take(row), rows["vector"].take(row)],
+                                                     ["of_list", "query", "vector"])
+    return asked
+
+
 def _scored(k: int):
     def scored(asked: pa.Table, filed: pa.Table) -> pa.Table:
         """The k best of one part of a list for each of its queries."""
@@ -140,16 +173,19 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     count = index.count()
     sample = index.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     centroids = fit_centroids(unit(_matrix(sample)), min(MOST_LISTS, -(-count // LIST_LENGTH)))
-    filed_as = "list int, ids array<long>, vector array<double>"
-    filed = keep(spark, index.mapInArrow(_filed(centroids, FILE_RATIO, MOST_COPIES), filed_as), "posting-lists")
-    asked = (wanted.where("vec_id = query").dropDuplicates(["query"]).select(F.array("query").alias("ids"), "vector")
-             .mapInArrow(_filed(centroids, SEARCH_RATIO, BEAM), filed_as))
-
-    parts = filed.groupBy("list").agg(F.ceil(F.count("*") / PART_LENGTH).cast("int").alias("parts"))    # a row per centroid
-    asked = (asked.join(F.broadcast(parts), "list")
-             .select(F.col("list").alias("of_list"), F.col("ids")[0].alias("query"), "vector",
-                     F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part")))
-    filed = filed.join(F.broadcast(parts), "list").select("list", "ids", "vector", F.pmod(F.xxhash64("ids"), "parts").cast("int").alias("part"))
+    filed = keep(spark, index.mapInArrow(_filed(centroids), "list int, first boolean, ids array<long>, vector array<double>"), "posting-lists")
+    parts = keep(spark, filed.groupBy("list").agg(F.ceil(F.count("*") / PART_LENGTH).cast("int").alias("parts"),      # a row per centroid
+                                                  F.sum(F.when(F.col("first"), F.size("ids")).otherwise(0)).alias("held")), "list-lengths")
+    lengths = parts.select("list", "held").toArrow()
+    held = np.zeros(len(centroids.at), np.int64)
+    held[lengths["list"].to_numpy()] = lengths["held"].to_numpy()
+    asked = (wanted.where("vec_id = query").dropDuplicates(["query"]).select("query", "vector")
+             .mapInArrow(_asked(centroids, held, k + 1), "of_list int, query long, vector array<double>"))      # one may be the query itself
+
+    asked = (asked.join(F.broadcast(parts), F.col("of_list") == F.col("list"))
+             .select("of_list", "query", "vector", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part")))
+    filed = (filed.join(F.broadcast(parts), "list")
+             .select("list", "ids", "vector", F.pmod(F.xxhash64("ids"), "parts").cast("int").alias("part")))
     found = (asked.groupBy("of_list", "of_part").cogroup(filed.groupBy("list", "part"))
              .applyInArrow(_scored(k + 1), "query long, ids array<long>, score double"))
 

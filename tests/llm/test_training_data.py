@@ -202,6 +202,15 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors.nearest(spark, table.limit(0), table).count() == 0
 
 
+def test_short_lists_dont_shorten_results(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_LENGTH", 1)          # every vector is alone in its list
+    vectors = np.random.default_rng(6).normal(size=(60, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for rows, hits in ((60, 5), (4, 3)):
+        some = table.where(f"vec_id < {rows}")
+        assert Counter(r["query_id"] for r in nearest_vectors.nearest(spark, some, some).collect()) == dict.fromkeys(range(rows), hits)
+
+
 def test_models_learn_and_empty_tables_pass(spark):
     texts = [("the cat and the dog were on the hill " * 3, "en"), ("le chat et le chien sur la colline " * 3, "fr")] * 20
     docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
