@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding the whole text again.
 
 A document's pre-tokens lie in segments, the leaves of a binary tree whose nodes hold the characters and
-tokens below them. An edit is found by descending on characters. Pre-tokens before it can't change, except
-the one that touches it; after it they are split anew until they fall on a segment's old start, from where
+tokens below them. An edit is found by descending on characters. Pre-tokens that end more than a character
+before it can't change; after it they are split anew until they fall on a segment's old start, from where
 everything is as before. Only that region is encoded again, and the sums above it are renewed."""
 
 from __future__ import annotations
@@ -71,8 +71,9 @@ class TokenTree:
 
     def edit(self, text: str, start: int, end: int, length: int) -> None:
         """Take in that characters ``start`` to ``end`` became ``length`` others, which gave ``text``. A pre-token
-        may also depend on the character after it, so the one that ends where the edit starts is split again."""
-        leaf, at = self.leaf_at(start)
+        may also depend on the two characters after it: an apostrophe on both letters of 're, and white space on
+        its last character, which it leaves to a word that follows. So those that end there are split again."""
+        leaf, at = self.leaf_at(start - 1)
         last, old_end = leaf, at + self.chars[leaf]     # the leaves that the region replaces, and their old end
         moved = length - (end - start)
         begin, place, tokens = at, at, 0

@@ -90,6 +90,20 @@ def test_token_trees_follow_random_edits():
             assert tree.total == sum(counts[w] for w in tokenizers.split_words(text))
 
 
+def test_token_trees_follow_edits_at_every_segment_boundary(monkeypatch):
+    monkeypatch.setattr(token_trees, "SEGMENT", 1)
+    counts, rng = token_trees.WordCounts(tokenizers.read_vocabulary().encode), random.Random(2)
+    pieces = ["'", "r", "e", "l", "v", "you", " ", " ", "\n", "7", "."]
+    for text in ["you'r", "a \n b", *("".join(rng.choices(pieces, k=9)) for _ in range(300))]:
+        for start in range(len(text) + 1):
+            for end in {start, min(start + 2, len(text))}:
+                for new in ("", "e", "l", " ", "\n", "'", "x y"):
+                    tree = token_trees.TokenTree(text, counts)
+                    edited = token_trees.apply_edits(text, tree, [(start, end, new)])
+                    now = token_trees.TokenTree(edited, counts)
+                    assert tree.total == now.total, (text, start, end, new)
+
+
 def test_patterns_drop_short_matches_and_entropy_adds_unknown_keys(spark):
     # made-up credentials
     text = 'é Token = "abcdef" pwd secret=abc; AKIA' + "B7" * 8 + " AKIASHORT " + "0f" * 12 + " key qR7xV2mK9pL4wZ8nT3bY6c and-some-long-ordinary-words"
