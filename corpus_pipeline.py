@@ -22,11 +22,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word n-grams. Rows
-    with the same id count as one document."""
-    groups = ngram_join.group_similar(spark, docs, ngram_join.Similarity(words=5, percent=80))
-    dropped = keep(spark, groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group that shares four fifths of its five-word n-grams. Every row
+    is a document of its own, also where ids repeat or are missing."""
+    numbered = keep(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.group_similar(spark, numbered.select(F.col("_row").alias("doc_id"), "text"), ngram_join.Similarity(words=5, percent=80))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return numbered.join(keep(spark, kept, "distinct-documents"), "_row", "left_semi").select(*docs.columns)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from corvid.llm import (byte_pairs, language_mixture, line_quality, mixing, nearest_vectors, ngram_join, quality_rules,
                         secrets, token_trees, tokenizers, web_archives)
 from corvid.llm.common import keep
@@ -63,6 +64,15 @@ def test_similar_texts_form_the_same_groups_as_all_pairs(spark, words, percent):
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == groups_by_hand(texts, words, percent)
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    text = {c: " ".join(f"{c}{i}" for i in range(40)) for c in "abcde"}
+    rows = [(1, text["a"]), (0, text["a"] + " more"), (1, text["b"]), (2, text["c"]), (2, text["c"]), (None, text["d"]), (None, text["d"]),
+            (None, text["e"]), (3, text["e"]), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()))
+    assert left == Counter([rows[1], rows[2], rows[3], rows[5], rows[8], rows[9], rows[10]])
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
     texts = [*made_up(40), "it's 12,5 %　a\x1c\x85b  c \n\n d", "'S don't ", "日本語 😀"]
     vocabulary = tokenizers.read_vocabulary()
