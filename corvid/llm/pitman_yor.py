@@ -61,23 +61,27 @@ def tables_for(customers: np.ndarray, weight: np.ndarray, discount: float, seed:
 
     For up to EXACT customers, each number of tables has the weight of all ways to fill them. Further ones take
     their seats one after another, and in steps of a sixteenth once there are many."""
-    tables, ways = np.minimum(customers, 1), np.ones(1)
+    order = np.argsort(-customers, kind="stable")
+    customers, weight, seed, ways = customers[order], weight[order], seed[order], np.ones(1)
+    falling = -customers
+    tables = np.minimum(customers, 1)
+    with_more = lambda n: int(np.searchsorted(falling, -n, "left"))     # dishes with more than n customers come first
     for n in range(2, EXACT + 1):
         t = np.arange(1, n + 1)
         ways = np.append(0, ways) + np.append((n - 1 - discount * t[:-1]) * ways, 0)
-        of = np.flatnonzero(np.minimum(customers, EXACT) == n)
-        upto = np.cumsum(ways * weight[of, None]**t, 1)
-        tables[of] = 1 + (upto[:, :-1] < chance(seed[of], 1)[:, None] * upto[:, -1:]).sum(1)
-    seated, draw, open_ = np.minimum(customers, EXACT), 1, np.flatnonzero(customers > EXACT)
-    while len(open_):
+        of = slice(with_more(n) if n < EXACT else 0, with_more(n - 1))
+        upto = np.cumsum(ways[:, None] * np.multiply.accumulate(np.broadcast_to(weight[of], (n, len(weight[of])))), 0)
+        tables[of] = 1 + (upto[:-1] < chance(seed[of], 1) * upto[-1]).sum(0)
+    seated, draw = EXACT, 1
+    while left := with_more(seated):
         draw += 1
-        n = seated[open_]
-        more = np.minimum(customers[open_] - n, np.maximum(1, n >> 4))
-        new = weight[open_] / (weight[open_] + n - discount * tables[open_])
-        tables[open_] += np.floor(more * new + chance(seed[open_], draw)).astype(np.int64)
-        seated[open_] += more
-        open_ = open_[seated[open_] < customers[open_]]
-    return tables
+        step = max(1, seated >> 4)
+        new = weight[:left] / (weight[:left] + seated - discount * tables[:left])
+        tables[:left] += np.floor(np.minimum(customers[:left] - seated, step) * new + chance(seed[:left], draw)).astype(np.int64)
+        seated += step
+    out = np.empty_like(tables)
+    out[order] = tables
+    return out
 
 
 # --- chunks ---------------------------------------------------------------------------------------
@@ -229,7 +233,7 @@ def _word_totals(before: Shared, sweep: int):
 
 
 def seated(chunk: Chunk, taught: np.ndarray, numbers: np.ndarray | None, before: Shared, sweep: int) -> np.ndarray:
-    """The tables of each pair in a sweep, after one that left ``numbers``; in sweep 0, a table for each pair."""
+    """The tables of pairs taught so often, in a sweep after one that left ``numbers``; in sweep 0, one each."""
     tables = np.minimum(taught, 1)
     if not sweep:
         return tables
@@ -281,7 +285,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
     def sweeping(sweep: int, before: Shared):
         def swept(own: pa.Table, told: pa.Table) -> pa.Table:
             row, chunk, pair, numbers = read(own, told)
-            tables = seated(chunk, pair[:, 0], numbers.get(sweep - 1), before, sweep) * pair[:, 1]
+            tables = seated(chunk, pair[:, 0] * pair[:, 1], numbers.get(sweep - 1), before, sweep)
             n = len(chunk.words)
             sums = [np.bincount(at, what, n) for at, what in ((chunk.second, chunk.taught), (chunk.first, tables), (chunk.second, tables))]
             release_memory()
