@@ -101,7 +101,7 @@ def build_manifest(spark: SparkSession, rows: DataFrame) -> DataFrame:
     is its tree's root. An empty table gives no rows."""
     name = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))      # null first
     leaves = rows.select(name.alias("tree"), "key", "leaf", F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("own"))
-    blocks, subroots = _proved(spark, _placed(spark, leaves))
+    blocks, subroots = _proved(spark, _placed(spark, keep(spark, leaves, "leaves")))       # sorting reads them twice
     groups, roots = _proved(spark, _placed(spark, subroots.select(
         F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"), F.struct("tree", "total").alias("own"))))
     groups = (groups.select("above", F.explode(_flanks()).alias("f"), "tree").join(F.broadcast(roots.drop("total")), "tree")       # one row
