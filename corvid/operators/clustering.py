@@ -184,6 +184,53 @@ def _run_updates(spark: SparkSession, weighted: DataFrame, seeds: Sequence[tuple
                 f.result()
 
 
+def fit_together(weighted: DataFrame, seeds: Sequence[Sequence[tuple[int, int]]], state_dir: str, eta: float = 20.0,
+                 max_iter: int = 120) -> list[Fit]:
+    """Like ``fit`` for several sets of seeds, all advancing in the same aggregate: every position counts for its nearest
+    centroid of each unfinished fit. Clusters are numbered through all sets, so that one trace holds them all."""
+    spark, weighted = weighted.sparkSession, weighted.persist()
+    starts = [sum(map(len, seeds[:i])) for i in range(len(seeds))]
+    centroids, updates, shifts = [list(s) for s in seeds], [0] * len(seeds), [eta] * len(seeds)
+
+    def take_in(iteration: int, rows: Sequence[tuple]) -> None:
+        """Rows (cluster, old x and y, new x and y, shift) of one update."""
+        moved = {r[0]: r for r in rows}
+        for i, start in enumerate(starts):
+            own = [moved[start + c] for c in range(len(seeds[i])) if start + c in moved]
+            if own:
+                centroids[i], updates[i], shifts[i] = [(r[3], r[4]) for r in own], iteration, sum(r[5] for r in own)
+
+    try:
+        done: dict[int, list[tuple]] = {}
+        for r in read_trace(spark, state_dir):
+            done.setdefault(r["iteration"], []).append((r["cluster"], r["old_x"], r["old_y"], r["new_x"], r["new_y"], r["shift"]))
+        for iteration, rows in done.items():
+            take_in(iteration, rows)
+        while going := [i for i in range(len(seeds)) if (not updates[i] or shifts[i] >= eta) and updates[i] < max_iter]:
+            near = F.array(*[nearest_centroid("x", "y", centroids[i])["cluster"] + starts[i] for i in going])
+            means = (weighted.select("x", "y", "w", F.explode(near).alias("cluster")).groupBy("cluster")
+                     .agg(F.sum(F.col("x") * F.col("w")).alias("sx"), F.sum(F.col("y") * F.col("w")).alias("sy"), F.sum("w").alias("sw"))
+                     .selectExpr("cluster", "sx div sw AS x", "sy div sw AS y").collect())      # a row per centroid
+            new = {r["cluster"]: (r["x"], r["y"]) for r in means}
+            rows = []
+            for i in going:
+                for c, (x, y) in enumerate(centroids[i], starts[i]):
+                    to = new.get(c, (x, y))
+                    rows.append((c, x, y, *to, (x - to[0])**2 + (y - to[1])**2))
+            iteration = updates[going[0]] + 1
+            _write_update(spark, state_dir, iteration, rows)
+            take_in(iteration, rows)
+        return [Fit(c, n, s < eta, True) for c, n, s in zip(centroids, updates, shifts)]
+    finally:
+        weighted.unpersist()
+
+
+def total_distances(weighted: DataFrame, fits: Sequence[Sequence[tuple[int, int]]]) -> list[int]:
+    """For each set of centroids, the squared distances of all points to their nearest one, added up."""
+    sums = [F.coalesce(F.sum(nearest_centroid("x", "y", c)["dist2"] * F.col("w")), F.lit(0)).alias(str(i)) for i, c in enumerate(fits)]
+    return list(weighted.agg(*sums).first())
+
+
 def trace_frame(spark: SparkSession, state_dir: str) -> DataFrame:
     """(iteration, cluster, old_x, old_y, new_x, new_y, shift) for every recorded update."""
     return _finished_trace(spark, state_dir).select(

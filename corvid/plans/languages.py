@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.functions.text import tokens_sql
 from corvid.operators import terms as TM
+from corvid.operators.keywords import keywords, words_per_text
+from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources.articles import (ARTICLES_CTE_SQL, ARTICLES_SQL, articles,
                                      ingest_articles as parse_articles, parse_article_lines)
@@ -88,6 +90,14 @@ def language_occurrences(spark: SparkSession, data_dir: str, term: str = "Scala"
     return TM.term_occurrences(_articles(spark, data_dir), term)
 
 
+def article_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """(article_id, rank, word, tf, df, score): the k words that characterize each article best. How often each word
+    occurs in each article is stored in ``<out>/words``."""
+    words = stored(spark, f"{out_dir or run_folder(spark, 'article_keywords')}/words", lambda: words_per_text(_articles(spark, data_dir)),
+                   made_from=data_dir)
+    return keywords(words, k)
+
+
 # --- reference SQL (DuckDB dialect) over the raw wiki_lines table ------------------------------
 
 _MENTIONS_CTE = ARTICLES_CTE_SQL + ", _langs(lang, i) AS (VALUES " + ", ".join(
@@ -127,3 +137,11 @@ SELECT 'Scala' AS term, count(*) AS n_articles FROM _mentions WHERE lang = 'Scal
 
 LANGUAGE_INDEX_SQL = "WITH " + _MENTIONS_CTE + """
 SELECT lang, list(article_id ORDER BY article_id) AS article_ids FROM _mentions GROUP BY lang"""
+
+ARTICLE_KEYWORDS_SQL = "WITH " + ARTICLES_CTE_SQL + """,
+_words AS (SELECT article_id, unnest(string_split(text, ' ')) AS word FROM articles),
+_tf AS (SELECT article_id, word, count(*) AS tf FROM _words WHERE word != '' GROUP BY article_id, word),
+_df AS (SELECT word, count(*) AS df FROM _tf GROUP BY word),
+_scored AS (SELECT article_id, word, tf, df, round(tf * ln((SELECT count(*) FROM articles) / df), 6) AS score FROM _tf JOIN _df USING (word))
+SELECT article_id, CAST(row_number() OVER (PARTITION BY article_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, tf, df, score
+FROM _scored QUALIFY rank <= 10"""

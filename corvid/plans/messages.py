@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
+from corvid.operators.terms import LANGUAGES
 from corvid.session import read_table, run_folder
 from corvid.sources import files
 from corvid.sources.tweets import (ISO_UTC, TWEET_COLUMNS, first_copy_per_id, ingest_tweets as parse_tweets,
                                    parse_tweet_lines)
+from corvid.streaming.mentions import read_mention_counts, start_mention_counts
 
 
 NESTED_MESSAGE_SCHEMA = ("tweet_id BIGINT, created_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
@@ -62,6 +64,16 @@ def names_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("location").agg(F.sort_array(F.collect_list("user_name")).alias("names"))
 
 
+def language_mentions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(day, lang, n_messages): messages that mention a language, by the day they were created. The lines are taken in as a
+    stream; a further call with the same ``out_dir`` takes in what has landed since."""
+    out = out_dir or run_folder(spark, "language_mentions")
+    lines = f"{data_dir.rstrip('/')}/tweet_lines.[p]arquet"       # a stream takes a plain path for a folder, a pattern also for a file
+    for query in start_mention_counts(spark, lines, out):
+        query.awaitTermination()
+    return read_mention_counts(spark, out).withColumnRenamed("term", "lang")
+
+
 # --- reference SQL (DuckDB dialect) over the raw tweet_lines table -----------------------------
 
 _MESSAGES_CTE = f"""
@@ -97,3 +109,8 @@ GROUP BY word"""
 NAMES_BY_LOCATION_SQL = "WITH " + _MESSAGES_CTE + """
 SELECT location, coalesce(list_sort(list_distinct(list(user_name))), []) AS names
 FROM messages GROUP BY location"""
+
+LANGUAGE_MENTIONS_SQL = "WITH " + _MESSAGES_CTE + f"""
+SELECT CAST(created_at AS DATE) AS day, lang, count(*) AS n_messages
+FROM (SELECT created_at, unnest(list_distinct({tokens_sql('text')})) AS lang FROM messages)
+WHERE lang IN (""" + ", ".join(f"'{name}'" for name in LANGUAGES) + ") GROUP BY day, lang"

@@ -3,6 +3,8 @@ statistics, points for clustering, seeds, integer k-means and the cluster report
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.operators import clustering, postings as P, sampling
@@ -287,6 +289,26 @@ def kmeans_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return clustering.trace_frame(spark, f"{out}/state")
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None = None, ks: Sequence[int] = (15, 30, 45, 60),
+                         seed: int = 42, eta: float = 20.0, max_iter: int = 120) -> DataFrame:
+    """(k, updates, converged, total_dist2) for several cluster counts: how many updates the fit from the stratified seeds
+    took, whether the last one moved less than ``eta``, and the squared distances of all points to their nearest
+    centroid. Each k has to be a multiple of the number of languages. A rerun with the same ``out_dir`` resumes."""
+    ks = sorted(set(ks))
+    if not ks or any(k <= 0 or k % len(LANGUAGES) for k in ks):
+        raise ValueError(f"every k must be a positive multiple of {len(LANGUAGES)}")
+    out = out_dir or run_folder(spark, "choose_cluster_count")
+    typed = land_posting_lines(spark, data_dir, out)
+    points = stored(spark, f"{out}/points", lambda: P.question_vectors(typed, 50000), made_from=data_dir)
+    weighted = stored(spark, f"{out}/weighted_points", lambda: clustering.weighted_points(points), made_from=data_dir)
+    seeds = [_seed_list(stored(spark, f"{out}/seeds-{k}", lambda: sampling.sample_stratified(points, _strata(50000), k, seed),
+                               made_from=f"{data_dir} {seed=}")) for k in ks]
+    fits = clustering.fit_together(weighted, seeds, f"{out}/state-{'-'.join(map(str, ks))}", eta, max_iter)
+    totals = clustering.total_distances(weighted, [f.centroids for f in fits])
+    return spark.createDataFrame([(k, f.iterations, f.converged, t) for k, f, t in zip(ks, fits, totals)],
+                                 "k int, updates int, converged boolean, total_dist2 long")
+
+
 def centroid_distance_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(cluster_a, cluster_b, dist2) between every ordered pair of final centroids."""
     return clustering.distance_matrix(kmeans_fit(spark, data_dir, out_dir))

@@ -7,13 +7,18 @@ a job never overwrites or mixes with earlier output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import islice
+from struct import pack
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.serializers import NoOpSerializer
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
+LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 
 
 def write_pairs_as_text(df: DataFrame, path: str, key: str = "word", value: str = "n") -> None:
@@ -76,12 +81,31 @@ def range_layout(df: DataFrame, key: str, n_files: int, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _typed_pairs(rows: Iterator[Row]) -> Iterator[bytes]:
+    """Batches of (text, 64-bit integer) in pickle's format. Python's own pickler writes small integers as 32-bit ones, and
+    Hadoop would store each under the type it came with."""
+    while batch := list(islice(rows, 1000)):
+        pairs = []
+        for key, n in batch:
+            text = key.encode()
+            pairs.append(b"X" + pack("<I", len(text)) + text + b"\x8a\x08" + pack("<q", n) + b"\x86")
+        yield b"\x80\x02](" + b"".join(pairs) + b"e."
+
+
+def write_key_values(pairs: DataFrame, path: str, output_format: str = SEQUENCE_OUTPUT_FORMAT) -> None:
+    """Store (string, bigint) rows without nulls in a new folder through a Hadoop output format class, as Text and
+    LongWritable. The rows cross into Python once, at the file boundary only."""
+    context = pairs.sparkSession.sparkContext
+    pickled = pairs.rdd.mapPartitions(_typed_pairs)._reserialize(NoOpSerializer())
+    context._jvm.PythonRDD.saveAsNewAPIHadoopFile(pickled._jrdd, True, path, output_format, TEXT_WRITABLE, LONG_WRITABLE, None, None,
+                                                  context._jvm.java.util.HashMap())
+
+
 def sequence_file_roundtrip(spark: SparkSession, pairs: DataFrame, path: str,
                             key: str = "word", value: str = "n") -> DataFrame:
-    """Store (key, value) pairs as a Hadoop SequenceFile with a text key and read them back.
-    The rows cross into Python once, at the file boundary only."""
-    pairs.select(key, value).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
-    back = spark.sparkContext.sequenceFile(path)
+    """Store (key, value) pairs as a Hadoop SequenceFile with text keys and long values and read them back."""
+    write_key_values(pairs.select(key, F.col(value).cast("bigint")), path)
+    back = spark.sparkContext.sequenceFile(path, TEXT_WRITABLE, LONG_WRITABLE)
     return spark.createDataFrame(back, f"{key} STRING, {value} BIGINT")
 
 
@@ -91,10 +115,8 @@ def hadoop_format_roundtrip(spark: SparkSession, pairs: DataFrame, path: str,
                             key: str = "word", value: str = "n") -> DataFrame:
     """Store (key, value) pairs through a pluggable Hadoop output format class and read them back
     through the matching input format class."""
-    pairs.select(key, value).rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
-        path, output_format, keyClass=TEXT_WRITABLE)
-    back = spark.sparkContext.newAPIHadoopFile(path, input_format, TEXT_WRITABLE,
-                                               "org.apache.hadoop.io.Writable")
+    write_key_values(pairs.select(key, F.col(value).cast("bigint")), path, output_format)
+    back = spark.sparkContext.newAPIHadoopFile(path, input_format, TEXT_WRITABLE, LONG_WRITABLE)
     return spark.createDataFrame(back, f"{key} STRING, {value} BIGINT")
 
 

@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from corvid.operators import clustering as C, postings as P, sampling
 from corvid.operators.terms import LANGUAGES
+from corvid.plans import qa
 
 
 def _postings(spark, rows):
@@ -210,3 +213,16 @@ def test_rank_range_count_follows_the_answer_count(spark, scratch):
     assert ranks == list(range(1, 3001))
     parts = spark.read.parquet(f"{scratch}/rank/answers_by_range").select("part").distinct().count()
     assert parts >= 25
+
+
+def test_fits_advance_together_like_alone(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001")
+    found = {r["k"]: r for r in qa.choose_cluster_count(spark, path, f"{scratch}/all", ks=(45, 15)).collect()}
+    assert set(found) == {15, 45}
+    for k, row in found.items():
+        weighted, alone = qa._fit(spark, path, f"{scratch}/{k}", 50000, k, 42, 20.0, 120, None)
+        assert (row["updates"], row["converged"]) == (alone.iterations, alone.converged)
+        points = [tuple(p) for p in weighted.collect()]
+        assert row["total_dist2"] == sum(w * min((x - a)**2 + (y - b)**2 for a, b in alone.centroids) for x, y, w in points)
+    again = qa.choose_cluster_count(spark, path, f"{scratch}/all", ks=(15, 45)).collect()
+    assert {r["k"]: r for r in again} == found

@@ -108,3 +108,12 @@ def test_stored_rebuilds_what_was_never_finished_and_refuses_other_parameters(sp
     assert stored(spark, path, lambda: spark.range(9), made_from="seed=1").count() == 7
     with pytest.raises(ValueError, match="seed=1"):
         stored(spark, path, lambda: spark.range(9), made_from="seed=2")
+
+
+def test_key_values_are_long_whatever_their_size(spark, scratch):
+    rows = [("small", 1), ("", -7), ("é", 2**31 - 1), ("large", 2**31), ("larger", 2**62), ("least", -2**63)]
+    files.write_key_values(spark.createDataFrame(rows, "word string, n long").repartition(2), f"{scratch}/kv")
+    heads = [open(f, "rb").read(200) for f in glob.glob(f"{scratch}/kv/part-*")]
+    assert heads and all(b"hadoop.io.LongWritable" in head for head in heads)
+    found = spark.sparkContext.sequenceFile(f"{scratch}/kv").collect()
+    assert sorted(found) == sorted(rows)

@@ -54,6 +54,7 @@ JOBS = [
     (languages.rank_languages_fused, languages.RANK_MENTIONED_LANGUAGES_SQL),
     (languages.language_cooccurrence, languages.LANGUAGE_COOCCURRENCE_SQL),
     (languages.language_occurrences, languages.SCALA_OCCURRENCES_SQL),
+    (languages.article_keywords, languages.ARTICLE_KEYWORDS_SQL),
     (time_use.classify_activity_columns, time_use.ACTIVITY_FAMILIES_SQL),
     (time_use.time_use_summary, time_use.TIME_USE_SUMMARY_SQL),
     (time_use.time_use_report, time_use.TIME_USE_REPORT_SQL),
@@ -65,6 +66,7 @@ JOBS = [
     (time_use.recode_survey_missing, time_use.RECODE_MISSING_SQL),
     (messages.ingest_tweets, messages.MESSAGES_SQL),
     (messages.messages_json_roundtrip, messages.MESSAGES_SQL),
+    (messages.language_mentions_stream, messages.LANGUAGE_MENTIONS_SQL),
     (messages.tweet_word_count, messages.MESSAGE_WORD_COUNT_SQL),
     (storage.postings_csv_roundtrip, TYPED_POSTINGS_SQL),
     (storage.postings_hash_layout, TYPED_POSTINGS_SQL),

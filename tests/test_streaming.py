@@ -1,5 +1,6 @@
 import datetime as dt
 
+from corvid.streaming.mentions import read_mention_counts, start_mention_counts
 from corvid.streaming.messages import TWEET_LINES_SCHEMA, read_messages, start_message_ingest
 
 
@@ -29,3 +30,23 @@ def test_stream_keeps_first_copy_and_sets_bad_lines_apart(spark, scratch):
     assert got == {1: t(2026, 1, 1, 10), 2: t(2026, 1, 1, 11), 3: t(2026, 1, 2, 9),
                    4: t(2026, 1, 1, 12), 5: t(2026, 3, 1, 9)}
     assert [r["line_id"] for r in spark.read.parquet(f"{out}/rejected").collect()] == [2]
+
+
+def test_mentions_do_not_depend_on_how_messages_land(spark, scratch):
+    """Made-up messages, some landing again, some with an earlier copy that says something else, in several splits."""
+    t = dt.datetime
+    line = '{"id": %d, "created_at": "2026-01-0%dT10:00:00Z", "text": "%s"}'
+    rows = [(0, t(2026, 1, 9), line % (1, 1, "Java and Scala")), (1, t(2026, 1, 9), line % (2, 1, "Java, Java")),
+            (2, t(2026, 1, 8), line % (1, 2, "Java Java")), (3, t(2026, 2, 9), line % (2, 1, "Java, Java")),
+            (4, t(2026, 2, 9), line % (3, 1, "no language")), (5, t(2026, 1, 7), line % (3, 3, "Perl")),
+            (6, t(2026, 1, 7), "{broken"), (7, t(2026, 1, 8), line % (1, 5, "PHP")), (8, t(2026, 1, 9), line % (4, 2, "Java"))]
+    want = {(dt.date(2026, 1, 2), "Java"): 2, (dt.date(2026, 1, 1), "Java"): 1, (dt.date(2026, 1, 3), "Perl"): 1}
+    for number, split in enumerate([[rows], [rows[:3], rows[3:]], [rows[6:], rows[3:6], rows[:3]]]):
+        landing, out = f"{scratch}/landing{number}", f"{scratch}/counts{number}"
+        for part in split:
+            _land(spark, landing, part)
+            for query in start_mention_counts(spark, landing, out):
+                query.awaitTermination(120)
+        found = {(r.day, r.term): r.n_messages for r in read_mention_counts(spark, out).collect()}
+        assert found == want
+        assert [r.line_id for r in spark.read.parquet(f"{out}/rejected").collect()] == [6]
