@@ -118,8 +118,10 @@ def time_use_summary_typed(summary: DataFrame) -> DataFrame:
 
 def mean_hours(hours: str, decimals: int = 1) -> str:
     """SQL for the mean of an hours column, rounded half away from zero. The minutes are added up as
-    decimals and divided once, so the result doesn't depend on the order of rows."""
-    return f"CAST(ROUND(SUM(CAST({hours} * 60 AS DECIMAL(18, 6))) / (60 * COUNT({hours})), {decimals}) AS DOUBLE)"
+    decimals and divided once, so the result doesn't depend on the order of rows. Hours too large for
+    that, which no day has, are averaged as they are."""
+    exact = f"SUM(TRY_CAST({hours} * 60 AS DECIMAL(18, 6))) / (60 * COUNT({hours}))"
+    return f"CASE WHEN MAX(ABS({hours})) < 1e9 THEN CAST(ROUND({exact}, {decimals}) AS DOUBLE) ELSE ROUND(AVG({hours}), {decimals}) END"
 
 
 def time_use_grouped(summary: DataFrame, decimals: int = 1) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corvid.operators import survey as S
 from corvid.session import read_table, run_folder
 from corvid.sources import files
-from corvid.sources.survey import Survey, ingest_survey
+from corvid.sources.survey import Survey, ingest_survey, land_survey
 
 
 def _survey(spark: SparkSession, data_dir: str) -> Survey:
@@ -38,10 +38,9 @@ def time_use_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_use_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean daily hours per (working, sex, age), one decimal. Malformed survey lines are kept in
-    ``<out>/rejected``; the report, ordered by the three labels, is stored in ``<out>/report``."""
+    ``<out>/lines/accepted=false``; the report, ordered by the three labels, is stored in ``<out>/report``."""
     out = out_dir or run_folder(spark, "time_use_report")
-    sv = _survey(spark, data_dir)
-    sv.rejected.write.parquet(f"{out}/rejected")
+    sv = land_survey(read_table(spark, data_dir, "survey_lines"), f"{out}/lines")
     report = S.time_use_grouped(S.time_use_summary(sv.records, sv.columns, sv.col))
     report.coalesce(1).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").orderBy(*S.REPORT_KEYS)

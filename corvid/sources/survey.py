@@ -51,9 +51,8 @@ def survey_header(lines: DataFrame) -> list[str]:
     return names
 
 
-def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
-    """Typed respondent records and rejected lines of survey CSV lines."""
-    columns = columns or survey_header(lines)
+def parse_survey_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Every data line as (line_id, line, <id column>, values, accepted)."""
     n = len(columns)
     data = lines.where(F.col("line_no") > 1).select("line_id", "line", F.split("line", ",", -1).alias("_f"))
     # Each line is checked with one pattern covering all fields; only well-formed lines are cast.
@@ -65,12 +64,31 @@ def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
                                         lambda x: F.trim(x, F.lit(" \t")).try_cast("double"))).alias("values"))
     ok = (F.col("_wf") & (F.col(columns[0]) != "")
           & F.forall("values", lambda v: v.isNotNull()))
-    checked = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    records = rows_where(checked, "_ok", [columns[0], "values"])
-    rejected = rows_where(checked, ~F.col("_ok"), ["line_id", "line"])
+    return typed.select("line_id", "line", columns[0], "values", F.coalesce(ok, F.lit(False)).alias("accepted"))
+
+
+def ingest_survey(lines: DataFrame, columns: list[str] | None = None) -> Survey:
+    """Typed respondent records and rejected lines of survey CSV lines."""
+    columns = columns or survey_header(lines)
+    checked = parse_survey_lines(lines, columns)
+    records = rows_where(checked, "accepted", [columns[0], "values"])
+    rejected = rows_where(checked, ~F.col("accepted"), ["line_id", "line"])
     return Survey(records, rejected, columns)
 
 
+def land_survey(lines: DataFrame, path: str) -> Survey:
+    """Like ``ingest_survey``, with the lines parsed once into a new folder: records under ``accepted=true``,
+    rejected lines under ``accepted=false``."""
+    columns = survey_header(lines)
+    kept = lambda name: F.when(F.col("accepted"), F.col(name)).alias(name)
+    (parse_survey_lines(lines, columns)
+     .select("line_id", F.when(~F.col("accepted"), F.col("line")).alias("line"), kept(columns[0]), kept("values"), "accepted")
+     .write.partitionBy("accepted").parquet(path))
+    landed = lines.sparkSession.read.parquet(path)
+    accepted = F.col("accepted").cast("boolean")
+    return Survey(landed.where(accepted).select(columns[0], "values"), landed.where(~accepted).select("line_id", "line"), columns)
+
+
 def read_wide_csv(spark, path: str) -> Survey:
     """Survey records straight from CSV files that start with a header line. The files are read as
     text lines and typed by the same rules as the landing lines; ``line_id`` is the position of a

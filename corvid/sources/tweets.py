@@ -1,7 +1,8 @@
 """Short-message JSON lines -> one typed row per message id.
 
 Lines are parsed with a fixed nested schema. A line is accepted when it is a JSON object whose
-``id`` is an integer and whose ``created_at`` is an ISO-8601 UTC time (``YYYY-MM-DDTHH:MM:SS[.f]Z``).
+``id`` is an integer and whose ``created_at`` is an ISO-8601 UTC time (``YYYY-MM-DDTHH:MM:SS[.f]Z``; other
+ways to write UTC, such as ``+00:00``, are rejected).
 The user's name and location are flattened. When a message lands several times (redeliveries, late
 copies), the copy with the smallest ``received_at``, then smallest ``line_id``, is kept; that choice
 is an ordinary aggregate, so it is computed map-side before the shuffle.
@@ -40,12 +41,15 @@ def utc_text_to_timestamp(text) -> F.Column:
 
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and an ``accepted`` flag."""
-    # Strict JSON without single-quoted strings. Read as the elements of an array, a line with a second
-    # value or anything else after its object doesn't parse as an array of one.
-    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(TWEET_JSON_SCHEMA),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = (lines.select("line_id", "received_at", "line", F.when(F.ltrim("line").startswith("{"), listed).alias("all"))
-              .select("line_id", "received_at", "line", F.when(F.size("all") == 1, F.col("all")[0]).alias("m")))
+    # Strict JSON. A line is read as the first element of an array whose second one holds the line's hash: whatever
+    # follows the object in the line keeps that from being an array of these two.
+    mark = F.xxhash64("line").alias("mark")
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"id":'), F.col("mark").cast("string"), F.lit("}]")),
+                         ArrayType(TWEET_JSON_SCHEMA), {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = (lines.select("line_id", "received_at", "line", mark)
+              .select("line_id", "received_at", "line", "mark", F.when(F.ltrim("line", F.lit(" \t\r\n")).startswith("{"), listed).alias("all"))
+              .select("line_id", "received_at", "line",
+                      F.when((F.size("all") == 2) & (F.get("all", F.lit(1))["id"] == F.col("mark")), F.get("all", F.lit(0))).alias("m")))
     created = utc_text_to_timestamp(F.col("m.created_at"))
     return parsed.select(
         "line_id", "line",

@@ -246,3 +246,14 @@ def test_mean_hours_do_not_depend_on_the_order_of_rows(spark):
         rows = spark.createDataFrame([("w", "s", "a", m / 60, m / 60, m / 60) for m in order],
                                      "working string, sex string, age string, primary_needs double, work double, other double").coalesce(1)
         assert time_use_grouped(rows).first()["work"] == 3.0
+
+
+def test_anything_after_a_message_object_is_rejected(spark):
+    """Made-up message lines; white space that JSON allows may stand around the object."""
+    whole = '{"id": %d, "created_at": "2026-01-01T10:00:00Z", "text": "}]"}'
+    lines = [whole % 0, f"\t{whole % 1}", f" \r{whole % 2}\t", f"{whole % 3}] junk", f"{whole % 4}],[1", f"{whole % 5},{whole % 5}",
+             f"{whole % 6} 7", f"[{whole % 7}]", f"{whole % 8},", f" {whole % 9}", '{"id": NaN, "created_at": "2026-01-01T10:00:00Z"}']
+    df = spark.createDataFrame([(i, None, line) for i, line in enumerate(lines)], "line_id long, received_at timestamp_ntz, line string")
+    found = ingest_tweets(df)
+    assert sorted(r.tweet_id for r in found.rows.collect()) == [0, 1, 2]
+    assert sorted(r.line_id for r in found.rejected.collect()) == list(range(3, 11))

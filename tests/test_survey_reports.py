@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import survey as S
+from corvid.plans import time_use
 
 
 def test_column_families_first_match_wins():
@@ -55,3 +57,13 @@ def test_long_form_and_recode(spark):
     assert long == [("r1", "other", "t020101", 30.0), ("r1", "primary", "t010101", 60.0),
                     ("r1", "work", "t050101", 120.0)]
     assert tuple(S.recode_missing(df).collect()[0]) == ("r1", None, None, 30.0)
+
+
+def test_a_huge_value_does_not_stop_the_report(spark, scratch):
+    lines = ["tucaseid,telfs,tesex,teage,t010101,t050101", "1,1,1,30,60,1e13", "2,1,1,30,60,0", "3,1,2,30,1e300,6", "4,x,1,30,0,0"]
+    spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines, 1)], "line_id long, file_name string, line_no int, line string") \
+        .write.parquet(f"{scratch}/survey_lines.parquet")
+    out = f"{scratch}/out"
+    found = {r.sex: (r.primary_needs, r.work) for r in time_use.time_use_report(spark, scratch, out).collect()}
+    assert found == {"male": (1.0, pytest.approx(1e13 / 120)), "female": (pytest.approx(1e300 / 60), 0.1)}
+    assert [r.line_id for r in spark.read.parquet(f"{out}/lines").where("accepted = 'false'").collect()] == [5]
