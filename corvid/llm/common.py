@@ -3,6 +3,11 @@ frequent key from landing in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
+from contextvars import ContextVar
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +21,45 @@ WORD = r"[^\x20\x09-\x0D]+"
 FREQUENT = 1000
 
 
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)     # folders of the result being settled
+
+
 def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back, which
     cuts its lineage: later stages never repeat its work, also after the loss of an executor."""
-    folder = run_folder(spark, name)
+    folder = _new_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    folder = run_folder(spark, name)
+    if (steps := _steps.get()) is not None:
+        steps.append(folder)
+    return folder
+
+
+def settle(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``build`` returns, then drop the tables that it kept on the way."""
+    made: list[str] = []
+    outer = _steps.set(made)
+    try:
+        result = build()
+        _steps.reset(outer)
+        return keep(spark, result, name)
+    finally:
+        if _steps.get() is made:
+            _steps.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keep_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
     """Like ``keep``, with the files split into as many buckets by ``key`` as shuffles have partitions, so that
     a join or grouping by it reads the table where it lies. The catalog holds the table's name only until
     it is read."""
-    folder = run_folder(spark, name)
+    folder = _new_folder(spark, name)
     table = folder.rpartition("/")[2].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(buckets, key).option("path", folder).saveAsTable(table)
@@ -51,12 +82,35 @@ def attach_per_key(rows: DataFrame, per_key: DataFrame, key: str, count: str, sp
     under their ``spread`` column, which matches nothing and deals them out evenly."""
     name = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
     total = per_key.agg(F.sum(count)).first()[0] or 0
-    table = per_key.select(name.alias("_key"), F.struct(*per_key.columns).alias("_found"))
-    frequent = F.col(f"_found.{count}") * FREQUENT > total
-    return (rows.withColumn("_key", name)
-            .join(F.broadcast(table.where(frequent).withColumnRenamed("_found", "_frequent")), "_key", "left")
-            .withColumn("_key", F.when(F.col("_frequent").isNull(), F.col("_key"))
+    by, found, first = (free_name(rows, n) for n in ("key", "found", "frequent"))
+    table = per_key.select(name.alias(by), F.struct(*per_key.columns).alias(found))
+    frequent = F.col(f"{found}.{count}") * FREQUENT > total
+    return (rows.withColumn(by, name)
+            .join(F.broadcast(table.where(frequent).withColumnRenamed(found, first)), by, "left")
+            .withColumn(by, F.when(F.col(first).isNull(), F.col(by))
                         .otherwise(F.concat(F.lit("+"), F.col(spread).cast("string"))))
-            .join(table.where(~frequent), "_key", "left")
-            .withColumn(into, F.coalesce("_frequent", "_found"))
-            .drop("_key", "_frequent", "_found"))
+            .join(table.where(~frequent), by, "left")
+            .withColumn(into, F.coalesce(first, found))
+            .drop(by, first, found))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def number_rows(spark: SparkSession, rows: DataFrame, into: str) -> DataFrame:
+    """``rows`` with a number of its own for each in the column ``into``, the same whenever they are read again. Rows of a
+    Parquet table have the number of their file and their place in it; others are stored first."""
+    path, place, number = (free_name(rows, n) for n in ("path", "place", "number"))
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):       # not Parquet
+            placed = rows.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+            files = sorted(r[0] for r in placed.select(path).distinct().collect())      # which Spark's driver lists anyway
+            numbers = spark.createDataFrame(list(enumerate(files)), f"{number} long, {path} string")
+            return (placed.join(F.broadcast(numbers), path)
+                    .select(*[F.col(f"`{c}`") for c in rows.columns], (F.shiftleft(number, 36) + F.col(place)).alias(into)))
+    return keep(spark, rows.withColumn(into, F.monotonically_increasing_id()), "numbered-rows")

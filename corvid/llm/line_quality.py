@@ -170,8 +170,8 @@ def learn_line_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
                rows["good"].to_numpy().astype(int))
 
 
-def score_documents(docs: DataFrame, model: LineQuality) -> DataFrame:
-    """``docs`` (text and any others) with quality_score, from 0 to 1; null texts count as empty."""
+def score_documents(docs: DataFrame, model: LineQuality, into: str = "quality_score") -> DataFrame:
+    """``docs`` (text and any others) with a score from 0 to 1 in the column ``into``; null texts count as empty."""
     @F.pandas_udf("double")
     def scored(texts):
         out = [np.zeros(0)]
@@ -180,7 +180,7 @@ def score_documents(docs: DataFrame, model: LineQuality) -> DataFrame:
             out.append(model.score(model.document_means(features, size, first)))
         return type(texts)(np.concatenate(out))
 
-    return docs.withColumn("quality_score", scored("text"))
+    return docs.withColumn(into, scored("text"))
 
 
 def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,11 +91,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[floa
                     most: int = MOST_REPEATS) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) with each row as often as the mix takes it and its
     columns as they were. Null texts have no words."""
-    rows = docs.withColumn("mix_size", words_in("text"))
+    rows = docs.select("doc_id", "source", words_in("text").alias("mix_size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_row"))
     sized = keep(spark, rows.select("doc_id", "source", "mix_size"), "text-sizes")
     mixed = mix_sources(rows, plan_mix(spark, sized, weights, most)).where("mix_copies > 0")
-    return (mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return mixed.select("mix_row", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select("mix_row.*")
 
 
 def mix_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ whole sets, and no link between groups is lost."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, runs
-from corvid.llm.common import FREQUENT, attach_per_key, keep
+from corvid.llm.common import FREQUENT, attach_per_key, keep, keep_bucketed, settle
+from corvid.llm.exchange import ASKED, TOLD, answered, asked, part_bits, told
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-COUNTERS = 1 << 20      # that n-grams are counted in, by hash; only the order depends on them
-SLICE = 1 << 12         # counters that travel together
+CHUNK_NGRAMS = 1 << 20  # that can be listed, of the texts of one chunk
+SPARE = 4               # counters for each n-gram that is counted; only the order depends on them
 RANGES = 32             # of the hash, for the filter on the rest of the sets
-MARKS = 1 << 23         # bits that mark the texts whose sets are needed
+MARKS = 8               # bits for each text whose set is needed
+MOST_MARKS = 1 << 27    # beyond, more sets than needed are shuffled, but each once
 TASK_NGRAMS = 1 << 21   # that one hub is compared with in one task
 
 
@@ -68,6 +71,11 @@ class Similarity:
         """How many n-grams of a set of n a text is listed under."""
         return np.where(n > 0, n + (-self.percent * n // 100) + 1, 0)
 
+    @property
+    def first_hashes(self) -> np.uint64:
+        """N-grams below this hash come first in the common order: two and a half times as many as are listed."""
+        return np.uint64(min(2**64 - 1, int(2**64 * 2.5 * (100 - self.percent) / 100)))
+
     def possible(self, n: str, at: str, m: str, to: str) -> Column:
         """Whether sets of sizes ``n`` and ``m`` can link with their first common n-gram at positions ``at``
         and ``to``."""
@@ -79,61 +87,89 @@ class Similarity:
         return 100 * common >= self.percent * (n + m - common)
 
 
-def count_ngrams(docs: DataFrame, how: Similarity) -> np.ndarray:
-    """In how many texts the n-grams of each counter occur, over all texts. Each task counts for itself; the
-    counters are then added up in slices."""
-    def slices(n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        used = np.flatnonzero(n.reshape(-1, SLICE).any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([n[i * SLICE:(i + 1) * SLICE].tobytes() for i in used], pa.binary())],
-                                         ["slice", "counts"])
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, data, starts in pieces(batch["text"]):
-                n += np.bincount((how.sets(data, starts)[0] % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        yield from slices(n)
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for i, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                n[i * SLICE:(i + 1) * SLICE] += np.frombuffer(counts, np.int64)
-        yield from slices(n)
-
-    kind = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(counted, kind).repartition("slice").mapInArrow(added, kind).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    for i, n in zip(rows["slice"].to_pylist(), rows["counts"].to_pylist()):
-        counts[i * SLICE:(i + 1) * SLICE] = np.frombuffer(n, np.int64)
-    return counts
+CHUNK = ("chunk string, ids array<long>, n array<int>, sum1 array<long>, sum2 array<long>, spread array<array<int>>,"
+         " held array<int>, grams binary")
 
 
-def describe_sets(docs: DataFrame, how: Similarity, counts: np.ndarray) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text): the size n of its set, two sums that are equal for equal sets,
-    its first n-grams in the common order, and its n-grams per range of the hash."""
-    order = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint32)
+def _chunks(how: Similarity):
+    """Texts in chunks, each with its set's size n, two sums that are equal for equal sets, its n-grams per range of the
+    hash, and those of its n-grams that can be listed."""
+    def joined(rows: list[tuple]) -> pa.RecordBatch:
+        ids, *columns, grams = zip(*rows)
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().hex]), pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())),
+             *[pa.array([list(np.concatenate(c))], pa.list_(kind)) for c, kind in zip(columns, kinds)],
+             pa.array([np.concatenate(grams).tobytes()], pa.binary())], ["chunk", "ids", "n", "sum1", "sum2", "spread", "held", "grams"])
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
-            for rows, data, starts in pieces(batch["text"]):
+            for part, data, starts in pieces(batch["text"]):
                 gram, first = how.sets(data, starts)
                 n = np.diff(first)
                 text = np.repeat(np.arange(len(n)), n)
-                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(gram + np.uint64(salt)), dtype=np.uint64)))
-                        for salt in (1, 2)]
-                ranked = gram[np.lexsort((gram, order[(gram % COUNTERS).astype(np.int64)], text))]
-                length = how.prefix(n)
-                listed = ranked[np.arange(len(gram)) - np.repeat(first[:-1], n) < np.repeat(length, n)]
+                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(gram + np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
                 spread = np.bincount(text * RANGES + (gram >> np.uint64(59)).astype(np.int64), minlength=len(n) * RANGES)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][rows], pa.array(n, pa.int32()), *[pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums],
-                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), pa.array(listed.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * RANGES, pa.int32()), pa.array(spread, pa.int32()))],
-                    ["doc_id", "n", "sum1", "sum2", "listed", "spread"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        described, "doc_id long, n int, sum1 long, sum2 long, listed array<long>, spread array<int>")
+                held = np.maximum(how.prefix(n), np.bincount(text[gram < how.first_hashes], minlength=len(n)))
+                grams = gram[np.arange(len(gram)) - np.repeat(first[:-1], n) < np.repeat(held, n)]       # a set is in order of hashes
+                rows.append((batch["doc_id"][part], n, *[(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums],
+                             spread.reshape(-1, RANGES), held, grams))
+                size += len(grams)
+                if size >= CHUNK_NGRAMS:
+                    yield joined(rows)
+                    rows, size = [], 0
+        if rows:
+            yield joined(rows)
+    return chunks
+
+
+def _texts_with(_, totals: np.ndarray, place: np.ndarray, __) -> tuple[np.ndarray, list[float]]:
+    return totals[place], []
+
+
+def describe_sets(spark: SparkSession, docs: DataFrame, how: Similarity) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): the size n of its set, two sums that are equal for equal sets, its
+    n-grams per range of the hash, and of the first n-grams in the common order those that other texts have too,
+    each with its place (at).
+
+    The order puts n-grams with a small hash first, and among these the rare ones. So only they have to be counted,
+    in SPARE times as many counters, dealt over tasks, as there are n-grams to count."""
+    chunks = keep_bucketed(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_chunks(how), CHUNK),
+                           "ngram-chunks", "chunk")
+    grams = chunks.agg(F.sum(F.octet_length("grams")) / 8).first()[0] or 0
+    bits, shift = part_bits(grams), np.uint64(64 - int(SPARE * grams + 1).bit_length())
+
+    def counters(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunk's different counters, each n-gram's place among them, and how many n-grams each has."""
+        return np.unique(mixed(grams) >> shift << shift, return_inverse=True, return_counts=True)
+
+    def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, grams in zip(batch["chunk"].to_pylist(), batch["grams"].to_pylist()):
+                different, _, count = counters(np.frombuffer(grams, np.uint64))
+                yield from asked(chunk, different, count[:, None], bits).to_batches()
+
+    def described(own: pa.Table, found: pa.Table) -> pa.Table:
+        [row] = own.to_pylist()
+        grams, held, n = np.frombuffer(row["grams"], np.uint64), np.array(row["held"]), np.array(row["n"])
+        listed, at, length = grams, np.zeros(0, np.int64), np.zeros(len(n), np.int64)
+        if len(grams):
+            different, place, _ = counters(grams)
+            texts = told(found, different, 1)[place, 0]
+            text, late = np.repeat(np.arange(len(n)), held), grams >= how.first_hashes
+            order = np.lexsort((grams, np.where(late, 0, texts), late, text))
+            at = np.arange(len(grams)) - np.repeat(np.cumsum(held) - held, held)
+            chosen = (at < np.repeat(how.prefix(n), held)) & (texts[order] > 1)
+            listed, at, length = grams[order][chosen], at[chosen], np.bincount(text[chosen], minlength=len(n))
+        starts = pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32())
+        return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n": pa.array(n, pa.int32()), "sum1": pa.array(row["sum1"], pa.int64()),
+                         "sum2": pa.array(row["sum2"], pa.int64()), "listed": pa.ListArray.from_arrays(starts, pa.array(listed.view(np.int64))),
+                         "at": pa.ListArray.from_arrays(starts, pa.array(at, pa.int32())), "spread": pa.array(row["spread"], pa.list_(pa.int32()))})
+
+    counts = chunks.select("chunk", "grams").mapInArrow(asking, ASKED).groupBy("part").applyInArrow(answered(_texts_with), TOLD)
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        described, "doc_id long, n int, sum1 long, sum2 long, listed array<long>, at array<int>, spread array<int>")
 
 
 def _found_in(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -152,13 +188,15 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     pairs = keep(spark, pairs.join(side("a"), "a").join(side("b"), "b")
                  .where(f"{100 + how.percent} * {apart} <= {100 - how.percent} * (n_a + n_b)")
                  .select("a", "b", "n_a"), "candidate-pairs")
-    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS)).cast("int")
-    needed = np.zeros(MARKS, bool)
-    needed[pairs.select(F.explode(F.array(mark("a"), mark("b"))).alias("m")).distinct().toArrow()["m"].to_numpy()] = True
-    bits = np.packbits(needed)
+    texts = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    marks = min(MOST_MARKS, max(1024, MARKS * texts.count()))
+    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(marks)).cast("int")
+    words = texts.select(mark("id").alias("m")).groupBy(F.expr("m div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, m % 64))").alias("bits")).toArrow()
+    bits = np.zeros(-(-marks // 64), np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(bits).view(bool)
+        wanted = np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch["mark"].to_numpy()]))
             for rows, data, starts in pieces(batch["text"]):
@@ -189,16 +227,22 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
 
 
 def group_similar(spark: SparkSession, docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
+    """``_groups`` as a stored table; what it took to find them is dropped."""
+    return settle(spark, "similar-texts", lambda: _groups(spark, docs, how))
+
+
+def _groups(spark: SparkSession, docs: DataFrame, how: Similarity) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, n_shingles (the size of the text's set) and component_id, the smallest
     doc_id that links reach from it. Texts without words link with nothing, rows without an id are groups
     of their own with no component_id. Of an id with several texts, each is judged by itself."""
-    described = keep(spark, describe_sets(docs, how, count_ngrams(docs, how)), "ngram-sets")
+    described = keep(spark, describe_sets(spark, docs, how), "ngram-sets")
     classes = keep(spark, described.where("n > 0 AND doc_id IS NOT NULL").groupBy("sum1", "sum2")
                    .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "equal-sets")
     sets = described.join(classes, ["sum1", "sum2", "doc_id"]).dropDuplicates(["sum1", "sum2", "doc_id"])
-    sets = keep(spark, sets.select("doc_id", "n", "listed", "spread"), "distinct-sets")
-    rows = sets.select("doc_id", "n", F.posexplode("listed").alias("at", "ngram"))
-    # Most n-grams are listed for one text only. They are left out by their counts alone, before hubs are chosen.
+    sets = keep(spark, sets.select("doc_id", "n", "listed", "at", "spread"), "distinct-sets")
+    rows = (sets.select("doc_id", "n", F.explode(F.arrays_zip("at", F.col("listed").alias("ngram"))).alias("listed"))
+            .select("doc_id", "n", "listed.at", "listed.ngram"))
+    # N-grams that are listed for one text only are left out by their counts alone, before hubs are chosen.
     shared = keep(spark, rows.groupBy("ngram").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-ngrams")
     rows = keep(spark, _found_in(rows, shared).drop("texts"), "shared-rows")
     hubs = keep(spark, rows.groupBy("ngram").agg(F.min(F.struct("at", "n", "doc_id")).alias("hub"), F.count("*").alias("texts"),

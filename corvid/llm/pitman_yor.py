@@ -27,27 +27,15 @@ from pyspark.sql import functions as F
 
 from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, runs
 from corvid.llm.common import keep, keep_bucketed, row_hash_split
+from corvid.llm.exchange import ASKED, TOLD, answered, asked, grown, part_bits, shrunk, told as told_by
 from corvid.session import read_table
 
 SWEEPS = 3
 KEPT = 2                    # last sweeps, whose probabilities are averaged
 STRENGTH = 1.0              # of what the shared restaurant and, below it, equal chances add
 CHUNK_TOKENS = 1 << 21      # a longer text is a chunk of its own
-TASK_KEYS = 1 << 20         # of all chunks, in one task
 EXACT = 12                  # customers of a dish whose number of tables is drawn in one go
 END = np.uint64(0x656E64)   # closes a text, and stands before its first word
-_codec = pa.Codec("zstd", compression_level=3)
-
-
-def shrunk(numbers: np.ndarray) -> bytes:
-    """Integers compressed with their lowest bytes first, then the next ones, and so on."""
-    raw = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
-    return np.uint64(len(raw)).tobytes() + _codec.compress(raw, asbytes=True)
-
-
-def grown(data: bytes, kind: type) -> np.ndarray:
-    raw = _codec.decompress(data[8:], int(np.frombuffer(data, np.uint64, 1)[0]), asbytes=True)
-    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def chance(seed: np.ndarray, draw: int) -> np.ndarray:
@@ -138,47 +126,7 @@ class Chunk:
         return cls(words, first, second, of, mixed(words[first] * np.uint64(3) + words[second]), taught)
 
 
-# --- what chunks ask each other ---------------------------------------------------------------------
-
-ASKED = "chunk string, part int, keys binary, numbers binary"
-TOLD = "chunk string, part int, numbers binary, sums array<double>"
-
-
-def _asked(chunk: str, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
-    """Numbers under their keys, in parts by the keys' highest bits."""
-    order = np.argsort(keys)
-    keys, numbers = keys[order], numbers[order]
-    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1)) if bits else np.array([0, len(keys)])
-    used = np.flatnonzero(np.diff(cuts))
-    return pa.table({"chunk": pa.array([chunk] * len(used), pa.string()), "part": pa.array(used, pa.int32()),
-                     "keys": pa.array([shrunk(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in used], pa.binary()),
-                     "numbers": pa.array([shrunk(numbers[cuts[i]:cuts[i + 1]].ravel()) for i in used], pa.binary())})
-
-
-def _told(answers: pa.Table, keys: np.ndarray, columns: int) -> np.ndarray:
-    """The answers to ``_asked``, in the order of ``keys``."""
-    rows = np.argsort(answers["part"].to_numpy())
-    found = np.concatenate([grown(answers["numbers"][int(i)].as_py(), np.int64) for i in rows]).reshape(-1, columns)
-    out = np.empty_like(found)
-    out[np.argsort(keys)] = found
-    return out
-
-
-def _answered(answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, list[float]]]):
-    """Add up each key's numbers over all chunks. ``answer`` turns different keys, their totals, each row's place
-    among them and its own numbers into what the row is told, and gives sums over the keys."""
-    def answered(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(grown(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
-        ends = np.cumsum([len(k) for k in keys])
-        different, place = np.unique(np.concatenate(keys), return_inverse=True)
-        own = np.concatenate([grown(n.as_py(), np.int64) for n in table["numbers"]]).reshape(len(place), -1)
-        totals = np.stack([np.bincount(place, column, len(different)) for column in own.T], 1).astype(np.int64)
-        told, sums = answer(different, totals, place, own)
-        return pa.table({"chunk": table["chunk"], "part": table["part"],
-                         "numbers": pa.array([shrunk(t.ravel()) for t in np.split(told, ends[:-1])], pa.binary()),
-                         "sums": pa.array([sums] + [None] * (len(ends) - 1), pa.list_(pa.float64()))})
-    return answered
-
+# --- what chunks find out together ------------------------------------------------------------------
 
 def _pair_counts(_, totals: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list[float]]:
     """How often a pair was taught, and whether this chunk is the one to count its tables."""
@@ -256,17 +204,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
     chunks = keep_bucketed(spark, rows.mapInArrow(_chunks, f"chunk string, ids array<{key}>, learn array<boolean>, lengths array<long>,"
                                                            " words binary, tokens binary, n_tokens long"), "token-chunks", "chunk")
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
-    bits = max(0, int(tokens // TASK_KEYS).bit_length())
+    bits = part_bits(tokens)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = Chunk.read(row)
-                yield from _asked(row["chunk"], chunk.hash, chunk.taught[:, None], bits).to_batches()
+                yield from asked(row["chunk"], chunk.hash, chunk.taught[:, None], bits).to_batches()
         release_memory()
 
-    def answers(asked: DataFrame, answer: Callable, name: str) -> tuple[DataFrame, list[float]]:
-        told = keep(spark, asked.groupBy("part").applyInArrow(_answered(answer), TOLD), name)
+    def answers(rows: DataFrame, answer: Callable, name: str) -> tuple[DataFrame, list[float]]:
+        told = keep(spark, rows.groupBy("part").applyInArrow(answered(answer), TOLD), name)
         sums = told.where("sums IS NOT NULL").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
         return told.drop("sums"), [row[1] for row in sums]
 
@@ -279,8 +227,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
         [row] = own.to_pylist()
         chunk = Chunk.read(row)
         of = lambda sweep: told.filter(pa.compute.equal(told["sweep"], sweep))
-        numbers = {s: _told(of(s), chunk.words, 4) for s in set(told["sweep"].to_pylist()) - {-1}}
-        return row, chunk, _told(of(-1), chunk.hash, 2), numbers
+        numbers = {s: told_by(of(s), chunk.words, 4) for s in set(told["sweep"].to_pylist()) - {-1}}
+        return row, chunk, told_by(of(-1), chunk.hash, 2), numbers
 
     def sweeping(sweep: int, before: Shared):
         def swept(own: pa.Table, told: pa.Table) -> pa.Table:
@@ -289,7 +237,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
             n = len(chunk.words)
             sums = [np.bincount(at, what, n) for at, what in ((chunk.second, chunk.taught), (chunk.first, tables), (chunk.second, tables))]
             release_memory()
-            return _asked(row["chunk"], chunk.words, np.stack(sums, 1).astype(np.int64), bits)
+            return asked(row["chunk"], chunk.words, np.stack(sums, 1).astype(np.int64), bits)
         return swept
 
     def scored(own: pa.Table, told: pa.Table) -> pa.Table:

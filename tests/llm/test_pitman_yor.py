@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from corvid.llm import pitman_yor as P
+from corvid.llm import exchange, pitman_yor as P
 from corvid.llm.byte_text import hashes, mixed
 
 KIND = "doc_id long, text string, learn boolean, score string"
@@ -61,7 +61,7 @@ def plain_scores(rows, sweeps, kept):
 @pytest.mark.parametrize("chunk,task", [(1 << 21, 1 << 20), (100, 64)])
 def test_scores_equal_the_plain_model(spark, monkeypatch, chunk, task):
     monkeypatch.setattr(P, "CHUNK_TOKENS", chunk)
-    monkeypatch.setattr(P, "TASK_KEYS", task)
+    monkeypatch.setattr(exchange, "TASK_KEYS", task)
     rows = texts()
     scores, single, whole = plain_scores(rows, 3, 2)
     found = {r.doc_id: r for r in P.score_texts(spark, spark.createDataFrame(rows, KIND).repartition(3)).collect()}
