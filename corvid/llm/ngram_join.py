@@ -22,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, runs
+from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, runs
 from corvid.llm.common import FREQUENT, attach_per_key, keep, keep_bucketed, settle
-from corvid.llm.exchange import ASKED, TOLD, answered, asked, part_bits, told
+from corvid.llm.exchange import ASKED, TOLD, answered, asked, grown, part_bits, shrunk, told
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-CHUNK_NGRAMS = 1 << 20  # that can be listed, of the texts of one chunk
-SPARE = 4               # counters for each n-gram that is counted; only the order depends on them
+CHUNK_BYTES = 8 << 20   # of text; a longer text is a chunk of its own
+WORD_BYTES = 6          # of text for a word, about
+COUNTERS = 4            # for each word; only the order depends on them
 RANGES = 32             # of the hash, for the filter on the rest of the sets
 MARKS = 8               # bits for each text whose set is needed
 MOST_MARKS = 1 << 27    # beyond, more sets than needed are shuffled, but each once
@@ -71,11 +72,6 @@ class Similarity:
         """How many n-grams of a set of n a text is listed under."""
         return np.where(n > 0, n + (-self.percent * n // 100) + 1, 0)
 
-    @property
-    def first_hashes(self) -> np.uint64:
-        """N-grams below this hash come first in the common order: two and a half times as many as are listed."""
-        return np.uint64(min(2**64 - 1, int(2**64 * 2.5 * (100 - self.percent) / 100)))
-
     def possible(self, n: str, at: str, m: str, to: str) -> Column:
         """Whether sets of sizes ``n`` and ``m`` can link with their first common n-gram at positions ``at``
         and ``to``."""
@@ -87,41 +83,28 @@ class Similarity:
         return 100 * common >= self.percent * (n + m - common)
 
 
-CHUNK = ("chunk string, ids array<long>, n array<int>, sum1 array<long>, sum2 array<long>, spread array<array<int>>,"
-         " held array<int>, grams binary")
+CHUNK = "chunk string, ids array<long>, lengths array<array<int>>, texts array<binary>, bytes long"
 
 
-def _chunks(how: Similarity):
-    """Texts in chunks, each with its set's size n, two sums that are equal for equal sets, its n-grams per range of the
-    hash, and those of its n-grams that can be listed."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in chunks, compressed in groups."""
     def joined(rows: list[tuple]) -> pa.RecordBatch:
-        ids, *columns, grams = zip(*rows)
-        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32()]
+        ids, lengths, texts = zip(*rows)
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().hex]), pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())),
-             *[pa.array([list(np.concatenate(c))], pa.list_(kind)) for c, kind in zip(columns, kinds)],
-             pa.array([np.concatenate(grams).tobytes()], pa.binary())], ["chunk", "ids", "n", "sum1", "sum2", "spread", "held", "grams"])
+             pa.array([list(lengths)], pa.list_(pa.list_(pa.int32()))), pa.array([list(texts)], pa.list_(pa.binary())),
+             pa.array([int(np.concatenate(lengths).sum())])], ["chunk", "ids", "lengths", "texts", "bytes"])
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for part, data, starts in pieces(batch["text"]):
-                gram, first = how.sets(data, starts)
-                n = np.diff(first)
-                text = np.repeat(np.arange(len(n)), n)
-                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(gram + np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
-                spread = np.bincount(text * RANGES + (gram >> np.uint64(59)).astype(np.int64), minlength=len(n) * RANGES)
-                held = np.maximum(how.prefix(n), np.bincount(text[gram < how.first_hashes], minlength=len(n)))
-                grams = gram[np.arange(len(gram)) - np.repeat(first[:-1], n) < np.repeat(held, n)]       # a set is in order of hashes
-                rows.append((batch["doc_id"][part], n, *[(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums],
-                             spread.reshape(-1, RANGES), held, grams))
-                size += len(grams)
-                if size >= CHUNK_NGRAMS:
-                    yield joined(rows)
-                    rows, size = [], 0
-        if rows:
-            yield joined(rows)
-    return chunks
+    rows, size = [], 0
+    for batch in batches:
+        for part, data, starts in pieces(batch["text"]):
+            rows.append((batch["doc_id"][part], np.diff(starts), shrunk(data)))
+            size += len(data)
+            if size >= CHUNK_BYTES:
+                yield joined(rows)
+                rows, size = [], 0
+    if rows:
+        yield joined(rows)
 
 
 def _texts_with(_, totals: np.ndarray, place: np.ndarray, __) -> tuple[np.ndarray, list[float]]:
@@ -133,41 +116,55 @@ def describe_sets(spark: SparkSession, docs: DataFrame, how: Similarity) -> Data
     n-grams per range of the hash, and of the first n-grams in the common order those that other texts have too,
     each with its place (at).
 
-    The order puts n-grams with a small hash first, and among these the rare ones. So only they have to be counted,
-    in SPARE times as many counters, dealt over tasks, as there are n-grams to count."""
-    chunks = keep_bucketed(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_chunks(how), CHUNK),
-                           "ngram-chunks", "chunk")
-    grams = chunks.agg(F.sum(F.octet_length("grams")) / 8).first()[0] or 0
-    bits, shift = part_bits(grams), np.uint64(64 - int(SPARE * grams + 1).bit_length())
+    Rare n-grams come first. They are counted in about COUNTERS counters for each word of the corpus, dealt over
+    tasks, so that the order is as fine for a large corpus as for a small one."""
+    chunks = keep_bucketed(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_chunks, CHUNK), "text-chunks", "chunk")
+    words = (chunks.agg(F.sum("bytes")).first()[0] or 0) // WORD_BYTES
+    bits, shift = part_bits(words), np.uint64(63 - int(COUNTERS * words + 1).bit_length())
+
+    def read(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of all texts of a chunk, and the size of each one's set."""
+        grams, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for text, lengths in zip(row["texts"], row["lengths"]):
+            gram, first = how.sets(grown(text, np.uint8), np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))))
+            grams.append(gram)
+            n.append(np.diff(first))
+        return np.concatenate(grams), np.concatenate(n)
 
     def counters(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The chunk's different counters, each n-gram's place among them, and how many n-grams each has."""
-        return np.unique(mixed(grams) >> shift << shift, return_inverse=True, return_counts=True)
+        return np.unique(grams >> shift << shift, return_inverse=True, return_counts=True)
 
     def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, grams in zip(batch["chunk"].to_pylist(), batch["grams"].to_pylist()):
-                different, _, count = counters(np.frombuffer(grams, np.uint64))
-                yield from asked(chunk, different, count[:, None], bits).to_batches()
+            for row in batch.to_pylist():
+                different, _, count = counters(read(row)[0])
+                yield from asked(row["chunk"], different, count[:, None], bits).to_batches()
+        release_memory()
 
     def described(own: pa.Table, found: pa.Table) -> pa.Table:
         [row] = own.to_pylist()
-        grams, held, n = np.frombuffer(row["grams"], np.uint64), np.array(row["held"]), np.array(row["n"])
+        grams, n = read(row)
+        text, first = np.repeat(np.arange(len(n)), n), np.cumsum(np.append(0, n))
         listed, at, length = grams, np.zeros(0, np.int64), np.zeros(len(n), np.int64)
         if len(grams):
             different, place, _ = counters(grams)
             texts = told(found, different, 1)[place, 0]
-            text, late = np.repeat(np.arange(len(n)), held), grams >= how.first_hashes
-            order = np.lexsort((grams, np.where(late, 0, texts), late, text))
-            at = np.arange(len(grams)) - np.repeat(np.cumsum(held) - held, held)
-            chosen = (at < np.repeat(how.prefix(n), held)) & (texts[order] > 1)
+            order = np.lexsort((grams, texts, text))
+            at = np.arange(len(grams)) - np.repeat(first[:-1], n)
+            chosen = (at < np.repeat(how.prefix(n), n)) & (texts[order] > 1)
             listed, at, length = grams[order][chosen], at[chosen], np.bincount(text[chosen], minlength=len(n))
         starts = pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32())
-        return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n": pa.array(n, pa.int32()), "sum1": pa.array(row["sum1"], pa.int64()),
-                         "sum2": pa.array(row["sum2"], pa.int64()), "listed": pa.ListArray.from_arrays(starts, pa.array(listed.view(np.int64))),
-                         "at": pa.ListArray.from_arrays(starts, pa.array(at, pa.int32())), "spread": pa.array(row["spread"], pa.list_(pa.int32()))})
-
-    counts = chunks.select("chunk", "grams").mapInArrow(asking, ASKED).groupBy("part").applyInArrow(answered(_texts_with), TOLD)
+        sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams + np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
+        spread = np.bincount(text * RANGES + (grams >> np.uint64(59)).astype(np.int64), minlength=len(n) * RANGES)
+        release_memory()
+        return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n": pa.array(n, pa.int32()),
+                         **{f"sum{i}": pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for i, s in enumerate(sums, 1)},
+                         "listed": pa.ListArray.from_arrays(starts, pa.array(listed.view(np.int64))),
+                         "at": pa.ListArray.from_arrays(starts, pa.array(at, pa.int32())),
+                         "spread": pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * RANGES, pa.int32()), pa.array(spread, pa.int32()))})
+
+    counts = chunks.mapInArrow(asking, ASKED).groupBy("part").applyInArrow(answered(_texts_with), TOLD)
     return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
         described, "doc_id long, n int, sum1 long, sum2 long, listed array<long>, at array<int>, spread array<int>")
 
