@@ -90,13 +90,13 @@ def test_token_trees_follow_random_edits():
     counts = token_trees.WordCounts(vocabulary.encode)
     for text in made_up(60):
         text = text or ""
-        tree = token_trees.TokenTree(text, counts)
+        tree = token_trees.TokenTree.of(text, counts)
         for _ in range(5):
             start = rng.randint(0, len(text))
             end = min(len(text), start + rng.choice([0, 1, 5, 400]))
             new = rng.choice(["", " ", "\n", "'s", "x y", "9" * 9, " the cat" * 90])
             text = text[:start] + new + text[end:]
-            tree.edit(text, start, end, len(new))
+            tree.edit(text, [(start, end, new)])
             assert tree.total == sum(counts[w] for w in tokenizers.split_words(text))
 
 
@@ -108,9 +108,9 @@ def test_token_trees_follow_edits_at_every_segment_boundary(monkeypatch):
         for start in range(len(text) + 1):
             for end in {start, min(start + 2, len(text))}:
                 for new in ("", "e", "l", " ", "\n", "'", "x y"):
-                    tree = token_trees.TokenTree(text, counts)
+                    tree = token_trees.TokenTree.of(text, counts)
                     edited = token_trees.apply_edits(text, tree, [(start, end, new)])
-                    now = token_trees.TokenTree(edited, counts)
+                    now = token_trees.TokenTree.of(edited, counts)
                     assert tree.total == now.total, (text, start, end, new)
 
 
