@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm import byte_pairs, line_quality, mixing, ngram_join, secrets
-from corvid.llm.common import free_name, number_rows, settle
+from corvid.llm.common import free_name, number_rows, rows_without, settle
 from corvid.llm.tokenizers import read_vocabulary
 from corvid.session import read_table
 
@@ -29,13 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     row = free_name(docs, "row")
     numbered = number_rows(spark, docs, row)
 
-    def first_of_groups() -> DataFrame:
+    def others_of_groups() -> DataFrame:
         groups = ngram_join.group_similar(spark, numbered.select(F.col(row).alias("doc_id"), "text"), ngram_join.Similarity(words=5, percent=80))
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
-        return (groups.select(F.col("doc_id").alias(row), "component_id").join(numbered.select(row, "doc_id"), row)
-                .groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"))
+        firsts = (groups.select(F.col("doc_id").alias(row), "component_id").join(numbered.select(row, "doc_id"), row)
+                  .groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"))
+        return groups.select(F.col("doc_id").alias(row)).join(firsts, row, "left_anti")
 
-    return numbered.join(settle(spark, "distinct-documents", first_of_groups), row, "left_semi").drop(row)
+    return rows_without(numbered, settle(spark, "near-duplicates", others_of_groups), row).drop(row)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

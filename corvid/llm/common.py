@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # can be frequent at any input size.
 FREQUENT = 1000
 
+BROADCAST_KEYS = 1 << 20    # numbers that are sent to all executors, at most; more take an ordinary join
+
 
 _steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)     # folders of the result being settled
 
@@ -114,3 +116,9 @@ def number_rows(spark: SparkSession, rows: DataFrame, into: str) -> DataFrame:
             return (placed.join(F.broadcast(numbers), path)
                     .select(*[F.col(f"`{c}`") for c in rows.columns], (F.shiftleft(number, 36) + F.col(place)).alias(into)))
     return keep(spark, rows.withColumn(into, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def rows_without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """``rows`` but for those whose ``key`` is in ``gone``, a stored table of numbers. Rows stay where they are as long as
+    ``gone`` is small."""
+    return rows.join(F.broadcast(gone) if gone.count() <= BROADCAST_KEYS else gone, key, "left_anti")
