@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,17 @@ def release_memory() -> None:
     on to is missing in the stages that follow."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):      # of the GNU C library
+        trim(0)
+
+
+def releasing(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``work``, with memory returned after each call, when what it used is free."""
+    def worked(*tables: pa.Table) -> pa.Table:
+        result = work(*tables)
+        release_memory()
+        return result
+    return worked
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -11,6 +11,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from corvid.llm.byte_text import releasing
+
 TASK_KEYS = 1 << 20         # of all chunks, in one part
 ASKED = "chunk string, part int, keys binary, numbers binary"
 TOLD = "chunk string, part int, numbers binary, sums array<double>"
@@ -66,4 +68,4 @@ def answered(answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray],
         return pa.table({"chunk": table["chunk"], "part": table["part"],
                          "numbers": pa.array([shrunk(t.ravel()) for t in np.split(told, ends[:-1])], pa.binary()),
                          "sums": pa.array([sums] + [None] * (len(ends) - 1), pa.list_(pa.float64()))})
-    return totals_of
+    return releasing(totals_of)

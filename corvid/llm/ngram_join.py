@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, runs
+from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, releasing, runs
 from corvid.llm.common import FREQUENT, attach_per_key, keep, keep_bucketed, settle
 from corvid.llm.exchange import ASKED, TOLD, answered, asked, grown, part_bits, shrunk, told
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-CHUNK_BYTES = 8 << 20   # of text; a longer text is a chunk of its own
+CHUNK_BYTES = 4 << 20   # of text; a longer text is a chunk of its own
 WORD_BYTES = 6          # of text for a word, about
 COUNTERS = 4            # for each word; only the order depends on them
 RANGES = 32             # of the hash, for the filter on the rest of the sets
@@ -157,7 +157,6 @@ def describe_sets(spark: SparkSession, docs: DataFrame, how: Similarity) -> Data
         starts = pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32())
         sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams + np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
         spread = np.bincount(text * RANGES + (grams >> np.uint64(59)).astype(np.int64), minlength=len(n) * RANGES)
-        release_memory()
         return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n": pa.array(n, pa.int32()),
                          **{f"sum{i}": pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for i, s in enumerate(sums, 1)},
                          "listed": pa.ListArray.from_arrays(starts, pa.array(listed.view(np.int64))),
@@ -166,7 +165,7 @@ def describe_sets(spark: SparkSession, docs: DataFrame, how: Similarity) -> Data
 
     counts = chunks.mapInArrow(asking, ASKED).groupBy("part").applyInArrow(answered(_texts_with), TOLD)
     return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
-        described, "doc_id long, n int, sum1 long, sum2 long, listed array<long>, at array<int>, spread array<int>")
+        releasing(described), "doc_id long, n int, sum1 long, sum2 long, listed array<long>, at array<int>, spread array<int>")
 
 
 def _found_in(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -220,7 +219,7 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
                     links.add((a, of))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    return keep(spark, others.groupBy("b", "part").cogroup(hubs.groupBy("hub", "hub_part")).applyInArrow(compared, "a long, b long"), "links")
+    return keep(spark, others.groupBy("b", "part").cogroup(hubs.groupBy("hub", "hub_part")).applyInArrow(releasing(compared), "a long, b long"), "links")
 
 
 def group_similar(spark: SparkSession, docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, runs
+from corvid.llm.byte_text import LOWER, WHITE, hashes, mixed, pieces, release_memory, releasing, runs
 from corvid.llm.common import keep, keep_bucketed, row_hash_split
 from corvid.llm.exchange import ASKED, TOLD, answered, asked, grown, part_bits, shrunk, told as told_by
 from corvid.session import read_table
@@ -236,7 +236,6 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
             tables = seated(chunk, pair[:, 0] * pair[:, 1], numbers.get(sweep - 1), before, sweep)
             n = len(chunk.words)
             sums = [np.bincount(at, what, n) for at, what in ((chunk.second, chunk.taught), (chunk.first, tables), (chunk.second, tables))]
-            release_memory()
             return asked(row["chunk"], chunk.words, np.stack(sums, 1).astype(np.int64), bits)
         return swept
 
@@ -251,13 +250,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, sweeps: int = SWEEPS, kept
         n = np.array(row["lengths"])
         starts, word, now = np.cumsum(n) - n, chunk.second[chunk.of], shared[-1]
         base = np.log10((last[:, 0] + 0.1) / (now.tokens + 0.1 * (now.words + 1)))
-        release_memory()
         return pa.table({"doc_id": pa.array(row["ids"], own.schema.field("ids").type.value_type), "n_tokens": pa.array(n),
                          "n_known": pa.array(np.add.reduceat((last[:, 0] > 0)[word].astype(np.int64), starts)),
                          "train_tokens": pa.array(np.full(len(n), int(now.tokens))), "base_score": pa.array(np.add.reduceat(base[word], starts)),
                          "score": pa.array(np.add.reduceat(np.log10(total / kept)[chunk.of], starts))})
 
-    by_chunk = lambda told, work, kind: chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(work, kind)
+    by_chunk = lambda told, work, kind: chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(releasing(work), kind)
     for sweep in range(sweeps + 1):
         now = told.where(F.col("sweep").isin(-1, sweep - 1))
         words, sums = answers(by_chunk(now, sweeping(sweep, shared[-1]), ASKED), _word_totals(shared[-1], sweep), "word-totals")
