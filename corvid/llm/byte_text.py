@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from inspect import signature
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ def release_memory() -> None:
 
 
 def releasing(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
-    """``work``, with memory returned after each call, when what it used is free."""
-    def worked(*tables: pa.Table) -> pa.Table:
-        result = work(*tables)
+    """``work`` on one or two tables, with memory returned after each call, when what it used is free."""
+    def released(result: pa.Table) -> pa.Table:
         release_memory()
         return result
-    return worked
+
+    if len(signature(work).parameters) == 1:        # Spark counts them
+        return lambda table: released(work(table))
+    return lambda own, other: released(work(own, other))
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
