@@ -28,7 +28,7 @@ from corvid.llm.exchange import ASKED, TOLD, answered, asked, grown, part_bits,
 from corvid.llm.groups import connected
 from corvid.session import read_table
 
-CHUNK_BYTES = 4 << 20   # of text; a longer text is a chunk of its own
+CHUNK_BYTES = 1 << 20   # of text, so that rows stay small; a longer text is a chunk of its own
 WORD_BYTES = 6          # of text for a word, about
 COUNTERS = 4            # for each word; only the order depends on them
 RANGES = 32             # of the hash, for the filter on the rest of the sets
