@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.byte_text import LOWER, WHITE, hashes, pieces, runs
+from corvid.llm.byte_text import LOWER, WHITE, hashes, pieces, release_memory, runs
 from corvid.llm.common import row_hash_split
 from corvid.session import read_table
 
@@ -172,13 +172,18 @@ def learn_line_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
 
 def score_documents(docs: DataFrame, model: LineQuality, into: str = "quality_score") -> DataFrame:
     """``docs`` (text and any others) with a score from 0 to 1 in the column ``into``; null texts count as empty."""
-    @F.pandas_udf("double")
-    def scored(texts):
+    def scores(texts: pa.Array) -> np.ndarray:
         out = [np.zeros(0)]
-        for _, data, starts in pieces(pa.array(texts, pa.large_string(), from_pandas=True)):
+        for _, data, starts in pieces(texts):
             features, size, first = line_features(data, starts)
             out.append(model.score(model.document_means(features, size, first)))
-        return type(texts)(np.concatenate(out))
+        return np.concatenate(out)
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        found = pa.array(scores(texts), pa.float64())
+        release_memory()
+        return found
 
     return docs.withColumn(into, scored("text"))
 
