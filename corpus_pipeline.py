@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, n_tokens and tokens (little-endian 32-bit ids) of every document; null and empty texts have none."""
-    encoded = byte_pairs.encode_texts(spark, docs, read_vocabulary())
+    encoded = byte_pairs.encode_texts(spark, docs, read_vocabulary(), chunk_bytes=6 << 20)
     return encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
 
 

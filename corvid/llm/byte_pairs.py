@@ -81,16 +81,18 @@ def _chunk(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         ["chunk", "ids", "lengths", "places", "standing", "words"])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
-        start = size = 0
-        for i, more in enumerate([*sizes, CHUNK_BYTES]):
-            if i > start and size + more > CHUNK_BYTES:
-                yield _chunk(batch["id"][start:i], batch["text"][start:i])
-                start, size = i, 0
-            size += more
-        release_memory()
+def _chunks(most: int):
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            start = size = 0
+            for i, more in enumerate([*sizes, most]):
+                if i > start and size + more > most:
+                    yield _chunk(batch["id"][start:i], batch["text"][start:i])
+                    release_memory()
+                    start, size = i, 0
+                size += more
+    return chunks
 
 
 def _encoder(vocabulary: BytePairs):
@@ -140,12 +142,13 @@ def _joiner(vocabulary: BytePairs, decode: bool):
     return joined
 
 
-def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs, decode: bool = False) -> DataFrame:
+def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: BytePairs, decode: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and ``tokens``, the text's ids as little-endian 32-bit integers. Null
-    and empty texts have none. With ``decode``, also ``decoded``, the bytes that the ids stand for."""
+    and empty texts have none. With ``decode``, also ``decoded``, the bytes that the ids stand for. Smaller chunks take less memory and
+    more disk."""
     key = docs.schema["doc_id"].dataType.simpleString()
     chunks = keep_bucketed(spark, docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
-        _chunks, f"chunk string, ids array<{key}>, lengths array<long>, places binary, standing binary, words array<binary>"),
+        _chunks(chunk_bytes), f"chunk string, ids array<{key}>, lengths array<long>, places binary, standing binary, words array<binary>"),
         "word-chunks", "chunk")
     encoded = (chunks.select("chunk", F.posexplode("words").alias("word_group", "words")).where("words IS NOT NULL")
                .repartition("word_group").sortWithinPartitions("word_group")
