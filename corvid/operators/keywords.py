@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# A word is common when it has more than one in COMMON of all (text, word) pairs; so there are fewer than COMMON.
+# A word is common when it has more than one in COMMON of all rows; so there are fewer than COMMON.
 COMMON = 1000
 
 
@@ -15,13 +15,19 @@ def words_per_text(texts: DataFrame, id_col: str = "article_id", text_col: str =
     return texts.select(F.col(id_col), F.explode(words).alias("word")).groupBy(id_col, "word").agg(F.count("*").alias("tf"))
 
 
+def with_totals(rows: DataFrame, word: str, total: Column, into: str) -> DataFrame:
+    """``rows``, a stored table, with the aggregate ``total`` over all rows that have the same ``word``. Common words are
+    joined by broadcast, so that their rows don't meet in one task."""
+    totals = rows.groupBy(word).agg(total.alias(into), (F.count("*") * COMMON > rows.count()).alias("is_common"))
+    common, others = (totals.where(which).drop("is_common") for which in ("is_common", "NOT is_common"))
+    common = F.broadcast(common)
+    rare = rows.join(common.select(word), word, "left_anti").join(others, word)
+    return rows.join(common, word).unionByName(rare)
+
+
 def with_text_counts(words: DataFrame) -> DataFrame:
-    """``words``, a stored table of ``words_per_text``, with df, the number of texts that have the word. Common words
-    are joined by broadcast, so that their texts don't meet in one task."""
-    counts = words.groupBy("word").agg(F.count("*").alias("df"))
-    common = F.broadcast(counts.where(F.col("df") * COMMON > words.count()))
-    rare = words.join(common.select("word"), "word", "left_anti").join(counts, "word")
-    return words.join(common, "word").unionByName(rare)
+    """``words``, a stored table of ``words_per_text``, with df, the number of texts that have the word."""
+    return with_totals(words, "word", F.count("*"), "df")
 
 
 def keywords(words: DataFrame, k: int = 10, id_col: str = "article_id") -> DataFrame:

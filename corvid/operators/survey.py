@@ -131,6 +131,23 @@ def time_use_grouped(summary: DataFrame, decimals: int = 1) -> DataFrame:
             .orderBy(*REPORT_KEYS))
 
 
+def gender_gap(summary: DataFrame) -> DataFrame:
+    """Whether men and women of the same working status and age group spend different hours on each kind of activity
+    (Welch's t-test): a row per group and activity with both numbers of respondents, both means, the standard error
+    of their difference and the t value. One pass, whatever the number of activities."""
+    def compared(hours: str) -> Column:
+        by_sex = {sex: F.when(F.col("sex") == sex, F.col(hours)) for sex in ("male", "female")}
+        (n_men, mean_men, var_men), (n_women, mean_women, var_women) = (
+            (F.count(x), F.avg(x), F.var_samp(x)) for x in by_sex.values())
+        error = F.when((n_men > 1) & (n_women > 1), F.sqrt(var_men / n_men + var_women / n_women))
+        return F.struct(F.lit(hours).alias("activity"), n_men.alias("n_men"), n_women.alias("n_women"), mean_men.alias("mean_men"),
+                        mean_women.alias("mean_women"), error.alias("std_error"))
+
+    groups = summary.groupBy("working", "age").agg(F.array(*[compared(hours) for hours in MEASURES]).alias("compared"))
+    t_value = F.when(F.col("std_error") > 0, F.round((F.col("mean_men") - F.col("mean_women")) / F.col("std_error"), 4))
+    return groups.select("working", "age", F.inline("compared")).withColumn("t_value", t_value)
+
+
 # The grouped report through SQL; ``{summary}`` is bound to a DataFrame or names a table.
 TIME_USE_GROUPED_SQL = f"""
 SELECT working, sex, age,

@@ -3,11 +3,14 @@ by how many articles mention them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.functions.text import tokens_sql
 from corvid.operators import terms as TM
 from corvid.operators.keywords import keywords, words_per_text
+from corvid.operators.search import best_matches, search_hits, words_of
 from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources.articles import (ARTICLES_CTE_SQL, ARTICLES_SQL, articles,
@@ -98,6 +101,16 @@ def article_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return keywords(words, k)
 
 
+def search_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    searches: Sequence[str] = ("Java Scala", "Python MATLAB", "Haskell Clojure"), k: int = 10) -> DataFrame:
+    """(search, rank, article_id, title, score): the k most relevant articles of each search, which have at least one of its
+    words in their text. All searches share one pass over the texts; what it finds is stored in ``<out>/hits``."""
+    words = words_of(searches)
+    hits = stored(spark, f"{out_dir or run_folder(spark, 'search_articles')}/hits",
+                  lambda: search_hits(_articles(spark, data_dir).select("article_id", "title", "text"), words), made_from=f"{data_dir} words={words}")
+    return best_matches(hits, searches, k)
+
+
 # --- reference SQL (DuckDB dialect) over the raw wiki_lines table ------------------------------
 
 _MENTIONS_CTE = ARTICLES_CTE_SQL + ", _langs(lang, i) AS (VALUES " + ", ".join(
@@ -145,3 +158,20 @@ _df AS (SELECT word, count(*) AS df FROM _tf GROUP BY word),
 _scored AS (SELECT article_id, word, tf, df, round(tf * ln((SELECT count(*) FROM articles) / df), 6) AS score FROM _tf JOIN _df USING (word))
 SELECT article_id, CAST(row_number() OVER (PARTITION BY article_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, tf, df, score
 FROM _scored QUALIFY rank <= 10"""
+
+SEARCH_ARTICLES_SQL = "WITH " + ARTICLES_CTE_SQL + """,
+_asked(search) AS (VALUES ('Java Scala'), ('Python MATLAB'), ('Haskell Clojure')),
+_terms AS (SELECT search, unnest(string_split(search, ' ')) AS word FROM _asked),
+_texts AS (SELECT row_number() OVER () AS r, article_id, title, list_filter(string_split(text, ' '), lambda w: w != '') AS w FROM articles),
+_all AS (SELECT count(*) AS n, avg(len(w)) AS mean FROM _texts),
+_tf AS (
+  SELECT search, word, r, article_id, title, len(w) AS len, len(list_filter(w, lambda x: x = word)) AS tf
+  FROM _texts JOIN _terms ON list_contains(w, word)
+),
+_df AS (SELECT search, word, count(*) AS df FROM _tf GROUP BY search, word),
+_scored AS (
+  SELECT search, r, article_id, title, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / mean)), 6) AS score
+  FROM _tf JOIN _df USING (search, word), _all GROUP BY search, r, article_id, title
+)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, article_id, title) AS INTEGER) AS rank, article_id, title, score
+FROM _scored QUALIFY rank <= 10"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
+from corvid.operators.returns import return_curve
 from corvid.operators.terms import LANGUAGES
 from corvid.session import read_table, run_folder
 from corvid.sources import files
@@ -74,6 +75,12 @@ def language_mentions_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return read_mention_counts(spark, out).withColumnRenamed("term", "lang")
 
 
+def user_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(days, at_risk, returned, away_share): how long users stay away before they post again, estimated with those who
+    haven't returned yet (Kaplan-Meier). Messages without a user name don't count."""
+    return return_curve(_messages(spark, data_dir).where("user_name IS NOT NULL"), "user_name", "created_at")
+
+
 # --- reference SQL (DuckDB dialect) over the raw tweet_lines table -----------------------------
 
 _MESSAGES_CTE = f"""
@@ -114,3 +121,12 @@ LANGUAGE_MENTIONS_SQL = "WITH " + _MESSAGES_CTE + f"""
 SELECT CAST(created_at AS DATE) AS day, lang, count(*) AS n_messages
 FROM (SELECT created_at, unnest(list_distinct({tokens_sql('text')})) AS lang FROM messages)
 WHERE lang IN (""" + ", ".join(f"'{name}'" for name in LANGUAGES) + ") GROUP BY day, lang"
+
+USER_RETURN_CURVE_SQL = "WITH " + _MESSAGES_CTE + """,
+_active AS (SELECT DISTINCT user_name, CAST(created_at AS DATE) AS day FROM messages WHERE user_name IS NOT NULL),
+_waits AS (
+  SELECT lead(day) OVER (PARTITION BY user_name ORDER BY day) - day AS ended, (SELECT max(day) FROM _active) - day AS open FROM _active
+),
+_lengths AS (SELECT ended AS days, count(*) AS returned FROM _waits WHERE ended IS NOT NULL GROUP BY ended),
+_risk AS (SELECT days, returned, (SELECT count(*) FROM _waits WHERE coalesce(ended, open) >= days) AS at_risk FROM _lengths)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned, product(1 - returned / at_risk) OVER (ORDER BY days) AS away_share FROM _risk"""

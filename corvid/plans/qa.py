@@ -281,6 +281,16 @@ def kmeans_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, k
     return clustering.centroid_frame(spark, result.centroids)
 
 
+def kmeans_fit_uniform(spark: SparkSession, data_dir: str, out_dir: str | None = None, spread: int = 100, k: int = 45,
+                       seed: int = 42, eta: float = 20.0, max_iter: int = 120, stop_after: int | None = None) -> DataFrame:
+    """Like ``kmeans_fit`` where languages lie close together (``spread`` below 500), from seeds chosen regardless of
+    language."""
+    if spread >= 500:
+        raise ValueError("seeds are chosen by language from a spread of 500 on")
+    _, result = _fit(spark, data_dir, out_dir or run_folder(spark, "kmeans_fit_uniform"), spread, k, seed, eta, max_iter, stop_after)
+    return clustering.centroid_frame(spark, result.centroids)
+
+
 def kmeans_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 45,
                  seed: int = 42, eta: float = 20.0, max_iter: int = 120) -> DataFrame:
     """(iteration, cluster, old_x, old_y, new_x, new_y, shift) of every update of the fit."""
@@ -463,11 +473,13 @@ seeds AS (
 
 STRATIFIED_SEEDS_SQL = "WITH " + _STRATIFIED_SEEDS_CTE + "SELECT * FROM seeds"
 
-UNIFORM_SEEDS_SQL = "WITH " + _POINTS_CTE + """
+_UNIFORM_SEEDS = """
 SELECT CAST(row_number() OVER (ORDER BY h, id) - 1 AS INTEGER) AS cluster, id, x, y
 FROM (SELECT id, x, y, md5('42:' || CAST(id AS VARCHAR)) AS h FROM points)
 ORDER BY h, id LIMIT 45"""
 
+UNIFORM_SEEDS_SQL = "WITH " + _POINTS_CTE + _UNIFORM_SEEDS
+
 NEAREST_SEED_SQL = "WITH " + _STRATIFIED_SEEDS_CTE + """
 SELECT p.id, CAST(min([(p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y), s.cluster])[2] AS INTEGER) AS cluster,
        min((p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y)) AS dist2
@@ -488,7 +500,7 @@ FROM seeds s LEFT JOIN means m ON m.cluster = s.cluster"""
 
 # Integer k-means as a recursive query: the state is one row per update holding the list of
 # centroids ([x, y], list position = cluster + 1) and the update's total shift.
-_KMEANS_CTE = _STRATIFIED_SEEDS_CTE + """,
+_UPDATES_CTE = """,
 km(iteration, cents, shift) AS (
   SELECT 0, (SELECT list([x, y] ORDER BY cluster) FROM seeds), CAST(NULL AS BIGINT)
   UNION ALL
@@ -525,8 +537,13 @@ overall AS (
 )
 """
 
+_KMEANS_CTE = _STRATIFIED_SEEDS_CTE + _UPDATES_CTE
+
 KMEANS_FIT_SQL = "WITH RECURSIVE " + _KMEANS_CTE + "SELECT cluster, x, y FROM final"
 
+KMEANS_FIT_UNIFORM_SQL = ("WITH RECURSIVE " + _POINTS_CTE.replace("* 50000", "* 100") + ", seeds AS (" + _UNIFORM_SEEDS + ")"
+                          + _UPDATES_CTE + "SELECT cluster, x, y FROM final")
+
 KMEANS_TRACE_SQL = "WITH RECURSIVE " + _KMEANS_CTE + """
 SELECT CAST(b.iteration AS INTEGER) AS iteration, CAST(i - 1 AS INTEGER) AS cluster,
        a.cents[i][1] AS old_x, a.cents[i][2] AS old_y, b.cents[i][1] AS new_x, b.cents[i][2] AS new_y,

@@ -62,6 +62,12 @@ def time_use_grouped_typed_compat(spark: SparkSession, data_dir: str) -> DataFra
     return S.time_use_grouped(typed, decimals=0).to(S.REPORT_SCHEMA)
 
 
+def time_use_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(working, age, activity, n_men, n_women, mean_men, mean_women, std_error, t_value): how far the daily hours of men and
+    women of the same status and age group differ."""
+    return S.gender_gap(_summary(spark, data_dir))
+
+
 def catalog_time_use_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saves the summary as a named catalog table (stored under ``<out>/summary``) and runs the
     grouped report as a SQL query over that table."""
@@ -148,6 +154,16 @@ SELECT working, sex, age, round(CAST(sum(CAST(primary_needs * 60 AS DECIMAL(18,
        round(CAST(sum(CAST(other * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 1) AS other
 FROM summary GROUP BY working, sex, age ORDER BY working, sex, age"""
 
+TIME_USE_GENDER_GAP_SQL = "WITH " + _SURVEY_CTE + """,
+_long AS (SELECT working, age, sex, unnest(['primary_needs', 'work', 'other']) AS activity, unnest([primary_needs, work, other]) AS hours FROM summary),
+_gap AS (
+  SELECT working, age, activity, count(*) FILTER (sex = 'male') AS n_men, count(*) FILTER (sex = 'female') AS n_women,
+         avg(hours) FILTER (sex = 'male') AS mean_men, avg(hours) FILTER (sex = 'female') AS mean_women,
+         sqrt(var_samp(hours) FILTER (sex = 'male') / n_men + var_samp(hours) FILTER (sex = 'female') / n_women) AS std_error
+  FROM _long GROUP BY working, age, activity
+)
+SELECT *, round((mean_men - mean_women) / nullif(std_error, 0), 4) AS t_value FROM _gap"""
+
 TIME_USE_WHOLE_HOURS_SQL = "WITH " + _SURVEY_CTE + """
 SELECT working, sex, age, round(CAST(sum(CAST(primary_needs * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS primary_needs, round(CAST(sum(CAST(work * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS work,
        round(CAST(sum(CAST(other * 60 AS DECIMAL(18, 6))) AS DOUBLE) / (60 * count(*)), 0) AS other

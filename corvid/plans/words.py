@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from corvid.functions.text import tokens_sql
 from corvid.operators import text as T
+from corvid.operators.phrases import neighbour_counts, phrases
+from corvid.plans import stored
 from corvid.session import read_table, run_folder
 from corvid.sources import files
 from corvid.sources.articles import ARTICLES_CTE_SQL, articles
@@ -41,6 +43,14 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return T.top_words(T.word_count(_books(spark, data_dir)), k)
 
 
+def book_phrases(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
+    """(rank, first, second, n, score) of the k strongest phrases: neighbouring words that occur together more often than
+    their single frequencies explain. The counts of all pairs are stored in ``<out>/pairs``."""
+    counts = stored(spark, f"{out_dir or run_folder(spark, 'book_phrases')}/pairs", lambda: neighbour_counts(_books(spark, data_dir)),
+                    made_from=data_dir)
+    return phrases(counts, k)
+
+
 def grep_lines(spark: SparkSession, data_dir: str, needle: str = "Java") -> DataFrame:
     """(line_id, line) of the lines containing ``needle`` as literal text."""
     return T.grep_lines(_books(spark, data_dir), needle).select("line_id", "line")
@@ -125,6 +135,23 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word,
 FROM (SELECT token AS word, count(*) AS n FROM _book_tokens GROUP BY token)
 ORDER BY n DESC, word LIMIT 20"""
 
+BOOK_PHRASES_SQL = """
+WITH _lines AS (SELECT list_filter(string_split(line, ' '), lambda w: w != '') AS w FROM book_lines),
+_pairs AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM _lines WHERE len(w) > 1),
+_n AS (SELECT first, second, CAST(count(*) AS DOUBLE) AS n FROM _pairs GROUP BY first, second),
+_all AS (SELECT *, sum(n) OVER (PARTITION BY first) AS a, sum(n) OVER (PARTITION BY second) AS b, sum(n) OVER () AS p FROM _n),
+_cells AS (
+  SELECT first, second, n, unnest([n, a - n, b - n, p - a - b + n]) AS o,
+         unnest([a * b / p, a * (p - b) / p, (p - a) * b / p, (p - a) * (p - b) / p]) AS e
+  FROM _all WHERE n * p > a * b
+),
+_scored AS (
+  SELECT first, second, CAST(n AS BIGINT) AS n, round(2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END), 3) AS score
+  FROM _cells GROUP BY first, second, n
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first, second) AS INTEGER) AS rank, first, second, n, score
+FROM _scored QUALIFY rank <= 100"""
+
 GREP_JAVA_SQL = "SELECT line_id, line FROM book_lines WHERE strpos(line, 'Java') > 0"
 
 FIRST_WORD_SQL = "SELECT line_id, split_part(line, ' ', 1) AS first_word, line FROM book_lines"

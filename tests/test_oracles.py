@@ -55,6 +55,9 @@ JOBS = [
     (languages.language_cooccurrence, languages.LANGUAGE_COOCCURRENCE_SQL),
     (languages.language_occurrences, languages.SCALA_OCCURRENCES_SQL),
     (languages.article_keywords, languages.ARTICLE_KEYWORDS_SQL),
+    (languages.search_articles, languages.SEARCH_ARTICLES_SQL), (words.book_phrases, words.BOOK_PHRASES_SQL),
+    (qa.kmeans_fit_uniform, qa.KMEANS_FIT_UNIFORM_SQL), (time_use.time_use_gender_gap, time_use.TIME_USE_GENDER_GAP_SQL),
+    (messages.user_return_curve, messages.USER_RETURN_CURVE_SQL),
     (time_use.classify_activity_columns, time_use.ACTIVITY_FAMILIES_SQL),
     (time_use.time_use_summary, time_use.TIME_USE_SUMMARY_SQL),
     (time_use.time_use_report, time_use.TIME_USE_REPORT_SQL),
