@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.llm.common import keep
+from corvid.llm.common import attach_per_key, keep
 from corvid.session import read_table
 
 SAMPLE = 50_000         # vectors that the centroids are fitted to, at most
@@ -157,7 +157,8 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     numbers, or if its length isn't the most frequent one. An empty table gives an empty result."""
     sound = ("vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x)"
              " AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)")
-    plain = lambda df: df.where(sound).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    unsigned_zeros = F.transform(F.col("embedding").cast("array<double>"), lambda x: x + 0.0)
+    plain = lambda df: df.where(sound).select(F.col("vec_id").cast("long"), unsigned_zeros.alias("vector"))
     width = plain(vectors).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     result = "query_id long, rank int, vec_id long, score double"
     if not width:
@@ -167,8 +168,9 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
                                .groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
     rows = plain(vectors).where(F.size("vector") == width["width"])
     index = keep(spark, groups(rows, k + 1), "distinct-vectors")
-    wanted = keep(spark, plain(queries).where(F.size("vector") == width["width"])
-                  .withColumn("query", F.min("vec_id").over(Window.partitionBy("vector"))), "query-vectors")
+    wanted = plain(queries).where(F.size("vector") == width["width"])
+    distinct = keep(spark, wanted.groupBy("vector").agg(F.count("*").alias("copies"))
+                    .withColumn("query", F.monotonically_increasing_id()), "query-vectors")
 
     count = index.count()
     sample = index.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
@@ -179,7 +181,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     lengths = parts.select("list", "held").toArrow()
     held = np.zeros(len(centroids.at), np.int64)
     held[lengths["list"].to_numpy()] = lengths["held"].to_numpy()
-    asked = (wanted.where("vec_id = query").dropDuplicates(["query"]).select("query", "vector")
+    asked = (distinct.select("query", "vector")
              .mapInArrow(_asked(centroids, held, k + 1), "of_list int, query long, vector array<double>"))      # one may be the query itself
 
     asked = (asked.join(F.broadcast(parts), F.col("of_list") == F.col("list"))
@@ -193,7 +195,9 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     found = (found.select("query", "score", F.explode("ids").alias("vec_id")).distinct()
              .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
              .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found")))
-    return (wanted.select(F.col("vec_id").alias("query_id"), "query").join(found, "query")
+    answers = keep(spark, distinct.join(found, "query").select("vector", "copies", "found"), "answers")
+    return (attach_per_key(wanted, answers, "vector", "copies", "vec_id", "answer").where("answer IS NOT NULL")
+            .select(F.col("vec_id").alias("query_id"), F.col("answer.found").alias("found"))
             .select("query_id", F.posexplode(F.slice(F.filter("found", lambda x: x.vec_id != F.col("query_id")), 1, k)).alias("rank", "hit"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score"))
 
