@@ -21,6 +21,7 @@ from corvid.llm.common import row_hash_split
 from corvid.session import read_table
 
 SAMPLE = 4000       # documents the field is fitted to, at most; taken by a hash of the id
+LINES = 400_000     # lines of these documents, at most
 CHAIN = 64          # lines of one chain in fitting; longer documents count as several chains
 STEPS = 200
 RATE = 0.05
@@ -155,11 +156,27 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "size": pa.array([size[a:b].astype(np.int64).tobytes() for a, b in zip(first, ends)], pa.binary())})
 
 
-def learn_line_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineQuality:
-    """Fit to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) names; of more
-    than ``sample`` ids, those with the smallest hashes. Only their lines' features are gathered."""
+def choose_labelled(docs: DataFrame, labels: DataFrame, sample: int, lines: int) -> DataFrame:
+    """doc_id and label (``good``) of the documents to fit to: of those that ``labels`` names without contradiction, up to
+    ``sample`` ids with the smallest hashes, and of these the first whose texts have up to ``lines`` lines together. A text that
+    would pass that number is left out, and the next ones still count."""
     chosen = (labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("most"))
               .where("good = most").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id", "good"))
+    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    sizes = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
+             .agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1).alias("lines")).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    kept, total = [], 0
+    for row in sizes.collect():         # a row per chosen id
+        if total + row["lines"] <= lines:
+            total += row["lines"]
+            kept.append((row["doc_id"], row["good"]))
+    return docs.sparkSession.createDataFrame(kept, chosen.schema)
+
+
+def learn_line_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lines: int = LINES) -> LineQuality:
+    """Fit to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) names, up to ``sample`` ids and
+    ``lines`` lines of them (see ``choose_labelled``). Only these lines' features are gathered."""
+    chosen = choose_labelled(docs, labels, sample, lines)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
             .mapInArrow(_measured, "good int, features binary, size binary").toArrow())
     features = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["features"].to_pylist()]
