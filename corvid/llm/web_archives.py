@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from corvid.llm.common import attach_per_key, keep
 from corvid.session import read_table, run_folder
 
-RECORDS_PER_ARCHIVE = 20_000
+BLOCK_BYTES = 4 << 20       # of records that are written at a time; a larger record is a block of its own
+BLOCKS_PER_ARCHIVE = 64
 LEAST_REVISIT_BYTES = 0
 CAPTURED = "2026-01-01T00:00:00Z"
 END = b"\r\n\r\n"
@@ -70,10 +71,27 @@ def warc_records(spark: SparkSession, pages: DataFrame, least: int = LEAST_REVIS
         F.lit("\r\n"), http, body).alias("record"))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records joined to blocks of up to BLOCK_BYTES, so that archives can be limited by size."""
+    held, size = [], 0
+    block = lambda: pa.RecordBatch.from_arrays([pa.array([END.decode().join(held)], pa.string())], ["record"])
+    for batch in batches:
+        for record in batch["record"]:
+            more = len(record.as_buffer())
+            if held and size + more > BLOCK_BYTES:
+                yield block()
+                held, size = [], 0
+            held.append(record.as_py())
+            size += more + len(END)
+    if held:
+        yield block()
+
+
 def write_streamed_archives(records: DataFrame, folder: str) -> None:
-    """Write ``records`` as archives of one gzip stream each."""
-    (records.write.option("compression", "gzip").option("lineSep", END.decode())
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder))
+    """Write ``records`` as archives of one gzip stream each, of BLOCKS_PER_ARCHIVE blocks at most: about 256 MB before
+    compression, or more where single records are larger than a block."""
+    (records.select("record").mapInArrow(_blocks, "record string").write.option("compression", "gzip").option("lineSep", END.decode())
+     .option("maxRecordsPerFile", BLOCKS_PER_ARCHIVE).text(folder))
 
 
 def inflated(content: memoryview) -> Iterator[bytes]:

@@ -3,6 +3,7 @@ import base64
 import gzip
 import glob
 import hashlib
+import itertools
 import json
 import random
 import re
@@ -148,7 +149,10 @@ def test_keys_without_digits_are_found_and_words_are_not():
         assert secrets.secret_spans(words, allowed) == []
 
 
-def test_archives_give_back_every_page(spark):
+@pytest.mark.parametrize("block, per_archive", [(4 << 20, 64), (600, 2)])
+def test_archives_give_back_every_page(spark, monkeypatch, block, per_archive):
+    monkeypatch.setattr(web_archives, "BLOCK_BYTES", block)
+    monkeypatch.setattr(web_archives, "BLOCKS_PER_ARCHIVE", per_archive)
     html = ["<p>é</p>", None, "", "same", "same", "a\r\n\r\nb\x00", "z" * 200_000, "same"]
     pages = spark.createDataFrame([(10 - i, None if i == 2 else f"http://h/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     from corvid.session import run_folder
@@ -226,6 +230,18 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors.nearest(spark, table.limit(0), table).count() == 0
 
 
+def test_equal_queries_share_an_answer(spark, monkeypatch):
+    from corvid.llm import common
+    vectors = [(i, [1.0, -0.0 if i % 2 else 0.0]) for i in range(30)] + [(i, [float(i), 1.0]) for i in range(30, 40)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    for frequent in (1, 1000):          # no vector counts as frequent, or all do
+        monkeypatch.setattr(common, "FREQUENT", frequent)
+        found = {}
+        for r in nearest_vectors.nearest(spark, table, table).collect():
+            found.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+        assert all(found[i] == dict(enumerate([x for x in range(6) if x != i][:5], 1)) for i in range(30)) and len(found) == 40
+
+
 def test_short_lists_dont_shorten_results(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "LIST_LENGTH", 1)          # every vector is alone in its list
     vectors = np.random.default_rng(6).normal(size=(60, 8))
@@ -235,6 +251,69 @@ def test_short_lists_dont_shorten_results(spark, monkeypatch):
         assert Counter(r["query_id"] for r in nearest_vectors.nearest(spark, some, some).collect()) == dict.fromkeys(range(rows), hits)
 
 
+def test_marginals_equal_all_labellings():
+    rng = np.random.default_rng(5)
+    first = np.array([0, 1, 5, 7])
+    good, link = rng.normal(size=10) * 3, rng.normal(size=(2, 2)) * 2
+    want, pairs = np.zeros(10), np.zeros((2, 2))
+    for a, b in zip(first, [*first[1:], 10]):
+        total = 0.0
+        for states in itertools.product((0, 1), repeat=b - a):
+            steps = list(zip(states, states[1:]))
+            weight = np.exp(sum(good[a + i] for i, s in enumerate(states) if s) + sum(link[s] for s in steps))
+            total += weight
+        for states in itertools.product((0, 1), repeat=b - a):
+            steps = list(zip(states, states[1:]))
+            weight = np.exp(sum(good[a + i] for i, s in enumerate(states) if s) + sum(link[s] for s in steps)) / total
+            want[a:b] += weight * np.array(states)
+            for s in steps:
+                pairs[s] += weight
+    found, found_pairs = line_quality.marginals(good, link, first)
+    assert np.allclose(found, want) and np.allclose(found_pairs, pairs)
+
+
+def test_fitting_takes_whole_texts_up_to_a_number_of_lines(spark):
+    docs = spark.createDataFrame([(i, "a\n" * (50 if i == 3 else i % 4)) for i in range(20)] + [(20, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(21)] + [(4, 1)], "doc_id long, quality int")
+    size = {i: i % 4 + 1 for i in range(20)} | {3: 51, 20: 1}
+    everything = {r["doc_id"]: r["good"] for r in line_quality.choose_labelled(docs, labels, 100, 1000).collect()}
+    assert everything == {i: i % 2 for i in range(21) if i != 4}
+    few = [r["doc_id"] for r in line_quality.choose_labelled(docs, labels, 100, 30).collect()]
+    assert 26 < sum(size[i] for i in few) <= 30 and 3 not in few
+    assert line_quality.choose_labelled(docs, labels, 7, 1000).count() == 7
+
+
+def likeliest_language(segments):
+    """The mixture of one text by plain loops: all languages first, then fewer as long as that is no loss."""
+    def fit(chosen, weights):
+        for _ in range(language_mixture.ROUNDS):
+            parts = [[weights[j] * np.exp(s[j] - max(s)) if j in chosen else 0.0 for j in range(len(s))] for s in segments]
+            weights = [sum(p[j] / sum(p) for p in parts) / len(segments) for j in range(len(weights))]
+        return weights, sum(np.log(sum(weights[j] * np.exp(s[j] - max(s)) for j in chosen)) for s in segments)
+
+    chosen = set(range(len(segments[0])))
+    weights, fitness = fit(chosen, [1 / len(chosen)] * len(chosen))
+    penalty = language_mixture.PENALTY * 0.5 * np.log(len(segments) + 1)
+    while len(chosen) > 1:
+        fewer = chosen - {min(chosen, key=lambda j: weights[j])}
+        start = [weights[j] + 1e-6 if j in fewer else 0.0 for j in range(len(weights))]
+        tried, fits = fit(fewer, [x / sum(start) for x in start])
+        if fits < fitness - penalty:
+            break
+        chosen, weights, fitness = fewer, tried, fits
+    return weights
+
+
+def test_mixtures_equal_plain_loops():
+    rng = np.random.default_rng(8)
+    lengths = [1, 2, 9, 30]
+    texts = [rng.normal(size=(n, 4)) * 2 + 4 * np.eye(4)[rng.integers(0, 2 if n > 9 else 4, n)] for n in lengths]
+    found = language_mixture.mixture(np.concatenate(texts).astype(np.float32), np.cumsum([0, *lengths[:-1]]))
+    for text, weights in zip(texts, found):
+        assert np.allclose(weights, likeliest_language(text.astype(np.float32).astype(float).tolist()), atol=1e-5)
+    assert (found[-1] > 0).sum() == 2
+
+
 def test_models_learn_and_empty_tables_pass(spark):
     texts = [("the cat and the dog were on the hill " * 3, "en"), ("le chat et le chien sur la colline " * 3, "fr")] * 20
     docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
